@@ -114,19 +114,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file."""
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
-        chunks = []
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 65536)
-        while True:
-            n = stream.read(buf)
-            if n is None or n < 0:
-                break
-            chunks.append(bytes(buf[:n]) if n else b"")
-            if n == 0:
-                break
-        return b"".join(chunks).decode("utf-8")
+        return _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 

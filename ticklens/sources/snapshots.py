@@ -1,0 +1,92 @@
+"""Versioned Parquet tables that record which input batches they contain.
+
+Jobs that fold batches of new tick files into a stored result (a running
+summary, a table keyed by trade id) need each batch applied exactly once,
+even when a run is stopped half way and started again.  A snapshot table
+keeps every version of the result in its own folder and a commit log of
+small JSON entries::
+
+    <root>/data/v00000003/   Parquet written by Spark
+    <root>/log/00000003.json {"version": 3, "batches": ["b1", "b2", "b3"]}
+
+A version exists once its log entry does.  The entry is created with an
+exclusive create-and-rename after the data folder is complete, so a crash
+before it leaves only an unreferenced folder that the retry overwrites, and a
+batch already named in the latest entry is skipped.  Older versions stay in
+place for readers still using them; removing them is an operator's decision.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from ticklens.sources import fs
+from ticklens.sources.sinks import write_parquet
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    batches: tuple[str, ...]
+
+
+class SnapshotTable:
+    """A Parquet table whose versions are committed together with their batch ids."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = fs.qualify(spark, root)
+        self.schema = schema
+
+    def _log_path(self, version: int) -> str:
+        return f"{self.root}/log/{version:08d}.json"
+
+    def data_path(self, version: int) -> str:
+        return f"{self.root}/data/v{version:08d}"
+
+    def latest(self) -> Commit:
+        """The newest committed version (version 0, with no batches, before the first)."""
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/log") if n.endswith(".json")]
+        if not names:
+            return Commit(0, ())
+        entry = json.loads(fs.read_text(self.spark, f"{self.root}/log/{max(names)}"))
+        return Commit(int(entry["version"]), tuple(entry["batches"]))
+
+    def applied(self, batch_id: str) -> bool:
+        return batch_id in self.latest().batches
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of a committed version (the latest by default); empty before any."""
+        commit = commit or self.latest()
+        if commit.version == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.data_path(commit.version))
+
+    def apply(
+        self,
+        batch_ids: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> Commit:
+        """Fold one or more new batches into the table as a new version, exactly once.
+
+        ``fold`` receives the current rows and returns the new rows.  When all
+        ``batch_ids`` are already committed nothing is written.  The new rows
+        are written in full before the commit entry appears.
+        """
+        current = self.latest()
+        fresh = [b for b in batch_ids if b not in current.batches]
+        if not fresh:
+            return current
+        result = fold(self.read(current)).select(*[f.name for f in self.schema.fields])
+        version = current.version + 1
+        write_parquet(result, self.data_path(version), partition_by=partition_by)
+        entry = {"version": version, "batches": [*current.batches, *fresh]}
+        if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
+        return Commit(version, tuple(entry["batches"]))
