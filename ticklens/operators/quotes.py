@@ -74,11 +74,29 @@ def asof_quotes(
 
     # Last quote of each bucket, and the buckets holding trades, folded into
     # one small table; each bucket then takes the last quote of any earlier one.
+    # The three max_by aggregates keep fixed-width buffers (hash aggregation,
+    # combined map-side) and, scanning the same rows with the same strict
+    # comparison, all take their value from one quote.
+    qt = F.col("_quote.QuoteDateTime")
     bucket_last = (
         quote_rows.select("Symbol", "_bucket", "_quote")
         .unionByName(trade_rows.select("Symbol", "_bucket", "_quote"))
         .groupBy("Symbol", "_bucket")
-        .agg(F.max_by("_quote", F.col("_quote.QuoteDateTime")).alias("_last"))
+        .agg(
+            F.max(qt).alias("_lt"),
+            F.max_by(F.col("_quote.QuoteBid"), qt).alias("_lb"),
+            F.max_by(F.col("_quote.QuoteAsk"), qt).alias("_la"),
+        )
+        .select(
+            "Symbol",
+            "_bucket",
+            F.when(
+                F.col("_lt").isNotNull(),
+                F.struct(
+                    F.col("_lt").alias("QuoteDateTime"), F.col("_lb").alias("QuoteBid"), F.col("_la").alias("QuoteAsk")
+                ),
+            ).alias("_last"),
+        )
     )
     earlier = Window.partitionBy("Symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = bucket_last.select("Symbol", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
