@@ -40,10 +40,12 @@ def test_trade_store_is_independent_of_batch_order(spark, sf001, scratch):
     order = list(range(4))
     random.Random(2).shuffle(order)
     store = f"{scratch}/trades"
+    width = 2_000  # small ranges, so batches touch and skip several of them
     for i in order:
-        incremental.merge_batch_into_trade_store(spark, store, f"b{i}", parts[i])
-    incremental.merge_batch_into_trade_store(spark, store, f"b{order[0]}", parts[order[0]])
-    stored = incremental.read_trade_store(spark, store)
+        incremental.merge_batch_into_trade_store(spark, store, f"b{i}", parts[i], width)
+    incremental.merge_batch_into_trade_store(spark, store, f"b{order[0]}", parts[order[0]], width)
+    stored = incremental.read_trade_store(spark, store, width)
+    assert len(incremental.trade_store(spark, store, width).latest().parts) > 3
     expected = latest_per_trade(trades).select(*stored.columns)
     assert stored.count() == expected.count() == trades.select("TradeId").distinct().count()
     assert stored.exceptAll(expected).count() == 0
@@ -60,3 +62,22 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     table.apply(["b"], lambda stored: stored.withColumn("TotalQuantity", F.lit(5.0)))
     assert table.latest().version == 2
     assert table.read().first().TotalQuantity == 5.0
+
+
+def test_trade_store_rewrites_only_touched_ranges(spark, sf001, scratch):
+    trades = read_trades(spark, sf001)
+    store = f"{scratch}/ranges"
+    width = 5_000
+    first = incremental.merge_batch_into_trade_store(spark, store, "all", trades, width)
+    # A later batch of corrections for a handful of recent trades (made-up quantities).
+    recent = trades.orderBy(F.col("TradeId").desc()).limit(3).withColumn(
+        "ReceivedAt", F.col("ReceivedAt") + F.expr("INTERVAL 1 DAY")
+    ).withColumn("Quantity", F.lit(12345.0))
+    second = incremental.merge_batch_into_trade_store(spark, store, "fix", recent, width)
+    changed = {p for p, v in second.parts.items() if v != first.parts.get(p)}
+    assert len(changed) == 1 and set(second.parts) == set(first.parts)
+    stored = incremental.read_trade_store(spark, store, width)
+    assert stored.count() == trades.select("TradeId").distinct().count()
+    assert stored.where(F.col("Quantity") == 12345.0).count() == 3
+    # Replaying the batch is skipped.
+    assert incremental.merge_batch_into_trade_store(spark, store, "fix", recent, width).version == second.version

@@ -8,7 +8,7 @@ operators find, count and remove such rows; none of them drops a row silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklens.functions.timeconv import VALID_TIME_FLOOR_NANOS, sale_time
@@ -28,14 +28,14 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
 def latest_per_trade(df: DataFrame, key: str = "TradeId", version: str = "ReceivedAt") -> DataFrame:
     """One row per trade id: the message with the greatest receive time.
 
-    Written as ``max_by`` over a struct of the row, which Spark aggregates
-    partially on the map side; no sort and no window over a trade's messages.
-    Exact repeats collapse.  When different rows tie on the greatest receive
-    time, any one of them is kept.
+    A ``row_number`` over each trade id's messages, newest first, keeping the
+    first.  Spark turns the rank filter into a group limit that also runs
+    before the shuffle, so resent copies inside a task are dropped early.
+    Groups are as small as a trade's message count.  Exact repeats collapse;
+    when different rows tie on the greatest receive time, any one is kept.
     """
-    cols = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    newest = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return df.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 # Validation rules in the order they are tested: (name, failing condition).

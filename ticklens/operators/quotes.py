@@ -44,13 +44,17 @@ def asof_quotes(
 
     ``bucket_seconds`` bounds the group one task sorts: one instrument's trades
     and quotes within one bucket.  Plan: one shuffle of trades plus quotes on
-    (Symbol, bucket) for the window, and small aggregates for the carry-in.
+    (Symbol, bucket) for the window, a map-side-combined aggregate of bucket
+    keys for the carry-in, and a join of the small carry-in table.
     """
     trade_cols = list(trade_cols or trades.columns)
     bucket_nanos = bucket_seconds * NANOS_PER_SECOND
     trade_type = trades.select(F.struct(*trade_cols).alias("_trade")).schema["_trade"].dataType
 
     usable = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()
+    # Trades that cannot match (no symbol or time) travel in the same stream
+    # under a null symbol, spread over buckets by hash, where no quote lives.
+    spread = F.pmod(F.xxhash64(*trade_cols), F.lit(1 << 16))
     quote_rows = quotes.where(F.col("QuoteDateTime").isNotNull() & F.col("Symbol").isNotNull()).select(
         "Symbol",
         F.col("QuoteDateTime").alias("_t"),
@@ -63,11 +67,11 @@ def asof_quotes(
         ).alias("_quote"),
         F.lit(None).cast(trade_type).alias("_trade"),
     )
-    trade_rows = trades.where(usable).select(
-        "Symbol",
+    trade_rows = trades.select(
+        F.when(usable, F.col("Symbol")).alias("Symbol"),
         F.col("SaleDateTime").alias("_t"),
         F.lit(1).alias("_kind"),
-        floor_div("SaleDateTime", bucket_nanos).alias("_bucket"),
+        F.when(usable, floor_div("SaleDateTime", bucket_nanos)).otherwise(spread).alias("_bucket"),
         F.lit(None).cast(_QUOTE_TYPE).alias("_quote"),
         F.struct(*trade_cols).alias("_trade"),
     )
@@ -80,7 +84,7 @@ def asof_quotes(
     qt = F.col("_quote.QuoteDateTime")
     bucket_last = (
         quote_rows.select("Symbol", "_bucket", "_quote")
-        .unionByName(trade_rows.select("Symbol", "_bucket", "_quote"))
+        .unionByName(trade_rows.where(F.col("Symbol").isNotNull()).select("Symbol", "_bucket", "_quote"))
         .groupBy("Symbol", "_bucket")
         .agg(
             F.max(qt).alias("_lt"),
@@ -116,11 +120,7 @@ def asof_quotes(
         "_q", F.coalesce(F.col("_in"), F.col("_carry"))
     )
     quote_cols = [F.col(f"_q.{f.name}").alias(f.name) for f in _QUOTE_TYPE.fields]
-    found = matched.select(*[F.col(f"_trade.{c}").alias(c) for c in trade_cols], *quote_cols)
-    unmatched = trades.where(~usable).select(
-        *trade_cols, *[F.lit(None).cast(f.dataType).alias(f.name) for f in _QUOTE_TYPE.fields]
-    )
-    return found.unionByName(unmatched)
+    return matched.select(*[F.col(f"_trade.{c}").alias(c) for c in trade_cols], *quote_cols)
 
 
 def quoted_spread_by_hour(quotes: DataFrame, zone: ZoneArg = "UTC") -> DataFrame:

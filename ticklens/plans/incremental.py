@@ -7,11 +7,12 @@ Two stores are maintained this way:
   combined with the stored ones, so the cost of a batch does not grow with
   the history;
 * a trade table keyed by trade id: each batch's messages are merged with the
-  stored trades and, per trade id, the message received last is kept.
+  stored trades of the TradeId ranges the batch touches and, per trade id,
+  the message received last is kept.
 
-Both go through :class:`ticklens.sources.snapshots.SnapshotTable`, so a
-replayed batch changes nothing and a restarted run neither loses nor doubles
-a batch.
+Both commit versions through snapshot tables (:mod:`ticklens.sources.snapshots`),
+so a replayed batch changes nothing and a restarted run neither loses nor
+doubles a batch.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from ticklens.operators.hourly import group_by_hour
 from ticklens.operators.quality import latest_per_trade
 from ticklens.plans.jobs import SUMMARY_SCHEMA
-from ticklens.sources.snapshots import Commit, SnapshotTable
+from ticklens.sources.snapshots import Commit, RangeCommit, RangeSnapshotTable, SnapshotTable
 from ticklens.sources.ticks import TICK_SCHEMA
 
 # The trade table keyed by TradeId, TradeId first.
@@ -68,26 +69,37 @@ def read_summary(spark: SparkSession, store_root: str) -> DataFrame:
     return summary_store(spark, store_root).read()
 
 
-def trade_store(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, TRADE_STORE_SCHEMA)
+# Width of the TradeId ranges the trade table is split into.  Trade ids rise
+# with trade time, so a batch of new messages touches a few recent ranges.
+TRADE_ID_RANGE = 10_000_000
+
+
+def trade_store(spark: SparkSession, root: str, range_width: int = TRADE_ID_RANGE) -> RangeSnapshotTable:
+    return RangeSnapshotTable(spark, root, TRADE_STORE_SCHEMA, "TradeId", range_width)
 
 
 def merge_trades(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Per trade id, the message received last among the stored row and the new messages.
 
     The result does not depend on how messages are split into batches or on
-    their order, since it is a maximum by ReceivedAt over all of them.
+    their order, since it is a maximum by ReceivedAt over all of them, and
+    merging the same messages again changes nothing.
     """
     cols = [f.name for f in TRADE_STORE_SCHEMA.fields]
     return latest_per_trade(stored.select(*cols).unionByName(messages.select(*cols))).select(*cols)
 
 
-def merge_batch_into_trade_store(spark: SparkSession, store_root: str, batch_id: str, messages: DataFrame) -> Commit:
-    """Merge one batch of trade messages into the trade table by TradeId, exactly once."""
-    store = trade_store(spark, store_root)
-    return store.apply([batch_id], lambda stored: merge_trades(stored, messages))
+def merge_batch_into_trade_store(
+    spark: SparkSession, store_root: str, batch_id: str, messages: DataFrame, range_width: int = TRADE_ID_RANGE
+) -> RangeCommit:
+    """Merge one batch of trade messages into the trade table by TradeId.
+
+    Only the TradeId ranges the batch touches are read and rewritten; a batch
+    id already recorded is skipped.
+    """
+    return trade_store(spark, store_root, range_width).apply(batch_id, messages, merge_trades)
 
 
-def read_trade_store(spark: SparkSession, store_root: str) -> DataFrame:
+def read_trade_store(spark: SparkSession, store_root: str, range_width: int = TRADE_ID_RANGE) -> DataFrame:
     """The latest stored trade table: one row per TradeId."""
-    return trade_store(spark, store_root).read()
+    return trade_store(spark, store_root, range_width).read()

@@ -33,7 +33,9 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 
 def _sorted_single(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    one = df.coalesce(1)
+    # A one-partition exchange after the aggregate: the final aggregation keeps
+    # its parallelism and only the few result rows move to the writing task.
+    one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*[F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by])
     return one
@@ -42,7 +44,7 @@ def _sorted_single(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame
 def write_csv_folder(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()) -> str:
     """Replace ``path`` with a folder holding one CSV part file with a header.
 
-    Meant for small results: the frame is coalesced to one partition.  Spark's
+    Meant for small results: the rows are gathered into one partition.  Spark's
     file committer publishes the part file only when the write succeeds; an
     interrupted run is repaired by running it again.
     """

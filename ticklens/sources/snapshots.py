@@ -90,3 +90,101 @@ class SnapshotTable:
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         return Commit(version, tuple(entry["batches"]))
+
+
+# Range number holding rows whose key is null (no real key floors to it).
+NULL_KEY_RANGE = -(2**63)
+
+
+@dataclass(frozen=True)
+class RangeCommit:
+    version: int
+    parts: dict[int, int]  # key range -> version whose folder holds it
+
+
+class RangeSnapshotTable:
+    """A snapshot table split into ranges of a long key, rewritten one range at a time.
+
+    Rows live under ``<root>/data/v<version>/_range=<r>``; each committed
+    version lists, per key range, the version whose folder holds that range::
+
+        <root>/log/00000007.json  {"version": 7, "parts": {"500": 7, "501": 4}}
+
+    Applying a batch reads and rewrites only the ranges the batch touches, and
+    the new version points at the untouched ranges' existing folders, so the
+    cost of a batch follows the batch, not the table.  Batch ids that were
+    applied are recorded under ``<root>/batches`` after the commit; ``fold``
+    must be idempotent (applying a batch twice gives the same rows), which
+    makes a replay after a crash between commit and record harmless.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, range_width: int):
+        self.spark = spark
+        self.root = fs.qualify(spark, root)
+        self.schema = schema
+        self.key = key
+        self.range_width = range_width
+
+    def key_range(self):
+        """Range number of each row's key; a null key has a range of its own."""
+        from pyspark.sql import functions as F
+
+        from ticklens.functions.timeconv import floor_div
+
+        return F.coalesce(floor_div(self.key, self.range_width), F.lit(NULL_KEY_RANGE))
+
+    def _log_path(self, version: int) -> str:
+        return f"{self.root}/log/{version:08d}.json"
+
+    def _part_path(self, version: int, part: int) -> str:
+        return f"{self.root}/data/v{version:08d}/_range={part}"
+
+    def latest(self) -> RangeCommit:
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/log") if n.endswith(".json")]
+        if not names:
+            return RangeCommit(0, {})
+        entry = json.loads(fs.read_text(self.spark, f"{self.root}/log/{max(names)}"))
+        return RangeCommit(int(entry["version"]), {int(k): int(v) for k, v in entry["parts"].items()})
+
+    def applied(self, batch_id: str) -> bool:
+        return fs.exists(self.spark, f"{self.root}/batches/{batch_id}")
+
+    def _read_parts(self, commit: RangeCommit, parts) -> DataFrame:
+        paths = [self._part_path(commit.parts[p], p) for p in sorted(parts) if p in commit.parts]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, commit: RangeCommit | None = None) -> DataFrame:
+        """All rows of a committed version (the latest by default)."""
+        commit = commit or self.latest()
+        return self._read_parts(commit, commit.parts.keys())
+
+    def apply(self, batch_id: str, batch: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> RangeCommit:
+        """Fold a batch into the ranges it touches and commit a new version.
+
+        ``fold(stored_rows_of_touched_ranges, batch)`` returns the new rows of
+        those ranges.  The list of touched ranges (one integer per range) is
+        the only thing brought to the driver.
+        """
+        if self.applied(batch_id):
+            return self.latest()
+        current = self.latest()
+        touched = sorted(r[0] for r in batch.select(self.key_range().alias("_r")).distinct().collect())
+        stored = self._read_parts(current, touched)
+        columns = [f.name for f in self.schema.fields]
+        result = fold(stored, batch).select(*columns).withColumn("_range", self.key_range())
+        version = current.version + 1
+        write_parquet(result, f"{self.root}/data/v{version:08d}", partition_by=["_range"])
+        produced = {
+            int(n.split("=", 1)[1])
+            for n in fs.list_names(self.spark, f"{self.root}/data/v{version:08d}")
+            if n.startswith("_range=")
+        }
+        parts = {p: v for p, v in current.parts.items() if p not in touched}
+        parts.update({p: version for p in produced})
+        entry = {"version": version, "parts": {str(p): v for p, v in sorted(parts.items())}}
+        if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
+        fs.write_text(self.spark, f"{self.root}/batches/{batch_id}", str(version))
+        return RangeCommit(version, parts)
