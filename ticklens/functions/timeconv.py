@@ -7,8 +7,9 @@ integer arithmetic: ``floor_div`` floors toward negative infinity, which maps
 -1 ns to 1969-12-31 23:59:59 rather than to 1970-01-01 00:00:00, and keeps
 1723633199999999999 ns inside 10:59:59.
 
-Wall times are ``TIMESTAMP_NTZ`` values built from the epoch by arithmetic and
-moved between zones with ``convert_timezone``.  Neither step reads
+Wall times are the floored epoch second plus the zone's UTC offset at that
+instant, looked up in per-zone transition arrays built from the JVM's zone
+rules (:mod:`ticklens.functions.zones`).  Nothing reads
 ``spark.sql.session.timeZone``, so results do not depend on the session or
 machine zone, and daylight-saving rules are applied per instant.  Everything
 is a JVM-side expression that joins whole-stage code generation.
@@ -16,9 +17,13 @@ is a JVM-side expression that joins whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticklens.functions.zones import offset_seconds
+
 NANOS_PER_SECOND = 1_000_000_000
 NANOS_PER_MICRO = 1_000
 SECONDS_PER_HOUR = 3_600
@@ -43,10 +48,6 @@ def _is_utc(zone: ZoneArg) -> bool:
     return isinstance(zone, str) and zone in _UTC_NAMES
 
 
-def _zone_col(zone: ZoneArg) -> Column:
-    return F.lit(zone) if isinstance(zone, str) else zone
-
-
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Exact floor division of a long column by a positive integer constant.
 
@@ -76,34 +77,45 @@ def bar_start(nanos: Column | str, seconds: int = SECONDS_PER_HOUR) -> Column:
 
 def utc_wall_time(nanos: Column | str) -> Column:
     """Whole-second UTC wall time (TIMESTAMP_NTZ) of an epoch-nanosecond value."""
+    return _wall_from_seconds(epoch_seconds(nanos))
+
+
+def _wall_from_seconds(local_seconds: Column) -> Column:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", epoch_seconds(nanos), epoch)
+    return F.timestamp_add("SECOND", local_seconds, epoch)
 
 
-def local_wall_time(nanos: Column | str, zone: ZoneArg = "UTC") -> Column:
-    """Whole-second wall time (TIMESTAMP_NTZ) in ``zone`` of an epoch-nanosecond value.
+def local_seconds(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
+    """Whole seconds of the wall time in ``zone``, counted from 1970-01-01 00:00:00.
 
-    ``zone`` is an IANA name or a string column of them (one zone per row).
+    That is the floored epoch second plus the zone's UTC offset at that
+    instant (see :mod:`ticklens.functions.zones`).  ``zone`` is an IANA name
+    or a string column of them; for a column, ``zones`` names the values it
+    may hold so they take the fast offset lookup.
     """
-    utc = utc_wall_time(nanos)
+    seconds = epoch_seconds(nanos)
     if _is_utc(zone):
-        return utc
-    return F.convert_timezone(F.lit("UTC"), _zone_col(zone), utc)
+        return seconds
+    return seconds + offset_seconds(seconds, zone, zones)
 
 
-def hour_of_day(nanos: Column | str, zone: ZoneArg = "UTC") -> Column:
+def local_wall_time(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
+    """Whole-second wall time (TIMESTAMP_NTZ) in ``zone`` of an epoch-nanosecond value."""
+    return _wall_from_seconds(local_seconds(nanos, zone, zones))
+
+
+def hour_of_day(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
     """Hour (0-23, INT) of the wall time in ``zone``; null for a null time.
 
-    In UTC the hour is pure integer arithmetic on the floored seconds.
+    Pure integer arithmetic on the local seconds.
     """
-    if _is_utc(zone):
-        return F.pmod(floor_div(nanos, NANOS_PER_SECOND * SECONDS_PER_HOUR), F.lit(24)).cast("int")
-    return F.hour(local_wall_time(nanos, zone))
+    return F.pmod(_floor_div_col(local_seconds(nanos, zone, zones), SECONDS_PER_HOUR), F.lit(24)).cast("int")
 
 
-def local_date(nanos: Column | str, zone: ZoneArg = "UTC") -> Column:
+def local_date(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
     """Calendar date (DATE) of the wall time in ``zone``."""
-    return local_wall_time(nanos, zone).cast("date")
+    days = _floor_div_col(local_seconds(nanos, zone, zones), 86_400)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def local_datetime_string(nanos: Column | str, zone: ZoneArg = "UTC") -> Column:
@@ -115,6 +127,10 @@ def local_datetime_string(nanos: Column | str, zone: ZoneArg = "UTC") -> Column:
     return local_wall_time(nanos, zone).cast("string")
 
 
+def _floor_div_col(value: Column, divisor: int) -> Column:
+    return floor_div(value, divisor)
+
+
 def hour_from_datetime_string(text: Column | str) -> Column:
     """Hour field of a 'yyyy-MM-dd HH:mm:ss' string; null when not a valid date-time.
 

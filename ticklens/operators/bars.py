@@ -77,6 +77,16 @@ def vwap_by_hour(trades: DataFrame, zone: ZoneArg = "UTC") -> DataFrame:
     )
 
 
+def instrument_zones(instruments: DataFrame) -> list[str]:
+    """The distinct zone names of an instrument list, plus UTC for unlisted instruments.
+
+    A handful of names (one per home exchange); they select the fast offset
+    lookup for per-row zones.
+    """
+    names = {r[0] for r in instruments.select("TimeZone").distinct().collect() if r[0] is not None}
+    return sorted(names | {"UTC"})
+
+
 def with_instrument_zone(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add TimeZone, the home-exchange zone of each trade's instrument (UTC when unlisted).
 
@@ -94,8 +104,9 @@ def daily_summary(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per instrument and exchange-local trade date: count, value, quantity, high and low."""
     rows = trades.where(F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull())
     zoned = with_instrument_zone(rows, instruments)
+    zones = instrument_zones(instruments)
     return (
-        zoned.withColumn("TradeDate", local_date("SaleDateTime", F.col("TimeZone")))
+        zoned.withColumn("TradeDate", local_date("SaleDateTime", F.col("TimeZone"), zones))
         .groupBy("Symbol", "TradeDate")
         .agg(
             F.count(F.lit(1)).alias("TradeCount"),
@@ -120,8 +131,9 @@ def daily_returns(trades: DataFrame, instruments: DataFrame) -> DataFrame:
         & (F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS))
     )
     zoned = with_instrument_zone(trades.where(ok), instruments)
+    zones = instrument_zones(instruments)
     closes = (
-        zoned.withColumn("TradeDate", local_date("SaleDateTime", F.col("TimeZone")))
+        zoned.withColumn("TradeDate", local_date("SaleDateTime", F.col("TimeZone"), zones))
         .groupBy("Symbol", "TradeDate")
         .agg(F.max_by("Price", _order_key()).alias("ClosePrice"))
     )
@@ -148,9 +160,10 @@ def trading_gaps(
     threshold = int(round(gap_minutes * 60 * NANOS_PER_SECOND))
     ok = F.col("Symbol").isNotNull() & (F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS))
     zoned = with_instrument_zone(trades.where(ok).select("Symbol", "SaleDateTime"), instruments)
+    zones = instrument_zones(instruments)
     times = zoned.select(
         "Symbol",
-        local_date("SaleDateTime", F.col("TimeZone")).alias("TradeDate"),
+        local_date("SaleDateTime", F.col("TimeZone"), zones).alias("TradeDate"),
         floor_div("SaleDateTime", bucket_seconds * NANOS_PER_SECOND).alias("_bucket"),
         F.col("SaleDateTime").alias("_t"),
     )

@@ -18,7 +18,7 @@ from ticklens.functions.timeconv import ZoneArg, hour_of_day, local_wall_time
 HOURS = list(range(24))
 
 
-def hourly_value_shares(trades: DataFrame, zone: ZoneArg = "UTC") -> DataFrame:
+def hourly_value_shares(trades: DataFrame, zone: ZoneArg = "UTC", zones: list[str] | None = None) -> DataFrame:
     """Per instrument: total traded value and its share in each hour of day (24 columns).
 
     Instruments whose total value is null or 0 have no shape and are left out.
@@ -26,7 +26,7 @@ def hourly_value_shares(trades: DataFrame, zone: ZoneArg = "UTC") -> DataFrame:
     ok = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull() & F.col("SaleValue").isNotNull()
     per_hour = (
         trades.where(ok)
-        .withColumn("HourOfDay", hour_of_day("SaleDateTime", zone))
+        .withColumn("HourOfDay", hour_of_day("SaleDateTime", zone, zones))
         .groupBy("Symbol")
         .pivot("HourOfDay", HOURS)
         .agg(F.sum("SaleValue"))

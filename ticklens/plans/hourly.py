@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.functions.timeconv import hour_of_day
+from ticklens.operators.bars import instrument_zones
 from ticklens.operators.hourly import (
     SUMMARY_COLUMNS,
     group_by_hour,
@@ -136,7 +137,7 @@ def hourly_summary_exchange_local(spark: SparkSession, folder: str) -> DataFrame
     instruments = read_instruments(spark, folder).select("Symbol", "Exchange", "TimeZone")
     joined = trades.join(instruments, "Symbol", "left")
     zone = F.coalesce(F.col("TimeZone"), F.lit("UTC"))
-    tagged = joined.withColumn("HourOfDay", hour_of_day("SaleDateTime", zone))
+    tagged = joined.withColumn("HourOfDay", hour_of_day("SaleDateTime", zone, instrument_zones(instruments)))
     return tagged.groupBy("Exchange", "HourOfDay").agg(
         F.count(F.lit(1)).alias("TradeCount"),
         F.sum("SaleValue").alias("TotalSaleValue"),

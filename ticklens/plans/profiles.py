@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.operators.bars import with_instrument_zone
+from ticklens.operators.bars import instrument_zones, with_instrument_zone
 from ticklens.operators.profiles import cluster_value_profiles, forecast_hourly_value, hourly_value_shares
 from ticklens.sources.ticks import read_instruments, read_tick_folder, read_trades
 
@@ -17,8 +17,9 @@ def volume_profile_clusters(spark: SparkSession, folder: str, k: int = 4) -> Dat
     reflect trading patterns (open-heavy, close-heavy, flat) rather than
     which exchange an instrument lists on.
     """
-    trades = with_instrument_zone(read_trades(spark, folder), read_instruments(spark, folder))
-    shares = hourly_value_shares(trades, F.col("TimeZone"))
+    instruments = read_instruments(spark, folder)
+    trades = with_instrument_zone(read_trades(spark, folder), instruments)
+    shares = hourly_value_shares(trades, F.col("TimeZone"), instrument_zones(instruments))
     return cluster_value_profiles(shares, k)
 
 
