@@ -51,13 +51,24 @@ def _is_utc(zone: ZoneArg) -> bool:
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Exact floor division of a long column by a positive integer constant.
 
-    ``div`` truncates toward zero; negative values that are not a multiple of
-    the divisor are stepped down by one.  No intermediate can overflow.
+    ``div`` truncates toward zero; for a negative value the floor is
+    ``-(~v div d) - 1``, where ``~v = -v - 1`` cannot overflow.  The value is
+    referenced three times, so pass a column or another cheap expression.
     """
     v = _col(value)
     d = F.lit(divisor)
-    truncated = F.call_function("div", v, d)
-    return F.when((v < 0) & (F.pmod(v, d) != 0), truncated - 1).otherwise(truncated)
+    below_zero = -F.call_function("div", F.bitwise_not(v), d) - 1
+    return F.when(v < 0, below_zero).otherwise(F.call_function("div", v, d))
+
+
+def _div(value: Column, divisor: int) -> Column:
+    return F.call_function("div", value, F.lit(divisor))
+
+
+# Local seconds stay within about +-9.3e9 (the reach of 64-bit nanoseconds),
+# so adding this many whole days makes them positive without overflow and
+# lets a floor by days be a plain ``div`` that references its input once.
+_DAY_SHIFT = 1 << 27
 
 
 def epoch_seconds(nanos: Column | str) -> Column:
@@ -107,14 +118,16 @@ def local_wall_time(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[
 def hour_of_day(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
     """Hour (0-23, INT) of the wall time in ``zone``; null for a null time.
 
-    Pure integer arithmetic on the local seconds.
+    Integer arithmetic on the local seconds: their position within the day,
+    in whole hours.
     """
-    return F.pmod(_floor_div_col(local_seconds(nanos, zone, zones), SECONDS_PER_HOUR), F.lit(24)).cast("int")
+    return _div(F.pmod(local_seconds(nanos, zone, zones), F.lit(86_400)), SECONDS_PER_HOUR).cast("int")
 
 
 def local_date(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
     """Calendar date (DATE) of the wall time in ``zone``."""
-    days = _floor_div_col(local_seconds(nanos, zone, zones), 86_400)
+    shifted = local_seconds(nanos, zone, zones) + F.lit(_DAY_SHIFT * 86_400)
+    days = _div(shifted, 86_400) - F.lit(_DAY_SHIFT)
     return F.date_from_unix_date(days.cast("int"))
 
 
@@ -127,10 +140,6 @@ def local_datetime_string(nanos: Column | str, zone: ZoneArg = "UTC") -> Column:
     return local_wall_time(nanos, zone).cast("string")
 
 
-def _floor_div_col(value: Column, divisor: int) -> Column:
-    return floor_div(value, divisor)
-
-
 def hour_from_datetime_string(text: Column | str) -> Column:
     """Hour field of a 'yyyy-MM-dd HH:mm:ss' string; null when not a valid date-time.
 

@@ -13,7 +13,8 @@ and laid out as small literal arrays indexed by a fixed-width time bucket:
 A bucket holds at most a few transitions, so a row costs one bucket index,
 array lookups and comparisons, all inside whole-stage code generation, and
 the result is exactly the offset the zone rules give.  The arrays cover the
-whole range of epoch-nanosecond longs (years 1677 to 2262).
+years 1900 to 2099; the rare instant outside them is resolved through the
+zone rules row by row, so every result stays exact.
 """
 
 from __future__ import annotations
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 24
 BUCKET_SECONDS = 1 << BUCKET_BITS
 
-# Whole seconds reachable from a 64-bit count of epoch nanoseconds.
-MIN_SECOND = -9_223_372_037
-MAX_SECOND = 9_223_372_036
-FIRST_BUCKET = MIN_SECOND >> BUCKET_BITS
-LAST_BUCKET = MAX_SECOND >> BUCKET_BITS
+# Span covered by the arrays: 1900-01-01 to 2100-01-01 UTC, widened to whole
+# buckets.  Instants outside it take the zone rules row by row.
+FIRST_BUCKET = -2_208_988_800 >> BUCKET_BITS
+LAST_BUCKET = 4_102_444_800 >> BUCKET_BITS
+MIN_SECOND = FIRST_BUCKET << BUCKET_BITS
+MAX_SECOND = ((LAST_BUCKET + 1) << BUCKET_BITS) - 1
 
 # Placeholder for "no further transition in this bucket".
 NO_TRANSITION = (1 << 63) - 1
@@ -91,7 +93,8 @@ def _literal_offset(seconds: Column, zone: str) -> Column:
     offset = F.get(_array(base), index)
     for t, o in zip(times, offsets):
         offset = F.when(seconds >= F.get(_array(t, "bigint"), index), F.get(_array(o), index)).otherwise(offset)
-    return offset
+    inside = (seconds >= F.lit(MIN_SECOND)) & (seconds <= F.lit(MAX_SECOND))
+    return F.when(inside, offset).otherwise(_rules_offset(seconds, zone))
 
 
 def _rules_offset(seconds: Column, zone: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklens.functions.timeconv import ZoneArg, hour_of_day, local_wall_time
+from ticklens.sources.fs import new_work_folder
 
 HOURS = list(range(24))
 
@@ -21,35 +22,44 @@ HOURS = list(range(24))
 def hourly_value_shares(trades: DataFrame, zone: ZoneArg = "UTC", zones: list[str] | None = None) -> DataFrame:
     """Per instrument: total traded value and its share in each hour of day (24 columns).
 
+    Shares are computed on the (at most 24) hour rows of each instrument and
+    then pivoted into columns h00..h23 (0 for hours without trades).
     Instruments whose total value is null or 0 have no shape and are left out.
     """
     ok = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull() & F.col("SaleValue").isNotNull()
-    per_hour = (
+    hours = (
         trades.where(ok)
         .withColumn("HourOfDay", hour_of_day("SaleDateTime", zone, zones))
-        .groupBy("Symbol")
-        .pivot("HourOfDay", HOURS)
-        .agg(F.sum("SaleValue"))
+        .groupBy("Symbol", "HourOfDay")
+        .agg(F.sum("SaleValue").alias("_value"))
     )
-    hour_cols = [F.coalesce(F.col(str(h)), F.lit(0.0)) for h in HOURS]
-    total = sum(hour_cols[1:], hour_cols[0])
-    shaped = per_hour.select(
-        "Symbol", *[c.alias(f"h{h:02d}") for h, c in zip(HOURS, hour_cols)], total.alias("TotalSaleValue")
+    shares = (
+        hours.withColumn("TotalSaleValue", F.sum("_value").over(Window.partitionBy("Symbol")))
+        .where(F.col("TotalSaleValue") != 0)
+        .withColumn("_share", F.col("_value") / F.col("TotalSaleValue"))
     )
-    shaped = shaped.where(F.col("TotalSaleValue") != 0)
-    return shaped.select(
-        "Symbol", "TotalSaleValue", *[(F.col(f"h{h:02d}") / F.col("TotalSaleValue")).alias(f"h{h:02d}") for h in HOURS]
+    wide = shares.groupBy("Symbol", "TotalSaleValue").pivot("HourOfDay", HOURS).agg(F.first("_share"))
+    return wide.select(
+        "Symbol", "TotalSaleValue", *[F.coalesce(F.col(str(h)), F.lit(0.0)).alias(f"h{h:02d}") for h in HOURS]
     )
 
 
-def cluster_value_profiles(shares: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def cluster_value_profiles(shares: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Group instruments into ``k`` clusters by their 24-hour value-share vector (k-means).
 
     Output: Symbol, Cluster, TotalSaleValue, PeakHour (the hour with the
     largest share) and PeakShare.  Uses Spark MLlib's distributed k-means.
+    k-means passes over its input once per iteration, so the small
+    per-instrument table is first written to a folder under the session's
+    shared checkpoint folder and read back: the passes read that table
+    instead of re-running the aggregation over all trades.
     """
+    spark = shares.sparkSession
+    folder = new_work_folder(spark, "value_profiles")
+    shares.write.parquet(folder)
+    stored = spark.read.parquet(folder)
     cols = [f"h{h:02d}" for h in HOURS]
-    features = VectorAssembler(inputCols=cols, outputCol="_features").transform(shares)
+    features = VectorAssembler(inputCols=cols, outputCol="_features").transform(stored)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="Cluster").fit(features)
     labelled = model.transform(features)
     peak = F.greatest(*[F.col(c) for c in cols])
