@@ -36,6 +36,8 @@ CASES = [
     ("hourly_tick_summary_csv_folder", jobs.hourly_tick_summary_csv_folder, jobs.HOURLY_TICK_SUMMARY_SQL, ["HourOfDay"]),
     ("tick_normalize_parquet", jobs.tick_normalize_parquet, jobs.TICK_NORMALIZE_PARQUET_SQL, None),
     ("partitioned_tick_store", jobs.partitioned_tick_store, jobs.PARTITIONED_TICK_STORE_SQL, None),
+    ("hourly_summary_by_sector", hourly.hourly_summary_by_sector, hourly.HOURLY_SUMMARY_BY_SECTOR_SQL, ["Sector", "HourOfDay"]),
+    ("venue_value_share", bars.venue_value_share, bars.VENUE_VALUE_SHARE_SQL, ["Symbol", "Venue"]),
 ]
 
 # Results left open by ties in the data: several rows of one trade id share the

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from ticklens.functions.trades import bidask_position
 from ticklens.operators.quotes import asof_quotes, effective_spread_by_symbol
 
@@ -99,3 +101,26 @@ def test_effective_spread_excludes_bad_quotes(spark):
     got = {r.Symbol: r for r in effective_spread_by_symbol(df).collect()}
     assert set(got) == {"A"} and got["A"].TradeCount == 2
     assert abs(got["A"].AvgEffectiveSpreadBps - 1000.0) < 1e-9
+
+
+def test_quote_age_against_exact(spark, sf001):
+    import pandas as pd
+
+    from ticklens.plans.quotes import quote_age_report, trade_quote_asof
+
+    got = {r.Symbol: r for r in quote_age_report(spark, sf001).collect()}
+    matched = trade_quote_asof(spark, sf001).where("Symbol IS NOT NULL AND SaleDateTime IS NOT NULL").toPandas()
+    matched["age"] = (matched["SaleDateTime"] - matched["QuoteDateTime"]) / 1e9
+    for sym, g in matched.groupby("Symbol"):
+        r = got[sym]
+        ages = sorted(g["age"].dropna())
+        assert r.TradesWithQuote == len(ages)
+        assert r.TradesWithoutQuote == int(g["age"].isna().sum())
+        if ages:
+            n = len(ages)
+            assert r.MaxAgeSeconds == pytest.approx(ages[-1])
+            for q, v in ((0.5, r.MedianAgeSeconds), (0.95, r.P95AgeSeconds)):
+                ranks = [i + 1 for i, a in enumerate(ages) if abs(a - v) <= 1e-9 * max(1.0, abs(a))]
+                assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+        else:
+            assert r.MedianAgeSeconds is None and pd.isna(r.MaxAgeSeconds) or r.MaxAgeSeconds is None

@@ -223,3 +223,19 @@ def top_symbols_by_value(trades: DataFrame, k: int = 20) -> DataFrame:
     top = totals.orderBy(F.col("TotalSaleValue").desc(), F.col("Symbol").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("TotalSaleValue").desc(), F.col("Symbol").asc()))
     return top.select(rank.cast("int").alias("Rank"), "Symbol", "TotalSaleValue", "TradeCount")
+
+
+def venue_shares(trades: DataFrame) -> DataFrame:
+    """Per instrument and venue: trade count, traded value and share of the instrument's value.
+
+    Rows without a symbol are left out; a null venue is its own group.  The
+    share is null when the instrument's total value is 0 or null.  The
+    window runs over an instrument's few venue rows after aggregation.
+    """
+    per_venue = (
+        trades.where(F.col("Symbol").isNotNull())
+        .groupBy("Symbol", "Venue")
+        .agg(F.count(F.lit(1)).alias("TradeCount"), F.sum("SaleValue").alias("TotalSaleValue"))
+    )
+    total = F.sum("TotalSaleValue").over(Window.partitionBy("Symbol"))
+    return per_venue.withColumn("ValueShare", F.when(total != 0, F.col("TotalSaleValue") / total))

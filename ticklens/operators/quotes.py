@@ -160,3 +160,30 @@ def effective_spread_by_symbol(matched: DataFrame) -> DataFrame:
             F.avg(F.lit(10000.0) * 2 * F.abs(price - mid) / mid).alias("AvgEffectiveSpreadBps"),
         )
     )
+
+
+def quote_age_at_trade(matched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How old the prevailing quote is when each trade prints, per instrument.
+
+    ``matched`` is the output of :func:`asof_quotes`.  For trades that found a
+    quote: TradesWithQuote, the median and 95th percentile quote age in
+    seconds (approximate, each an observed age) and the largest age;
+    TradesWithoutQuote counts trades with a symbol and time but no earlier
+    quote.  A long tail means the as-of quote is often stale.
+    """
+    has_time = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()
+    age = (F.col("SaleDateTime") - F.col("QuoteDateTime")) / F.lit(1e9)
+    rows = matched.where(has_time).withColumn("_age", age)
+    return rows.groupBy("Symbol").agg(
+        F.count("_age").alias("TradesWithQuote"),
+        F.count_if(F.col("_age").isNull()).alias("TradesWithoutQuote"),
+        F.percentile_approx("_age", [0.5, 0.95], accuracy).alias("_q"),
+        F.max("_age").alias("MaxAgeSeconds"),
+    ).select(
+        "Symbol",
+        "TradesWithQuote",
+        "TradesWithoutQuote",
+        F.col("_q")[0].alias("MedianAgeSeconds"),
+        F.col("_q")[1].alias("P95AgeSeconds"),
+        "MaxAgeSeconds",
+    )

@@ -135,3 +135,19 @@ QUALIFY Rank <= 20
 def top_symbols(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` instruments with the largest total traded value."""
     return top_symbols_by_value(read_trades(spark, folder), k)
+
+
+VENUE_VALUE_SHARE_SQL = """
+SELECT Symbol, Venue, count(*) AS TradeCount, sum(SaleValue) AS TotalSaleValue,
+       CASE WHEN sum(sum(SaleValue)) OVER (PARTITION BY Symbol) <> 0
+            THEN sum(SaleValue) / sum(sum(SaleValue)) OVER (PARTITION BY Symbol) END AS ValueShare
+FROM tick_sales WHERE Symbol IS NOT NULL
+GROUP BY Symbol, Venue
+"""
+
+
+def venue_value_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each instrument's traded value split by venue (home exchange, alternative venues, dark pools)."""
+    from ticklens.operators.bars import venue_shares
+
+    return venue_shares(read_trades(spark, folder))

@@ -161,3 +161,25 @@ def hourly_summary_latest_trades(spark: SparkSession, folder: str, zone: str = "
 
 def summary_columns() -> list[str]:
     return ["HourOfDay", *SUMMARY_COLUMNS]
+
+
+HOURLY_SUMMARY_BY_SECTOR_SQL = f"""
+SELECT i.Sector, {UTC_HOUR_EXPR.replace('SaleDateTime', 't.SaleDateTime')} AS HourOfDay, count(*) AS TradeCount,
+       sum(t.SaleValue) AS TotalSaleValue, sum(t.Quantity) AS TotalQuantity,
+       max(t.Price) AS MaxPrice, min(t.Price) AS MinPrice
+FROM tick_sales t LEFT JOIN instruments i ON t.Symbol = i.Symbol
+GROUP BY 1, 2
+"""
+
+
+def hourly_summary_by_sector(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """The hour-of-day summary per instrument sector.
+
+    Sector comes from the instrument list (exact Symbol match); trades of
+    unlisted instruments and instruments without a sector share the null
+    sector group.  The list is joined before aggregating, through the
+    planner's size-checked broadcast, and the summary is combined map-side.
+    """
+    sectors = read_instruments(spark, folder).select("Symbol", "Sector")
+    trades = read_trades(spark, folder).join(sectors, "Symbol", "left")
+    return group_by_hour(trades, zone, keys=["Sector"], with_count=True)

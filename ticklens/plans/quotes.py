@@ -99,3 +99,10 @@ GROUP BY Symbol
 def effective_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Average effective spread paid per instrument against the prevailing quote midpoint."""
     return effective_spread_by_symbol(trade_quote_asof(spark, folder))
+
+
+def quote_age_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per instrument, how stale the prevailing quote is when its trades print."""
+    from ticklens.operators.quotes import quote_age_at_trade
+
+    return quote_age_at_trade(trade_quote_asof(spark, folder))
