@@ -104,9 +104,10 @@ def test_grand_total_row(spark):
 def test_grand_total_shares_one_exchange(spark, sf0001):
     from ticklens.plans.hourly import hourly_summary_with_total
 
-    plan = hourly_summary_with_total(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    scans = plan.count("FileScan parquet")
-    assert scans <= 2, plan
+    df = hourly_summary_with_total(spark, sf0001)
+    df.collect()
+    final_plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final_plan, final_plan
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Australia/Sydney"])
