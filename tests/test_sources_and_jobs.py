@@ -73,7 +73,7 @@ def read_csv_rows(path):
         return list(csv.reader(f))
 
 
-def test_single_csv_file_contract(spark, scratch, monkeypatch):
+def test_single_csv_file_behaviour(spark, scratch, monkeypatch):
     write_legacy(f"{scratch}/ticks.parquet", [(NS + 3600 * 10**9, 2.0, 1.0, 2.0), (NS, 1.0, 2.0, 3.0), (None, 5.0, 1.0, 1.0)])
     target = f"{scratch}/nested/missing/out.csv"
     rows = run_hourly_job(spark, [f"{scratch}/ticks.parquet"], target)

@@ -1,4 +1,4 @@
-"""Streaming jobs over tick files delivered in two rounds, with a restart between."""
+"""Streaming jobs over tick files delivered in two parts, with a restart between."""
 
 import os
 
@@ -35,11 +35,11 @@ def run_twice(spark, work, deliveries, start):
 
 
 def test_streaming_summary_equals_batch(spark, deliveries, scratch):
-    trades, rounds = deliveries
+    trades, parts = deliveries
     run_twice(
         spark,
         scratch,
-        rounds,
+        parts,
         lambda src: hourly.hourly_summary_stream(spark, src, f"{scratch}/summary", f"{scratch}/ck", state_partitions=2),
     )
     got = {r.HourOfDay: tuple(r)[1:] for r in hourly.read_streamed_summary(spark, f"{scratch}/summary").collect()}
@@ -51,11 +51,11 @@ def test_streaming_summary_equals_batch(spark, deliveries, scratch):
 
 
 def test_streaming_alerts_equal_batch(spark, deliveries, scratch):
-    trades, rounds = deliveries
+    trades, parts = deliveries
     run_twice(
         spark,
         scratch,
-        rounds,
+        parts,
         lambda src: alerts.late_tick_alert_stream(spark, src, f"{scratch}/alerts", f"{scratch}/ck", max_files_per_trigger=1),
     )
     got = alerts.read_alerts(spark, f"{scratch}/alerts")
@@ -65,11 +65,11 @@ def test_streaming_alerts_equal_batch(spark, deliveries, scratch):
 
 
 def test_streaming_upsert_equals_batch(spark, deliveries, scratch):
-    trades, rounds = deliveries
+    trades, parts = deliveries
     run_twice(
         spark,
         scratch,
-        rounds,
+        parts,
         lambda src: upsert.trade_upsert_stream(spark, src, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1),
     )
     got = upsert.read_upserted(spark, f"{scratch}/store")
@@ -79,11 +79,11 @@ def test_streaming_upsert_equals_batch(spark, deliveries, scratch):
 
 
 def test_streaming_bars_are_emitted_closed_and_consistent(spark, deliveries, scratch):
-    trades, rounds = deliveries
+    trades, parts = deliveries
     run_twice(
         spark,
         scratch,
-        rounds,
+        parts,
         lambda src: bars.hourly_bars_stream(
             spark, src, f"{scratch}/bars", f"{scratch}/ck", lateness="30 minutes", max_files_per_trigger=1, state_partitions=2
         ),
