@@ -143,3 +143,33 @@ def test_store_by_date_replaces_only_given_dates(spark, scratch):
     second = store_by_trade_date(read_ticks(spark, f"{scratch}/b.parquet"), store, dates=["2024-08-14"])
     prices = sorted((str(r.TradeDate), r.Price) for r in second.collect())
     assert prices == [("2024-08-14", 9.0), ("2024-08-15", 2.0), ("None", 3.0)]
+
+
+def test_text_times_in_parquet_give_their_hours(spark, scratch):
+    # Ticks whose times were already converted to text before being stored.
+    table = pa.table(
+        {
+            "SaleDateTime": [
+                "2024-08-14 09:15:00",
+                "2024-08-14 09:45:00",
+                "2024-08-14 10:20:00",
+                "2024-08-14 10:45:00",
+                "2024-08-15 09:30:00",
+            ],
+            "Price": [25.5, 26.0, 26.5, 27.0, 27.5],
+            "Quantity": [100.0, 200.0, 150.0, 300.0, 250.0],
+            "SaleValue": [2550.0, 5200.0, 3975.0, 8100.0, 6875.0],
+        }
+    )
+    pq.write_table(table, f"{scratch}/text.parquet")
+    rows = run_hourly_job(spark, [f"{scratch}/text.parquet"], f"{scratch}/out.csv").collect()
+    assert sorted(tuple(r) for r in rows) == [(9, 14625.0, 550.0, 27.5, 25.5), (10, 12075.0, 450.0, 27.0, 26.5)]
+
+
+def test_session_settings(spark):
+    from ticklens.session import create_session
+
+    session = create_session()
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert session.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "true"
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"

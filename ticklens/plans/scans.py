@@ -59,12 +59,14 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 def preview_ticks(df: DataFrame, rows: int = 5, summary_rows: int = 24, zone: str = "UTC") -> DataFrame:
     """Print the schema and a few rows before and after time conversion, then the summary.
 
-    An opt-in inspection before a full run: it prints the merged schema, the
-    converted schema, ``rows`` converted ticks and up to ``summary_rows`` rows
-    of the hour-of-day summary, and returns the converted sample.
+    An opt-in inspection before a full run: it prints the merged schema and
+    ``rows`` raw ticks, the converted schema and ``rows`` converted ticks, and
+    up to ``summary_rows`` rows of the hour-of-day summary.  Returns the
+    converted sample.
     """
     print("Tick schema as read:")
     print(df.schema.treeString())
+    df.show(rows, truncate=False)
     converted = convert_sale_datetime(df, zone)
     print("Tick schema after time conversion:")
     print(converted.schema.treeString())
