@@ -24,3 +24,12 @@ def test_asof_carry_in_is_hash_aggregated(spark, sf0001):
     plan = executed(quotes.trade_quote_asof(spark, sf0001))
     assert "SortAggregate" not in plan, plan
     assert plan.count("FileScan parquet") <= 4
+
+
+def test_latest_message_is_limited_before_the_shuffle(spark, sf0001):
+    from ticklens.operators.quality import latest_per_trade
+    from ticklens.sources.ticks import read_trades
+
+    plan = executed(latest_per_trade(read_trades(spark, sf0001)))
+    # Each task keeps one row per trade id before the exchange, so a hot id cannot skew it.
+    assert "WindowGroupLimit" in plan and "Partial" in plan, plan
