@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklens.functions.timeconv import ZoneArg, hour_of, local_date, local_wall_time
+from ticklens.functions.timeconv import ZoneArg, hour_of, hour_of_day, local_date
 
 SUMMARY_COLUMNS = ["TotalSaleValue", "TotalQuantity", "MaxPrice", "MinPrice"]
 
@@ -113,5 +113,4 @@ def within_local_dates(
 
 def with_trade_date_hour(df: DataFrame, zone: ZoneArg = "UTC", time_col: str = "SaleDateTime") -> DataFrame:
     """Add TradeDate and HourOfDay of the local wall time (both null for a null time)."""
-    wall = local_wall_time(time_col, zone)
-    return df.withColumn("TradeDate", wall.cast("date")).withColumn("HourOfDay", F.hour(wall))
+    return df.withColumn("TradeDate", local_date(time_col, zone)).withColumn("HourOfDay", hour_of_day(time_col, zone))

@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklens.functions.timeconv import ZoneArg, hour_of_day, local_wall_time
+from ticklens.functions.timeconv import ZoneArg, hour_of_day, local_date
 from ticklens.sources.fs import new_work_folder
 
 HOURS = list(range(24))
@@ -88,10 +88,13 @@ def forecast_hourly_value(ticks: DataFrame, zone: ZoneArg = "UTC", alpha: float
     so the forecast is sum(w * value) / sum(w) over all trading dates.
     Output: HourOfDay, ForecastDate, ForecastSaleValue, HistoryDays, LastDayValue.
     """
-    wall = local_wall_time("SaleDateTime", zone)
     cells = (
         ticks.where(F.col("SaleDateTime").isNotNull())
-        .select(wall.cast("date").alias("TradeDate"), F.hour(wall).alias("HourOfDay"), "SaleValue")
+        .select(
+            local_date("SaleDateTime", zone).alias("TradeDate"),
+            hour_of_day("SaleDateTime", zone).alias("HourOfDay"),
+            "SaleValue",
+        )
         .groupBy("TradeDate", "HourOfDay")
         .agg(F.coalesce(F.sum("SaleValue"), F.lit(0.0)).alias("Value"))
     )

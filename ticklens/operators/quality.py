@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklens.functions.timeconv import VALID_TIME_FLOOR_NANOS, sale_time
-from ticklens.sources.ticks import TICK_COLUMNS
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
@@ -157,7 +156,3 @@ def condition_code_summary(df: DataFrame) -> DataFrame:
         F.sum("SaleValue").alias("TotalSaleValue"),
         F.sum("Quantity").alias("TotalQuantity"),
     )
-
-
-def tick_columns_present(df: DataFrame) -> list[str]:
-    return [c for c in TICK_COLUMNS if c in df.columns]

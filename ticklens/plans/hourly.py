@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ticklens.functions.timeconv import hour_of_day
 from ticklens.operators.bars import instrument_zones
 from ticklens.operators.hourly import (
-    SUMMARY_COLUMNS,
     group_by_hour,
     with_grand_total,
     with_trade_date_hour,
@@ -159,10 +158,6 @@ def hourly_summary_latest_trades(spark: SparkSession, folder: str, zone: str = "
     return group_by_hour(latest_per_trade(read_trades(spark, folder)), zone, with_count=True)
 
 
-def summary_columns() -> list[str]:
-    return ["HourOfDay", *SUMMARY_COLUMNS]
-
-
 HOURLY_SUMMARY_BY_SECTOR_SQL = f"""
 SELECT i.Sector, {UTC_HOUR_EXPR.replace('SaleDateTime', 't.SaleDateTime')} AS HourOfDay, count(*) AS TradeCount,
        sum(t.SaleValue) AS TotalSaleValue, sum(t.Quantity) AS TotalQuantity,
