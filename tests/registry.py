@@ -38,6 +38,8 @@ CASES = [
     ("partitioned_tick_store", jobs.partitioned_tick_store, jobs.PARTITIONED_TICK_STORE_SQL, None),
     ("hourly_summary_by_sector", hourly.hourly_summary_by_sector, hourly.HOURLY_SUMMARY_BY_SECTOR_SQL, ["Sector", "HourOfDay"]),
     ("venue_value_share", bars.venue_value_share, bars.VENUE_VALUE_SHARE_SQL, ["Symbol", "Venue"]),
+    ("realized_volatility_by_symbol", bars.realized_volatility_by_symbol, bars.REALIZED_VOLATILITY_BY_SYMBOL_SQL, ["Symbol", "TradeDate"]),
+    ("trade_size_distribution", bars.trade_size_distribution, bars.TRADE_SIZE_DISTRIBUTION_SQL, ["Symbol", "HourOfDay", "SizeBucket"]),
 ]
 
 # Results left open by ties in the data: several rows of one trade id share the

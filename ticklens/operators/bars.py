@@ -239,3 +239,75 @@ def venue_shares(trades: DataFrame) -> DataFrame:
     )
     total = F.sum("TotalSaleValue").over(Window.partitionBy("Symbol"))
     return per_venue.withColumn("ValueShare", F.when(total != 0, F.col("TotalSaleValue") / total))
+
+
+def realized_volatility(
+    trades: DataFrame, instruments: DataFrame, interval_seconds: int = 300
+) -> DataFrame:
+    """Daily realized volatility per instrument from last-trade prices of fixed intervals.
+
+    Each exchange-local trade date is cut into ``interval_seconds`` intervals
+    (UTC-aligned); an interval's price is that of its last trade (ties: largest
+    TradeId).  Log returns between consecutive intervals that traded on the
+    same date are squared and summed: RealizedVariance, and its square root
+    RealizedVolatility.  Only positive prices with valid times count.
+    Intervals: per-interval rows are aggregated map-side first, and the
+    window runs over one instrument's intervals of one date (at most
+    86400 / interval_seconds rows).
+    """
+    ok = (
+        F.col("Symbol").isNotNull()
+        & (F.col("Price") > 0)
+        & (F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS))
+    )
+    zones = instrument_zones(instruments)
+    zoned = with_instrument_zone(trades.where(ok), instruments)
+    last = (
+        zoned.select(
+            "Symbol",
+            local_date("SaleDateTime", F.col("TimeZone"), zones).alias("TradeDate"),
+            floor_div("SaleDateTime", interval_seconds * NANOS_PER_SECOND).alias("_slot"),
+            "Price",
+            "SaleDateTime",
+            "TradeId",
+        )
+        .groupBy("Symbol", "TradeDate", "_slot")
+        .agg(F.max_by("Price", _order_key()).alias("_price"))
+    )
+    previous = F.lag("_price").over(Window.partitionBy("Symbol", "TradeDate").orderBy("_slot"))
+    returns = last.withColumn("_r", F.log(F.col("_price") / previous))
+    return (
+        returns.groupBy("Symbol", "TradeDate")
+        .agg(
+            F.count("_r").alias("ReturnCount"),
+            F.sum(F.col("_r") * F.col("_r")).alias("RealizedVariance"),
+        )
+        .withColumn("RealizedVolatility", F.sqrt("RealizedVariance"))
+    )
+
+
+def trade_size_buckets(trades: DataFrame, zone: ZoneArg = "UTC") -> DataFrame:
+    """Trade counts, quantity and value per instrument, hour of day and size bucket.
+
+    SizeBucket is the power of ten below a positive quantity (1 for 1-9, 10
+    for 10-99, ...); zero, negative and missing quantities get a null bucket.
+    Separates block trades from small orders.
+    """
+    q = F.col("Quantity")
+    bucket = F.when(q >= 1, F.pow(F.lit(10.0), F.floor(F.log10(q))))
+    return (
+        trades.where(F.col("Symbol").isNotNull())
+        .select(
+            "Symbol",
+            hour_of_day("SaleDateTime", zone).alias("HourOfDay"),
+            bucket.alias("SizeBucket"),
+            "Quantity",
+            "SaleValue",
+        )
+        .groupBy("Symbol", "HourOfDay", "SizeBucket")
+        .agg(
+            F.count(F.lit(1)).alias("TradeCount"),
+            F.sum("Quantity").alias("TotalQuantity"),
+            F.sum("SaleValue").alias("TotalSaleValue"),
+        )
+    )

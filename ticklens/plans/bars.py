@@ -151,3 +151,44 @@ def venue_value_share(spark: SparkSession, folder: str) -> DataFrame:
     from ticklens.operators.bars import venue_shares
 
     return venue_shares(read_trades(spark, folder))
+
+
+REALIZED_VOLATILITY_BY_SYMBOL_SQL = f"""
+WITH slots AS (
+  SELECT t.Symbol, {_LOCAL_DATE_SQL.replace('SaleDateTime', 't.SaleDateTime')} AS TradeDate,
+         t.SaleDateTime // 300000000000 AS slot,
+         first(t.Price ORDER BY t.SaleDateTime DESC, t.TradeId DESC) AS price
+  FROM tick_sales t LEFT JOIN instruments i ON t.Symbol = i.Symbol
+  WHERE t.Symbol IS NOT NULL AND t.Price > 0 AND t.SaleDateTime >= 946684800000000000
+  GROUP BY 1, 2, 3),
+r AS (
+  SELECT Symbol, TradeDate,
+         ln(price / lag(price) OVER (PARTITION BY Symbol, TradeDate ORDER BY slot)) AS ret
+  FROM slots)
+SELECT Symbol, TradeDate, count(ret) AS ReturnCount, sum(ret * ret) AS RealizedVariance,
+       sqrt(sum(ret * ret)) AS RealizedVolatility
+FROM r GROUP BY 1, 2
+"""
+
+
+def realized_volatility_by_symbol(spark: SparkSession, folder: str, interval_seconds: int = 300) -> DataFrame:
+    """Daily realized volatility per instrument from five-minute last-trade returns."""
+    from ticklens.operators.bars import realized_volatility
+
+    return realized_volatility(read_trades(spark, folder), read_instruments(spark, folder), interval_seconds)
+
+
+TRADE_SIZE_DISTRIBUTION_SQL = f"""
+SELECT Symbol, {UTC_HOUR_EXPR} AS HourOfDay,
+       CASE WHEN Quantity >= 1 THEN pow(10.0, floor(log10(Quantity))) END AS SizeBucket,
+       count(*) AS TradeCount, sum(Quantity) AS TotalQuantity, sum(SaleValue) AS TotalSaleValue
+FROM tick_sales WHERE Symbol IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def trade_size_distribution(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Trade counts and value per instrument, hour of day and power-of-ten size bucket."""
+    from ticklens.operators.bars import trade_size_buckets
+
+    return trade_size_buckets(read_trades(spark, folder), zone)
