@@ -93,3 +93,46 @@ def test_streaming_bars_are_emitted_closed_and_consistent(spark, deliveries, scr
     assert got.groupBy("Symbol", "BarStart").count().where("count > 1").count() == 0
     bad = got.where((F.col("Low") > F.col("Open")) | (F.col("Open") > F.col("High")) | (F.col("Low") > F.col("Close")))
     assert bad.count() == 0
+
+
+def test_bars_stream_equals_batch_bars_when_nothing_is_late(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ticklens.operators.bars import ohlc_bars
+    from ticklens.sources.ticks import TICK_SCHEMA
+
+    start = int(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp()) * 10**9
+    minute = 60 * 10**9
+    # Made-up trades for two symbols, one every 7 minutes for five hours, in time order.
+    rows = []
+    for i, t in enumerate(range(start, start + 5 * 60 * minute, 7 * minute)):
+        for j, sym in enumerate(("AAA", "BBB")):
+            rows.append((t + j, 10.0 + (i * 7 + j) % 13, 100.0 + i, 1000.0, sym, 2 * i + j, "X", None, None, [], None, None))
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    arrow_schema = pa.schema(
+        [
+            ("SaleDateTime", pa.int64()), ("Price", pa.float64()), ("Quantity", pa.float64()), ("SaleValue", pa.float64()),
+            ("Symbol", pa.string()), ("TradeId", pa.int64()), ("Venue", pa.string()), ("BidPrice", pa.float64()),
+            ("AskPrice", pa.float64()), ("Conditions", pa.list_(pa.string())), ("ReceivedAt", pa.timestamp("us", tz="UTC")),
+            ("Remarks", pa.string()),
+        ]
+    )
+    for k, (lo, hi) in enumerate([(0, 2), (2, 4), (4, 5)]):
+        part = [r for r in rows if start + lo * 60 * minute <= r[0] < start + hi * 60 * minute]
+        table = pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in part], schema=arrow_schema)
+        pq.write_table(table, f"{source}/part-{k}.parquet")
+        os.utime(f"{source}/part-{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    bars.hourly_bars_stream(
+        spark, source, f"{scratch}/bars", f"{scratch}/ck", lateness="10 minutes", max_files_per_trigger=1, state_partitions=2
+    ).awaitTermination()
+    got = sorted(tuple(r) for r in bars.read_bars(spark, f"{scratch}/bars").drop("BarEnd").collect())
+    latest = max(r[0] for r in rows)
+    watermark = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest // 1000 - 10 * 60 * 10**6)
+    batch = ohlc_bars(spark.createDataFrame(rows, TICK_SCHEMA)).collect()
+    want = sorted(tuple(r) for r in batch if r.BarStart + dt.timedelta(hours=1) <= watermark)
+    assert len(want) == 8
+    assert got == want
