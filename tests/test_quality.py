@@ -54,3 +54,15 @@ def test_latest_per_trade_on_odd_rows(spark, odd):
     top = trades.groupBy("TradeId").agg(F.max("ReceivedAt").alias("m"))
     assert latest.join(top, "TradeId").where(F.col("ReceivedAt") != F.col("m")).count() == 0
     assert latest.select(*trades.columns).exceptAll(trades).count() == 0
+
+
+def test_clean_and_quarantine_tables(spark, scratch):
+    from ticklens.plans.quality import read_clean_ticks, read_quarantined_ticks, validate_and_store
+
+    rows = [(GOOD, 1.0, 1.0, 1.0, "A"), (GOOD, 1.0, None, 1.0, "A"), (None, 1.0, 1.0, 1.0, "B")]
+    stored = validate_and_store(spark.createDataFrame(rows, SCHEMA), f"{scratch}/checked")
+    assert stored.count() == 3
+    clean = read_clean_ticks(spark, f"{scratch}/checked")
+    bad = read_quarantined_ticks(spark, f"{scratch}/checked")
+    assert clean.count() == 1 and "Reason" not in clean.columns
+    assert sorted(r.Reason for r in bad.collect()) == ["missing_quantity", "missing_time"]

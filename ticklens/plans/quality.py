@@ -133,3 +133,13 @@ FROM (
 def condition_code_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Trade counts and traded value per condition code (null code for none)."""
     return summarise_conditions(read_trades(spark, folder))
+
+
+def read_clean_ticks(spark: SparkSession, output: str) -> DataFrame:
+    """The clean tick table written by :func:`validate_and_store` (rows that passed every rule)."""
+    return spark.read.parquet(f"{fs.qualify(spark, output)}/IsValid=true").drop("Reason")
+
+
+def read_quarantined_ticks(spark: SparkSession, output: str) -> DataFrame:
+    """The quarantine table written by :func:`validate_and_store`: failed rows with their Reason."""
+    return spark.read.parquet(f"{fs.qualify(spark, output)}/IsValid=false")
