@@ -128,3 +128,14 @@ def test_date_range_filter_reaches_the_scan(spark, sf0001):
 
     plan = hourly_summary_date_range(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(SaleDateTime), GreaterThanOrEqual(SaleDateTime," in plan, plan
+
+
+def test_instants_take_their_hour_in_the_zone(spark):
+    import datetime as dt
+
+    # 2024-08-14 10:59:59.999999 UTC and a pre-1970 instant with a fraction.
+    rows = [(dt.datetime(2024, 8, 14, 10, 59, 59, 999999, tzinfo=dt.timezone.utc), 1.0, 1.0, 1.0),
+            (dt.datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=dt.timezone.utc), 2.0, 2.0, 2.0)]
+    df = spark.createDataFrame(rows, "SaleDateTime timestamp, Price double, Quantity double, SaleValue double")
+    assert sorted(r.HourOfDay for r in group_by_hour(df).collect()) == [10, 23]
+    assert sorted(r.HourOfDay for r in group_by_hour(df, "Australia/Sydney").collect()) == [9, 20]

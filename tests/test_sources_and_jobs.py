@@ -173,3 +173,13 @@ def test_session_settings(spark):
     assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
     assert session.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "true"
     assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_declared_schema_reads_missing_columns_as_null(spark, scratch):
+    from ticklens.sources.ticks import TICK_SCHEMA
+
+    write_legacy(f"{scratch}/old.parquet", [(NS, 1.0, 2.0, 3.0)])
+    df = read_ticks(spark, f"{scratch}/old.parquet", schema=TICK_SCHEMA)
+    assert df.columns == [f.name for f in TICK_SCHEMA.fields]
+    row = df.first()
+    assert row.SaleDateTime == NS and row.Symbol is None and row.Conditions is None

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from ticklens.plans.jobs import run_hourly_job
 from ticklens.session import create_session
+from ticklens.sources.ticks import TICK_SCHEMA
 
 
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -27,6 +28,11 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--zone", default="UTC", help="IANA zone for the hour of day (default UTC)")
     p.add_argument("--preview", action="store_true", help="print schemas, sample ticks and the summary first")
     p.add_argument("--folder", action="store_true", help="write a folder with one CSV part file")
+    p.add_argument(
+        "--declared-schema",
+        action="store_true",
+        help="read the known tick columns without merging file footers (faster over very many files)",
+    )
     p.add_argument("--master", default=None, help="Spark master, e.g. local[*]; unset under spark-submit")
     return p.parse_args(argv)
 
@@ -35,7 +41,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(argv)
     spark = create_session(master=args.master)
     try:
-        rows = run_hourly_job(spark, args.input_path, args.output_path, args.zone, args.preview, args.folder)
+        schema = TICK_SCHEMA if args.declared_schema else None
+        rows = run_hourly_job(
+            spark, args.input_path, args.output_path, args.zone, args.preview, args.folder, schema=schema
+        )
         print(f"wrote {rows.count()} hour rows to {args.output_path}")
     finally:
         spark.stop()

@@ -104,12 +104,19 @@ def local_seconds(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[st
     or a string column of them; for a column, ``zones`` names the values it
     may hold so they take the fast offset lookup.
     """
-    seconds = epoch_seconds(nanos)
+    return _local_from_epoch_seconds(epoch_seconds(nanos), zone, zones)
+
+
+def _local_from_epoch_seconds(seconds: Column, zone: ZoneArg, zones: Sequence[str] | None = None) -> Column:
     if _is_utc(zone):
         return seconds
     return seconds + offset_seconds(seconds, zone, zones)
 
 
+def _hour_from_local_seconds(local: Column) -> Column:
+    return _div(F.pmod(local, F.lit(86_400)), SECONDS_PER_HOUR).cast("int")
+
+
 def local_wall_time(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
     """Whole-second wall time (TIMESTAMP_NTZ) in ``zone`` of an epoch-nanosecond value."""
     return _wall_from_seconds(local_seconds(nanos, zone, zones))
@@ -121,7 +128,7 @@ def hour_of_day(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str]
     Integer arithmetic on the local seconds: their position within the day,
     in whole hours.
     """
-    return _div(F.pmod(local_seconds(nanos, zone, zones), F.lit(86_400)), SECONDS_PER_HOUR).cast("int")
+    return _hour_from_local_seconds(local_seconds(nanos, zone, zones))
 
 
 def local_date(nanos: Column | str, zone: ZoneArg = "UTC", zones: Sequence[str] | None = None) -> Column:
@@ -166,6 +173,6 @@ def hour_of(value: Column | str, data_type: str, zone: ZoneArg = "UTC") -> Colum
     if data_type == "timestamp_ntz":
         return F.hour(_col(value))
     if data_type == "timestamp":
-        micros = F.unix_micros(_col(value))
-        return hour_of_day(micros * NANOS_PER_MICRO, zone)
+        seconds = floor_div(F.unix_micros(_col(value)), 1_000_000)
+        return _hour_from_local_seconds(_local_from_epoch_seconds(seconds, zone))
     raise TypeError(f"cannot take an hour of day from a {data_type} column")

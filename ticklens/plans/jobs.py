@@ -51,6 +51,7 @@ def run_hourly_job(
     zone: str = "UTC",
     preview: bool = False,
     as_folder: bool = False,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read tick files, summarise per hour of day and write the summary as CSV.
 
@@ -60,9 +61,10 @@ def run_hourly_job(
     TotalSaleValue, TotalQuantity, MaxPrice, MinPrice: as exactly one file at
     ``output_path`` (parents created, earlier output replaced in one step) or,
     with ``as_folder``, as a folder holding one part file.  Empty input writes
-    a header only.  Errors propagate to the caller.
+    a header only.  Errors propagate to the caller.  With ``schema`` the
+    files are read with those columns instead of merging their footers.
     """
-    ticks = read_ticks(spark, *input_paths)
+    ticks = read_ticks(spark, *input_paths, schema=schema)
     if preview:
         preview_ticks(ticks, zone=zone)
     summary = group_by_hour(ticks, zone).select(*[f.name for f in SUMMARY_SCHEMA.fields])

@@ -66,7 +66,7 @@ def preview_ticks(df: DataFrame, rows: int = 5, summary_rows: int = 24, zone: st
     """
     print("Tick schema as read:")
     print(df.schema.treeString())
-    df.show(rows, truncate=False)
+    df.show(rows)
     converted = convert_sale_datetime(df, zone)
     print("Tick schema after time conversion:")
     print(converted.schema.treeString())
