@@ -18,8 +18,8 @@ FROM (SELECT * FROM tick_sales UNION ALL BY NAME SELECT * FROM tick_sales_legacy
 
 
 def merged_tick_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Both tick layouts as one table: columns merged by name, times kept as exact longs."""
-    return read_tick_folder(spark, folder)
+    """Both tick layouts as one table: file schemas merged by name, times kept as exact longs."""
+    return read_tick_folder(spark, folder, merge_footers=True)
 
 
 NANOS_TO_LOCAL_DATETIME_SQL = f"""
@@ -79,6 +79,6 @@ def preview_ticks(df: DataFrame, rows: int = 5, summary_rows: int = 24, zone: st
 
 def tick_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Preview of both tick layouts: schemas, five converted ticks and the hour summary."""
-    ticks = read_tick_folder(spark, folder)
+    ticks = read_tick_folder(spark, folder, merge_footers=True)
     sample = preview_ticks(ticks)
     return sample.select("SaleDateTime", "Price", "Quantity", "SaleValue")

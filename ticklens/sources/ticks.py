@@ -105,9 +105,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_tick_folder(spark: SparkSession, folder: str, tables: Iterable[str] = TICK_TABLES) -> DataFrame:
-    """Read the tick tables of a data folder as one merged table (bag union)."""
-    return read_ticks(spark, *[table_path(folder, t) for t in tables])
+def read_tick_folder(
+    spark: SparkSession, folder: str, tables: Iterable[str] = TICK_TABLES, merge_footers: bool = False
+) -> DataFrame:
+    """Read the tick tables of a data folder as one table (bag union, columns by name).
+
+    By default the current layout's declared columns are read from every
+    file, the legacy files giving null for the columns they lack, so no job
+    opens every footer first.  ``merge_footers`` merges the files' own
+    schemas instead, keeping columns the declaration does not know.
+    """
+    paths = [table_path(folder, t) for t in tables]
+    return read_ticks(spark, *paths, schema=None if merge_footers else TICK_SCHEMA)
 
 
 def read_trades(spark: SparkSession, folder: str) -> DataFrame:
