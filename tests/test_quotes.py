@@ -24,12 +24,13 @@ def brute_force(trades, quotes):
     return sorted(out, key=repr)
 
 
-def run(spark, trades, quotes, bucket_seconds=3600):
+def run(spark, trades, quotes, bucket_seconds=3600, target=2_000_000):
     got = asof_quotes(
         spark.createDataFrame(trades, TRADE_SCHEMA),
         spark.createDataFrame(quotes, QUOTE_SCHEMA),
         trade_cols=["TradeId", "Symbol", "SaleDateTime", "Price"],
         bucket_seconds=bucket_seconds,
+        target_rows_per_bucket=target,
     )
     return sorted((tuple(r) for r in got.collect()), key=repr)
 
@@ -70,6 +71,21 @@ def test_random_against_brute_force(spark):
     ]
     for bucket in (600, 3600, 86400):
         assert run(spark, trades, quotes, bucket) == brute_force(trades, quotes)
+    # A low target narrows the buckets of the busier symbols; the result must not change.
+    assert run(spark, trades, quotes, 86400, target=20) == brute_force(trades, quotes)
+
+
+def test_hot_symbol_gets_narrower_buckets(spark):
+    from ticklens.operators.quotes import bucket_widths
+
+    t0 = 1_720_000_000_000_000_000
+    trades = spark.createDataFrame(
+        [(i, "HOT", t0 + i * 1_000_000_000, 1.0) for i in range(400)] + [(1000, "COLD", t0, 1.0)], TRADE_SCHEMA
+    )
+    quotes = spark.createDataFrame([(t0, "HOT", "X", 1.0, 1.0, 1.1, 1.0)], QUOTE_SCHEMA)
+    widths = {r.Symbol: r._width for r in bucket_widths(trades, quotes, 3600, 100).collect()}
+    assert widths["COLD"] == HOUR
+    assert widths["HOT"] == HOUR // 8  # 401 rows in one hour, target 100: more than 4x, halved three times
 
 
 def test_positions(spark):

@@ -48,15 +48,15 @@ def _is_utc(zone: ZoneArg) -> bool:
     return isinstance(zone, str) and zone in _UTC_NAMES
 
 
-def floor_div(value: Column | str, divisor: int) -> Column:
-    """Exact floor division of a long column by a positive integer constant.
+def floor_div(value: Column | str, divisor: int | Column) -> Column:
+    """Exact floor division of a long column by a positive integer (constant or column).
 
     ``div`` truncates toward zero; for a negative value the floor is
     ``-(~v div d) - 1``, where ``~v = -v - 1`` cannot overflow.  The value is
     referenced three times, so pass a column or another cheap expression.
     """
     v = _col(value)
-    d = F.lit(divisor)
+    d = divisor if isinstance(divisor, Column) else F.lit(divisor)
     below_zero = -F.call_function("div", F.bitwise_not(v), d) - 1
     return F.when(v < 0, below_zero).otherwise(F.call_function("div", v, d))
 
