@@ -17,10 +17,12 @@ def test_gaps_across_bucket_boundaries(spark):
     rows = [("A", t, i, 1.0, 1.0, 1.0) for i, t in enumerate(times)] + [("A", times[3], 999, 1.0, 1.0, 1.0)]
     trades = spark.createDataFrame(rows, TICKS)
     instruments = spark.createDataFrame([("A", "America/New_York")], INSTRUMENTS)
-    for bucket in (60, 3600, 86400):
+    for bucket, target in ((60, None), (3600, None), (86400, None), (86400, 10)):
         got = sorted(
             (r.GapStart, r.GapEnd, r.GapSeconds)
-            for r in trading_gaps(trades, instruments, gap_minutes=20, bucket_seconds=bucket).collect()
+            for r in trading_gaps(
+                trades, instruments, gap_minutes=20, bucket_seconds=bucket, target_rows_per_bucket=target
+            ).collect()
         )
         ny = __import__("zoneinfo").ZoneInfo("America/New_York")
 

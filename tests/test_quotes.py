@@ -76,14 +76,19 @@ def test_random_against_brute_force(spark):
 
 
 def test_hot_symbol_gets_narrower_buckets(spark):
-    from ticklens.operators.quotes import bucket_widths
+    from pyspark.sql import functions as F
+
+    from ticklens.operators.buckets import bucket_widths
 
     t0 = 1_720_000_000_000_000_000
     trades = spark.createDataFrame(
         [(i, "HOT", t0 + i * 1_000_000_000, 1.0) for i in range(400)] + [(1000, "COLD", t0, 1.0)], TRADE_SCHEMA
     )
     quotes = spark.createDataFrame([(t0, "HOT", "X", 1.0, 1.0, 1.1, 1.0)], QUOTE_SCHEMA)
-    widths = {r.Symbol: r._width for r in bucket_widths(trades, quotes, 3600, 100).collect()}
+    times = trades.select("Symbol", F.col("SaleDateTime").alias("_t")).unionByName(
+        quotes.select("Symbol", F.col("QuoteDateTime").alias("_t"))
+    )
+    widths = {r.Symbol: r._width for r in bucket_widths(times, 3600, 100).collect()}
     assert widths["COLD"] == HOUR
     assert widths["HOT"] == HOUR // 8  # 401 rows in one hour, target 100: more than 4x, halved three times
 

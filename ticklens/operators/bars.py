@@ -21,6 +21,7 @@ from ticklens.functions.timeconv import (
     local_date,
     sale_time,
 )
+from ticklens.operators.buckets import with_bucket_widths
 
 
 def _order_key() -> F.Column:
@@ -146,25 +147,34 @@ def daily_returns(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def trading_gaps(
-    trades: DataFrame, instruments: DataFrame, gap_minutes: float = 30.0, bucket_seconds: int = 3600
+    trades: DataFrame,
+    instruments: DataFrame,
+    gap_minutes: float = 30.0,
+    bucket_seconds: int = 3600,
+    target_rows_per_bucket: int | None = 2_000_000,
 ) -> DataFrame:
     """Intraday stretches with no trading in an instrument longer than ``gap_minutes``.
 
     Consecutive distinct trade times of an instrument on the same local trade
     date are compared.  To avoid sorting a hot instrument's day in one task,
-    times are grouped by (Symbol, TradeDate, time bucket): neighbours inside a
-    bucket come from a window within it, and the pair spanning two buckets
-    from the small per-bucket first/last table.  Repeated times give a zero
+    times are grouped by (Symbol, TradeDate, time bucket), with narrower
+    buckets for instruments busier than ``target_rows_per_bucket`` an hour:
+    neighbours inside a bucket come from a window within it, and the pair
+    spanning two buckets from the small per-bucket first/last table.  Repeated times give a zero
     difference, never a gap, so no de-duplication pass is needed.
     """
     threshold = int(round(gap_minutes * 60 * NANOS_PER_SECOND))
     ok = F.col("Symbol").isNotNull() & (F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS))
-    zoned = with_instrument_zone(trades.where(ok).select("Symbol", "SaleDateTime"), instruments)
+    rows = trades.where(ok).select("Symbol", "SaleDateTime")
+    (rows,), width = with_bucket_widths(
+        [rows], rows.select("Symbol", F.col("SaleDateTime").alias("_t")), bucket_seconds, target_rows_per_bucket
+    )
+    zoned = with_instrument_zone(rows, instruments)
     zones = instrument_zones(instruments)
     times = zoned.select(
         "Symbol",
         local_date("SaleDateTime", F.col("TimeZone"), zones).alias("TradeDate"),
-        floor_div("SaleDateTime", bucket_seconds * NANOS_PER_SECOND).alias("_bucket"),
+        floor_div("SaleDateTime", width).alias("_bucket"),
         F.col("SaleDateTime").alias("_t"),
     )
     inside = Window.partitionBy("Symbol", "TradeDate", "_bucket").orderBy("_t")

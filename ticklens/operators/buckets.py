@@ -1,0 +1,63 @@
+"""Time buckets that split an instrument's timeline across tasks.
+
+Window steps that need an instrument's events in time order (as-of quotes,
+trading gaps) group them by (Symbol, time bucket) rather than by Symbol, and
+stitch neighbouring buckets together on a small table.  A fixed width (one
+hour) bounds most groups; an instrument whose busiest bucket still holds
+more than a target number of rows gets narrower buckets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticklens.functions.timeconv import NANOS_PER_SECOND, floor_div
+
+# Largest number of per-symbol bucket widths joined by broadcast (a few MB).
+MAX_BROADCAST_WIDTHS = 200_000
+
+
+def bucket_widths(times: DataFrame, bucket_seconds: int, target_rows: int) -> DataFrame:
+    """Per Symbol, the bucket width in nanoseconds that keeps buckets near ``target_rows``.
+
+    ``times`` has columns Symbol and _t (epoch nanoseconds, non-null).  Rows
+    are counted per (Symbol, ``bucket_seconds`` bucket), combined map-side,
+    so the count costs a narrow scan and a small shuffle.  A symbol whose
+    busiest bucket holds more than ``target_rows`` rows gets its width halved
+    as often as needed, down to one second.  One row per symbol.
+    """
+    base = bucket_seconds * NANOS_PER_SECOND
+    busiest = (
+        times.groupBy("Symbol", floor_div("_t", base).alias("_b"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("Symbol")
+        .agg(F.max("_n").alias("_n"))
+    )
+    halvings = F.greatest(F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows)))), F.lit(0))
+    width = F.greatest((F.lit(float(base)) / F.pow(F.lit(2.0), halvings)).cast("long"), F.lit(NANOS_PER_SECOND))
+    return busiest.select("Symbol", width.alias("_width"))
+
+
+def with_bucket_widths(
+    frames: list[DataFrame], times: DataFrame, bucket_seconds: int, target_rows: int | None
+) -> tuple[list[DataFrame], Column]:
+    """Attach narrower widths for hot symbols to each frame; return them and the width column.
+
+    Only symbols that need a narrower width are joined.  Each of them holds a
+    bucket of more than ``target_rows`` rows, so there are at most
+    (rows / target) of them.  The small table is counted and broadcast under
+    a fixed bound, and joined by a shuffle beyond it.  Without a target, or
+    with no hot symbol, frames are returned unchanged with the fixed width.
+    """
+    base = bucket_seconds * NANOS_PER_SECOND
+    if not target_rows:
+        return frames, F.lit(base)
+    hot = bucket_widths(times, bucket_seconds, target_rows).where(F.col("_width") < F.lit(base)).cache()
+    count = hot.count()
+    if count == 0:
+        return frames, F.lit(base)
+    if count <= MAX_BROADCAST_WIDTHS:
+        hot = F.broadcast(hot)
+    joined = [f.join(hot, "Symbol", "left") for f in frames]
+    return joined, F.coalesce(F.col("_width"), F.lit(base))

@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklens.functions.timeconv import NANOS_PER_SECOND, ZoneArg, floor_div, hour_of_day
-
-# Largest number of per-symbol bucket widths joined by broadcast (a few MB).
-MAX_BROADCAST_WIDTHS = 200_000
+from ticklens.functions.timeconv import ZoneArg, floor_div, hour_of_day
+from ticklens.operators.buckets import with_bucket_widths
 
 _QUOTE_TYPE = T.StructType(
     [
@@ -31,35 +29,6 @@ _QUOTE_TYPE = T.StructType(
 )
 
 
-def bucket_widths(
-    trades: DataFrame, quotes: DataFrame, bucket_seconds: int, target_rows: int
-) -> DataFrame:
-    """Per Symbol, the time-bucket width (nanoseconds) that keeps buckets near ``target_rows``.
-
-    Trades and quotes are counted per (Symbol, ``bucket_seconds`` bucket),
-    combined map-side, so the count costs a narrow scan and a small shuffle.
-    A symbol whose busiest bucket holds more than ``target_rows`` rows gets its
-    width halved as often as needed, down to one second.  One row per symbol.
-    """
-    base = bucket_seconds * NANOS_PER_SECOND
-    times = quotes.where(F.col("QuoteDateTime").isNotNull() & F.col("Symbol").isNotNull()).select(
-        "Symbol", F.col("QuoteDateTime").alias("_t")
-    ).unionByName(
-        trades.where(F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()).select(
-            "Symbol", F.col("SaleDateTime").alias("_t")
-        )
-    )
-    busiest = (
-        times.groupBy("Symbol", floor_div("_t", base).alias("_b"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("Symbol")
-        .agg(F.max("_n").alias("_n"))
-    )
-    halvings = F.greatest(F.ceil(F.log2(F.col("_n") / F.lit(float(target_rows)))), F.lit(0))
-    width = F.greatest((F.lit(float(base)) / F.pow(F.lit(2.0), halvings)).cast("long"), F.lit(NANOS_PER_SECOND))
-    return busiest.select("Symbol", width.alias("_width"))
-
-
 def asof_quotes(
     trades: DataFrame,
     quotes: DataFrame,
@@ -78,31 +47,21 @@ def asof_quotes(
     ``bucket_seconds`` bounds the group one task sorts: one instrument's trades
     and quotes within one bucket.  With ``target_rows_per_bucket`` an
     instrument whose busiest bucket holds more rows than that gets narrower
-    buckets (see :func:`bucket_widths`), so even a hot instrument is spread
+    buckets (see :mod:`ticklens.operators.buckets`), so even a hot instrument is spread
     over many tasks.  Plan: one shuffle of trades plus quotes on (Symbol,
     bucket) for the window, map-side-combined aggregates for the bucket
     widths and the carry-in, and joins of those small tables.
     """
     trade_cols = list(trade_cols or trades.columns)
     trade_type = trades.select(F.struct(*trade_cols).alias("_trade")).schema["_trade"].dataType
-    base_nanos = bucket_seconds * NANOS_PER_SECOND
-    bucket_nanos = F.lit(base_nanos)
-    if target_rows_per_bucket:
-        # Only hot symbols get a narrower width.  Each holds a bucket of more
-        # than target rows, so there are at most (rows / target) of them; the
-        # small table is counted and broadcast under a fixed bound, and joined
-        # by a shuffle beyond it.
-        hot = (
-            bucket_widths(trades, quotes, bucket_seconds, target_rows_per_bucket)
-            .where(F.col("_width") < F.lit(base_nanos))
-            .cache()
+    times = quotes.where(F.col("QuoteDateTime").isNotNull() & F.col("Symbol").isNotNull()).select(
+        "Symbol", F.col("QuoteDateTime").alias("_t")
+    ).unionByName(
+        trades.where(F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()).select(
+            "Symbol", F.col("SaleDateTime").alias("_t")
         )
-        if hot.count() > 0:
-            if hot.count() <= MAX_BROADCAST_WIDTHS:
-                hot = F.broadcast(hot)
-            quotes = quotes.join(hot, "Symbol", "left")
-            trades = trades.join(hot, "Symbol", "left")
-            bucket_nanos = F.coalesce(F.col("_width"), F.lit(base_nanos))
+    )
+    (quotes, trades), bucket_nanos = with_bucket_widths([quotes, trades], times, bucket_seconds, target_rows_per_bucket)
 
     usable = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()
     # Trades that cannot match (no symbol or time) travel in the same stream
