@@ -81,3 +81,30 @@ def test_trade_store_rewrites_only_touched_ranges(spark, sf001, scratch):
     assert stored.where(F.col("Quantity") == 12345.0).count() == 3
     # Replaying the batch is skipped.
     assert incremental.merge_batch_into_trade_store(spark, store, "fix", recent, width).version == second.version
+
+
+def test_new_tick_files_are_folded_once(spark, sf001, scratch):
+    import os
+
+    ticks = read_tick_folder(spark, sf001).select("SaleDateTime", "Price", "Quantity", "SaleValue")
+    parts = ticks.randomSplit([1.0, 1.0, 1.0], seed=5)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    store = f"{scratch}/summary"
+
+    def drop(i):
+        staged = f"{scratch}/staged-{i}"
+        parts[i].coalesce(1).write.parquet(staged)
+        name = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
+        os.rename(f"{staged}/{name}", f"{inbox}/batch-{i}.parquet")
+
+    drop(0)
+    first = incremental.fold_new_tick_files(spark, store, inbox)
+    assert incremental.fold_new_tick_files(spark, store, inbox).version == first.version  # nothing new
+    drop(1)
+    drop(2)
+    last = incremental.fold_new_tick_files(spark, store, inbox)
+    assert last.version == first.version + 1 and len(last.batches) == 3
+    got = {r.HourOfDay: tuple(r)[1:] for r in incremental.read_summary(spark, store).collect()}
+    want = {r.HourOfDay: tuple(r)[1:] for r in group_by_hour(ticks).collect()}
+    assert got.keys() == want.keys() and all(_close(got[h], want[h]) for h in want)

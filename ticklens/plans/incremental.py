@@ -25,7 +25,8 @@ from ticklens.operators.hourly import group_by_hour
 from ticklens.operators.quality import latest_per_trade
 from ticklens.plans.jobs import SUMMARY_SCHEMA
 from ticklens.sources.snapshots import Commit, RangeCommit, RangeSnapshotTable, SnapshotTable
-from ticklens.sources.ticks import TICK_SCHEMA
+from ticklens.sources import fs
+from ticklens.sources.ticks import TICK_SCHEMA, read_ticks
 
 # The trade table keyed by TradeId, TradeId first.
 TRADE_STORE_SCHEMA = T.StructType(
@@ -103,3 +104,23 @@ def merge_batch_into_trade_store(
 def read_trade_store(spark: SparkSession, store_root: str, range_width: int = TRADE_ID_RANGE) -> DataFrame:
     """The latest stored trade table: one row per TradeId."""
     return trade_store(spark, store_root, range_width).read()
+
+
+def fold_new_tick_files(spark: SparkSession, store_root: str, input_folder: str, zone: str = "UTC") -> Commit:
+    """Fold every tick file in ``input_folder`` that the summary does not contain yet.
+
+    Files are Parquet files of any layout (merged schema).  Each file's name
+    is recorded as a batch id in the same commit as the new summary, so a
+    file is folded exactly once however often this runs, and a run stopped
+    before its commit is simply repeated.  Returns the committed version.
+    """
+    store = summary_store(spark, store_root)
+    folder = fs.qualify(spark, input_folder)
+    names = [n for n in fs.list_names(spark, folder) if n.endswith(".parquet") and not n.startswith((".", "_"))]
+    done = set(store.latest().batches)
+    fresh = [n for n in names if n not in done]
+    if not fresh:
+        return store.latest()
+    ticks = read_ticks(spark, *[f"{folder}/{n}" for n in fresh])
+    update = group_by_hour(ticks, zone).select(*[f.name for f in SUMMARY_SCHEMA.fields])
+    return store.apply(fresh, lambda stored: combine_summaries(stored, update))
