@@ -108,3 +108,24 @@ def test_new_tick_files_are_folded_once(spark, sf001, scratch):
     got = {r.HourOfDay: tuple(r)[1:] for r in incremental.read_summary(spark, store).collect()}
     want = {r.HourOfDay: tuple(r)[1:] for r in group_by_hour(ticks).collect()}
     assert got.keys() == want.keys() and all(_close(got[h], want[h]) for h in want)
+
+
+def test_new_trade_files_are_merged(spark, sf001, scratch):
+    import os
+
+    trades = read_trades(spark, sf001)
+    parts = trades.randomSplit([1.0, 1.0], seed=8)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    store = f"{scratch}/trades"
+    for i, part in enumerate(parts):
+        staged = f"{scratch}/staged-{i}"
+        part.coalesce(1).write.parquet(staged)
+        name = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
+        os.rename(f"{staged}/{name}", f"{inbox}/messages-{i}.parquet")
+        incremental.merge_new_tick_files(spark, store, inbox, 5_000)
+    again = incremental.merge_new_tick_files(spark, store, inbox, 5_000)
+    stored = incremental.read_trade_store(spark, store, 5_000)
+    expected = latest_per_trade(trades).select(*stored.columns)
+    assert again.version == 2
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0

@@ -124,3 +124,22 @@ def fold_new_tick_files(spark: SparkSession, store_root: str, input_folder: str,
     ticks = read_ticks(spark, *[f"{folder}/{n}" for n in fresh])
     update = group_by_hour(ticks, zone).select(*[f.name for f in SUMMARY_SCHEMA.fields])
     return store.apply(fresh, lambda stored: combine_summaries(stored, update))
+
+
+def merge_new_tick_files(
+    spark: SparkSession, store_root: str, input_folder: str, range_width: int = TRADE_ID_RANGE
+) -> RangeCommit:
+    """Merge every trade file in ``input_folder`` not merged before into the trade table.
+
+    Each file's name is recorded as a batch id after the commit; the merge
+    keeps the latest message per trade id, so a file merged again after a
+    stop between commit and record changes nothing.
+    """
+    store = trade_store(spark, store_root, range_width)
+    folder = fs.qualify(spark, input_folder)
+    names = [n for n in fs.list_names(spark, folder) if n.endswith(".parquet") and not n.startswith((".", "_"))]
+    fresh = [n for n in names if not store.applied(n)]
+    if not fresh:
+        return store.latest()
+    messages = read_ticks(spark, *[f"{folder}/{n}" for n in fresh], schema=TICK_SCHEMA)
+    return store.apply(fresh, messages, merge_trades)

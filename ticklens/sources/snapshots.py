@@ -160,14 +160,18 @@ class RangeSnapshotTable:
         commit = commit or self.latest()
         return self._read_parts(commit, commit.parts.keys())
 
-    def apply(self, batch_id: str, batch: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> RangeCommit:
+    def apply(
+        self, batch_id: str | Sequence[str], batch: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> RangeCommit:
         """Fold a batch into the ranges it touches and commit a new version.
 
         ``fold(stored_rows_of_touched_ranges, batch)`` returns the new rows of
-        those ranges.  The list of touched ranges (one integer per range) is
-        the only thing brought to the driver.
+        those ranges.  ``batch_id`` may list several ids (for example one per
+        input file); each is recorded after the commit.  The list of touched
+        ranges (one integer per range) is the only thing brought to the driver.
         """
-        if self.applied(batch_id):
+        batch_ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
+        if all(self.applied(b) for b in batch_ids):
             return self.latest()
         current = self.latest()
         touched = sorted(r[0] for r in batch.select(self.key_range().alias("_r")).distinct().collect())
@@ -186,5 +190,6 @@ class RangeSnapshotTable:
         entry = {"version": version, "parts": {str(p): v for p, v in sorted(parts.items())}}
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
-        fs.write_text(self.spark, f"{self.root}/batches/{batch_id}", str(version))
+        for b in batch_ids:
+            fs.write_text(self.spark, f"{self.root}/batches/{b}", str(version))
         return RangeCommit(version, parts)
