@@ -117,7 +117,9 @@ def write_normalized(ticks: DataFrame, output: str) -> DataFrame:
 
     The target folder's earlier content is replaced.  Returns the stored rows.
     """
-    write_parquet(normalize_ticks(ticks), output)
+    # Rows sorted within each task (no shuffle) give row groups tight
+    # Symbol and time ranges, so later filters on them skip most groups.
+    write_parquet(normalize_ticks(ticks).sortWithinPartitions("Symbol", "SaleDateTime"), output)
     return ticks.sparkSession.read.schema(NORMALIZED_SCHEMA).parquet(output)
 
 
@@ -142,7 +144,11 @@ def store_by_trade_date(
     rows = with_trade_date(normalize_ticks(ticks), zone)
     if dates is not None:
         rows = rows.where(F.col("TradeDate").isin([date.fromisoformat(str(d)) for d in dates]))
-    rows = rows.select(*[f.name for f in STORE_SCHEMA.fields])
+    # The writer sorts each task's rows by TradeDate anyway; extending that
+    # local sort to Symbol and time keeps row-group statistics selective.
+    rows = rows.select(*[f.name for f in STORE_SCHEMA.fields]).sortWithinPartitions(
+        "TradeDate", "Symbol", "SaleDateTime"
+    )
     write_parquet(rows, output, partition_by=["TradeDate"], replace_partitions_only=True)
     stored = ticks.sparkSession.read.schema(STORE_SCHEMA).parquet(output)
     return stored.select(*[f.name for f in STORE_SCHEMA.fields])
