@@ -183,3 +183,20 @@ def test_declared_schema_reads_missing_columns_as_null(spark, scratch):
     assert df.columns == [f.name for f in TICK_SCHEMA.fields]
     row = df.first()
     assert row.SaleDateTime == NS and row.Symbol is None and row.Conditions is None
+
+
+def test_date_range_from_the_store_reads_only_its_partitions(spark, sf001, scratch):
+    from ticklens.plans.hourly import hourly_summary_date_range
+    from ticklens.plans.jobs import hourly_summary_from_store, partitioned_tick_store
+
+    store = f"{scratch}/store"
+    partitioned_tick_store(spark, sf001, store)
+    got = hourly_summary_from_store(spark, store, "2024-06-24", "2024-07-05", "Australia/Sydney")
+    want = hourly_summary_date_range(spark, sf001, "2024-06-24", "2024-07-05", "Australia/Sydney")
+    g = {r.HourOfDay: tuple(r)[1:] for r in got.collect()}
+    w = {r.HourOfDay: tuple(r)[1:] for r in want.collect()}
+    assert g.keys() == w.keys()
+    for h in w:
+        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(g[h], w[h]) if b is not None)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(TradeDate" in plan, plan

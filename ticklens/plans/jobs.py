@@ -175,3 +175,26 @@ SELECT CAST(make_timestamp(((SaleDateTime - ((SaleDateTime % 1000000000) + 10000
        Price, Quantity, SaleValue, Symbol, TradeId, Venue, BidPrice, AskPrice, Conditions, ReceivedAt, Remarks
 FROM (SELECT * FROM tick_sales UNION ALL BY NAME SELECT * FROM tick_sales_legacy)
 """
+
+
+def read_store_dates(spark: SparkSession, store: str, start: str, end: str) -> DataFrame:
+    """Rows of a date-partitioned tick store whose stored TradeDate is within a day of [start, end].
+
+    The condition is on the partition column, so Spark lists and scans only
+    those partitions.  The day of padding either side covers local dates in
+    another zone than the store's; callers apply their exact local-date test.
+    """
+    lo = F.date_sub(F.lit(start).cast("date"), 1)
+    hi = F.date_add(F.lit(end).cast("date"), 1)
+    stored = spark.read.schema(STORE_SCHEMA).parquet(fs.qualify(spark, store))
+    return stored.where(F.col("TradeDate").between(lo, hi))
+
+
+def hourly_summary_from_store(
+    spark: SparkSession, store: str, start: str, end: str, zone: str = "UTC"
+) -> DataFrame:
+    """The hour-of-day summary of stored ticks on local dates in [start, end], reading only those dates."""
+    from ticklens.operators.hourly import within_local_dates
+
+    ticks = within_local_dates(read_store_dates(spark, store, start, end), start, end, zone)
+    return group_by_hour(ticks, zone)
