@@ -126,9 +126,11 @@ def test_bars_stream_equals_batch_bars_when_nothing_is_late(spark, scratch):
         table = pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in part], schema=arrow_schema)
         pq.write_table(table, f"{source}/part-{k}.parquet")
         os.utime(f"{source}/part-{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
-    bars.hourly_bars_stream(
+    query = bars.hourly_bars_stream(
         spark, source, f"{scratch}/bars", f"{scratch}/ck", lateness="10 minutes", max_files_per_trigger=1, state_partitions=2
-    ).awaitTermination()
+    )
+    query.awaitTermination()
+    assert bars.rows_dropped_by_watermark(query) == 0
     got = sorted(tuple(r) for r in bars.read_bars(spark, f"{scratch}/bars").drop("BarEnd").collect())
     latest = max(r[0] for r in rows)
     watermark = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest // 1000 - 10 * 60 * 10**6)
@@ -136,3 +138,29 @@ def test_bars_stream_equals_batch_bars_when_nothing_is_late(spark, scratch):
     want = sorted(tuple(r) for r in batch if r.BarStart + dt.timedelta(hours=1) <= watermark)
     assert len(want) == 8
     assert got == want
+
+
+def test_bars_stream_counts_trades_too_late_for_their_bar(spark, scratch):
+    import datetime as dt
+
+    from ticklens.sources.ticks import TICK_SCHEMA
+
+    start = int(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp()) * 10**9
+    minute = 60 * 10**9
+
+    def trade(i, t):  # made-up trades
+        return (t, 10.0, 1.0, 10.0, "AAA", i, "X", None, None, [], None, None)
+
+    source = f"{scratch}/source"
+    on_time = [trade(i, start + i * 10 * minute) for i in range(30)]  # five hours
+    late = [trade(100 + i, start + i * minute) for i in range(5)]  # first hour, long closed
+    spark.createDataFrame(on_time, TICK_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    args = (spark, source, f"{scratch}/bars", f"{scratch}/ck")
+    bars.hourly_bars_stream(*args, lateness="10 minutes", state_partitions=2).awaitTermination()
+    spark.createDataFrame(late, TICK_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    query = bars.hourly_bars_stream(*args, lateness="10 minutes", state_partitions=2)
+    query.awaitTermination()
+    # The five late trades share one bar, so they reach the state operator as one combined row.
+    assert bars.rows_dropped_by_watermark(query) == 1
+    first_bar = bars.read_bars(spark, f"{scratch}/bars").where("TradeCount > 0").orderBy("BarStart").first()
+    assert first_bar.TradeCount == 6  # the late trades did not change the emitted bar

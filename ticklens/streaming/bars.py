@@ -70,3 +70,19 @@ def hourly_bars_stream(
 
 def read_bars(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(fs.qualify(spark, output_dir))
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late input the bar stream discarded, over the progress it still reports.
+
+    Bars are final once emitted, so trades arriving after their bar closed
+    are dropped.  Spark counts them at the state operator after map-side
+    combining: one row per late (Symbol, bar) and task, not one per trade.
+    A count above zero means the allowed lateness is shorter than the feed's
+    delays for some bars.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
