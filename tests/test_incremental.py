@@ -129,3 +129,15 @@ def test_new_trade_files_are_merged(spark, sf001, scratch):
     expected = latest_per_trade(trades).select(*stored.columns)
     assert again.version == 2
     assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
+
+
+def test_ordered_ids_keep_only_the_highest(spark, scratch):
+    schema = incremental.SUMMARY_SCHEMA
+    table = SnapshotTable(spark, f"{scratch}/t", schema)
+    rows = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 1.0)], schema)
+    for n in (0, 1, 2):
+        table.apply([f"batch-{n:020d}"], lambda _: rows, ordered=True)
+    assert table.latest().version == 3 and table.latest().batches == (f"batch-{2:020d}",)
+    # A replay of an earlier or the last id commits nothing.
+    assert table.apply([f"batch-{1:020d}"], lambda _: rows, ordered=True).version == 3
+    assert table.apply([f"batch-{2:020d}"], lambda _: rows, ordered=True).version == 3

@@ -8,6 +8,7 @@ small JSON entries::
 
     <root>/data/v00000003/   Parquet written by Spark
     <root>/log/00000003.json {"version": 3, "batches": ["b1", "b2", "b3"]}
+    <root>/log/_last         a hint naming a recent version, to skip listing the log
 
 A version exists once its log entry does.  The entry is created with an
 exclusive create-and-rename after the data folder is complete, so a crash
@@ -19,6 +20,7 @@ place for readers still using them; removing them is an operator's decision.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +31,31 @@ from ticklens.sources import fs
 from ticklens.sources.sinks import write_parquet
 
 
+def _latest_log_version(spark: SparkSession, log_dir: str) -> int:
+    """Number of the newest commit entry in a log folder (0 when there is none).
+
+    A hint file names a recent version; entries after it are found by probing
+    forward, so a stale hint only costs a few lookups.  Without a hint the
+    folder is listed once.
+    """
+    hint = f"{log_dir}/_last"
+    if fs.exists(spark, hint):
+        version = int(fs.read_text(spark, hint).strip() or 0)
+    else:
+        names = [n for n in fs.list_names(spark, log_dir) if n.endswith(".json") and not n.startswith(".")]
+        version = max((int(n.split(".")[0]) for n in names), default=0)
+    while fs.exists(spark, f"{log_dir}/{version + 1:08d}.json"):
+        version += 1
+    return version
+
+
+def _record_latest(spark: SparkSession, log_dir: str, version: int) -> None:
+    """Replace the hint file with ``version`` (written aside, then renamed over it)."""
+    tmp = f"{log_dir}/._last.{uuid.uuid4().hex}"
+    if fs.write_text(spark, tmp, str(version)):
+        fs.rename_replacing(spark, tmp, f"{log_dir}/_last")
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -51,10 +78,10 @@ class SnapshotTable:
 
     def latest(self) -> Commit:
         """The newest committed version (version 0, with no batches, before the first)."""
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/log") if n.endswith(".json")]
-        if not names:
+        version = _latest_log_version(self.spark, f"{self.root}/log")
+        if version == 0:
             return Commit(0, ())
-        entry = json.loads(fs.read_text(self.spark, f"{self.root}/log/{max(names)}"))
+        entry = json.loads(fs.read_text(self.spark, self._log_path(version)))
         return Commit(int(entry["version"]), tuple(entry["batches"]))
 
     def applied(self, batch_id: str) -> bool:
@@ -72,23 +99,35 @@ class SnapshotTable:
         batch_ids: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
+        ordered: bool = False,
     ) -> Commit:
         """Fold one or more new batches into the table as a new version, exactly once.
 
         ``fold`` receives the current rows and returns the new rows.  When all
         ``batch_ids`` are already committed nothing is written.  The new rows
         are written in full before the commit entry appears.
+
+        With ``ordered`` the ids are increasing sequence ids (such as a
+        stream's micro-batch numbers, zero-padded): only the highest one is
+        kept in the entry, and an id at or below it counts as applied, so
+        entries stay small however long the stream runs.
         """
         current = self.latest()
-        fresh = [b for b in batch_ids if b not in current.batches]
+        if ordered:
+            last = current.batches[-1] if current.batches else None
+            fresh = [b for b in batch_ids if last is None or b > last]
+        else:
+            fresh = [b for b in batch_ids if b not in current.batches]
         if not fresh:
             return current
         result = fold(self.read(current)).select(*[f.name for f in self.schema.fields])
         version = current.version + 1
         write_parquet(result, self.data_path(version), partition_by=partition_by)
-        entry = {"version": version, "batches": [*current.batches, *fresh]}
+        recorded = [max(fresh)] if ordered else [*current.batches, *fresh]
+        entry = {"version": version, "batches": recorded}
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
+        _record_latest(self.spark, f"{self.root}/log", version)
         return Commit(version, tuple(entry["batches"]))
 
 
@@ -140,10 +179,10 @@ class RangeSnapshotTable:
         return f"{self.root}/data/v{version:08d}/_range={part}"
 
     def latest(self) -> RangeCommit:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/log") if n.endswith(".json")]
-        if not names:
+        version = _latest_log_version(self.spark, f"{self.root}/log")
+        if version == 0:
             return RangeCommit(0, {})
-        entry = json.loads(fs.read_text(self.spark, f"{self.root}/log/{max(names)}"))
+        entry = json.loads(fs.read_text(self.spark, self._log_path(version)))
         return RangeCommit(int(entry["version"]), {int(k): int(v) for k, v in entry["parts"].items()})
 
     def applied(self, batch_id: str) -> bool:
@@ -190,6 +229,7 @@ class RangeSnapshotTable:
         entry = {"version": version, "parts": {str(p): v for p, v in sorted(parts.items())}}
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
+        _record_latest(self.spark, f"{self.root}/log", version)
         for b in batch_ids:
             fs.write_text(self.spark, f"{self.root}/batches/{b}", str(version))
         return RangeCommit(version, parts)
