@@ -1,5 +1,6 @@
 """Snapshot stores: batches apply once, in any order, across restarts."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -141,3 +142,14 @@ def test_ordered_ids_keep_only_the_highest(spark, scratch):
     # A replay of an earlier or the last id commits nothing.
     assert table.apply([f"batch-{1:020d}"], lambda _: rows, ordered=True).version == 3
     assert table.apply([f"batch-{2:020d}"], lambda _: rows, ordered=True).version == 3
+
+
+def test_ordered_batches_on_the_trade_store(spark, sf001, scratch):
+    trades = read_trades(spark, sf001)
+    parts = trades.randomSplit([1.0, 1.0], seed=4)
+    store = f"{scratch}/trades"
+    for n, part in enumerate(parts):
+        incremental.merge_batch_into_trade_store(spark, store, f"batch-{n:020d}", part, 5_000, ordered=True)
+    replay = incremental.merge_batch_into_trade_store(spark, store, f"batch-{0:020d}", parts[0], 5_000, ordered=True)
+    assert replay.version == 2 and replay.last_ordered == f"batch-{1:020d}"
+    assert not os.path.exists(f"{scratch}/trades/batches")  # no per-batch marker files

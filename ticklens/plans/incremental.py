@@ -91,14 +91,21 @@ def merge_trades(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def merge_batch_into_trade_store(
-    spark: SparkSession, store_root: str, batch_id: str, messages: DataFrame, range_width: int = TRADE_ID_RANGE
+    spark: SparkSession,
+    store_root: str,
+    batch_id: str,
+    messages: DataFrame,
+    range_width: int = TRADE_ID_RANGE,
+    ordered: bool = False,
 ) -> RangeCommit:
     """Merge one batch of trade messages into the trade table by TradeId.
 
     Only the TradeId ranges the batch touches are read and rewritten; a batch
-    id already recorded is skipped.
+    id already recorded is skipped.  ``ordered`` marks increasing sequence
+    ids, such as a stream's micro-batch numbers (see
+    :meth:`ticklens.sources.snapshots.RangeSnapshotTable.apply`).
     """
-    return trade_store(spark, store_root, range_width).apply(batch_id, messages, merge_trades)
+    return trade_store(spark, store_root, range_width).apply(batch_id, messages, merge_trades, ordered=ordered)
 
 
 def read_trade_store(spark: SparkSession, store_root: str, range_width: int = TRADE_ID_RANGE) -> DataFrame:

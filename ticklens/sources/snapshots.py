@@ -139,6 +139,7 @@ NULL_KEY_RANGE = -(2**63)
 class RangeCommit:
     version: int
     parts: dict[int, int]  # key range -> version whose folder holds it
+    last_ordered: str | None = None  # highest ordered batch id folded in
 
 
 class RangeSnapshotTable:
@@ -183,7 +184,8 @@ class RangeSnapshotTable:
         if version == 0:
             return RangeCommit(0, {})
         entry = json.loads(fs.read_text(self.spark, self._log_path(version)))
-        return RangeCommit(int(entry["version"]), {int(k): int(v) for k, v in entry["parts"].items()})
+        parts = {int(k): int(v) for k, v in entry["parts"].items()}
+        return RangeCommit(int(entry["version"]), parts, entry.get("last_ordered"))
 
     def applied(self, batch_id: str) -> bool:
         return fs.exists(self.spark, f"{self.root}/batches/{batch_id}")
@@ -200,19 +202,29 @@ class RangeSnapshotTable:
         return self._read_parts(commit, commit.parts.keys())
 
     def apply(
-        self, batch_id: str | Sequence[str], batch: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch_id: str | Sequence[str],
+        batch: DataFrame,
+        fold: Callable[[DataFrame, DataFrame], DataFrame],
+        ordered: bool = False,
     ) -> RangeCommit:
         """Fold a batch into the ranges it touches and commit a new version.
 
         ``fold(stored_rows_of_touched_ranges, batch)`` returns the new rows of
         those ranges.  ``batch_id`` may list several ids (for example one per
-        input file); each is recorded after the commit.  The list of touched
-        ranges (one integer per range) is the only thing brought to the driver.
+        input file); each is recorded after the commit.  With ``ordered`` the
+        id is an increasing sequence id (a stream's zero-padded micro-batch
+        number): it is kept in the commit entry instead, and an id at or below
+        the last one counts as applied.  The list of touched ranges (one
+        integer per range) is the only thing brought to the driver.
         """
         batch_ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-        if all(self.applied(b) for b in batch_ids):
-            return self.latest()
         current = self.latest()
+        if ordered:
+            if current.last_ordered is not None and max(batch_ids) <= current.last_ordered:
+                return current
+        elif all(self.applied(b) for b in batch_ids):
+            return current
         touched = sorted(r[0] for r in batch.select(self.key_range().alias("_r")).distinct().collect())
         stored = self._read_parts(current, touched)
         columns = [f.name for f in self.schema.fields]
@@ -226,10 +238,16 @@ class RangeSnapshotTable:
         }
         parts = {p: v for p, v in current.parts.items() if p not in touched}
         parts.update({p: version for p in produced})
-        entry = {"version": version, "parts": {str(p): v for p, v in sorted(parts.items())}}
+        last_ordered = max(batch_ids) if ordered else current.last_ordered
+        entry = {
+            "version": version,
+            "parts": {str(p): v for p, v in sorted(parts.items())},
+            "last_ordered": last_ordered,
+        }
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         _record_latest(self.spark, f"{self.root}/log", version)
-        for b in batch_ids:
-            fs.write_text(self.spark, f"{self.root}/batches/{b}", str(version))
-        return RangeCommit(version, parts)
+        if not ordered:
+            for b in batch_ids:
+                fs.write_text(self.spark, f"{self.root}/batches/{b}", str(version))
+        return RangeCommit(version, parts, last_ordered)

@@ -21,13 +21,13 @@ def trade_upsert_stream(
 
     Per trade id the message received last wins, whatever the arrival order;
     a message received before the stored one does not replace it.  Each
-    micro-batch is committed under its batch id, so a replay after a restart
-    changes nothing.
+    micro-batch is committed with its batch number, and a replay after a
+    restart (the same or an earlier number) changes nothing.
     """
     messages = read_tick_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into_trade_store(batch.sparkSession, store_root, f"batch-{batch_id}", batch)
+        merge_batch_into_trade_store(batch.sparkSession, store_root, f"batch-{batch_id:020d}", batch, ordered=True)
 
     writer = messages.writeStream.foreachBatch(merge)
     return start(writer, spark, checkpoint_dir, available_now)
