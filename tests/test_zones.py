@@ -62,3 +62,9 @@ def test_hour_and_date_from_column_zone(spark):
     got = df.select(hour_of_day("t", F.col("z"), ["Australia/Sydney", "America/New_York"]).alias("h"), local_date("t", F.col("z")).alias("d")).collect()
     assert [r.h for r in got] == [20, 6, 10]
     assert [str(r.d) for r in got] == ["2024-08-14"] * 3
+
+
+def test_unknown_zone_names_do_not_break_the_plan(spark):
+    df = spark.createDataFrame([(1723633199999999999, "Australia/Sydney")], "t long, z string")
+    got = df.select(hour_of_day("t", F.col("z"), ["Australia/Sydney", "Not/AZone"]).alias("h")).first()
+    assert got.h == 20

@@ -81,6 +81,15 @@ def offset_table(zone: str) -> tuple[list[int], list[list[int]], list[list[int]]
     return base, times, offsets
 
 
+def known_zone(zone: str) -> bool:
+    """Whether the JVM's zone rules know ``zone``."""
+    try:
+        offset_table(zone)
+    except Exception:
+        return False
+    return True
+
+
 def _array(values: list[int], element_type: str = "int") -> Column:
     # One string literal per array, split and cast: a three-node expression
     # that the optimizer folds into a single array literal.
@@ -119,6 +128,8 @@ def offset_seconds(seconds: Column, zone: str | Column, zones: Sequence[str] | N
         return _literal_offset(seconds, zone)
     expr = None
     for name in zones or ():
+        if not known_zone(name):
+            continue  # rows naming it take the per-row rules below
         branch = _literal_offset(seconds, name)
         expr = F.when(zone == F.lit(name), branch) if expr is None else expr.when(zone == F.lit(name), branch)
     fallback = _rules_offset(seconds, zone)
