@@ -225,12 +225,18 @@ class RangeSnapshotTable:
                 return current
         elif all(self.applied(b) for b in batch_ids):
             return current
-        touched = sorted(r[0] for r in batch.select(self.key_range().alias("_r")).distinct().collect())
-        stored = self._read_parts(current, touched)
-        columns = [f.name for f in self.schema.fields]
-        result = fold(stored, batch).select(*columns).withColumn("_range", self.key_range())
-        version = current.version + 1
-        write_parquet(result, f"{self.root}/data/v{version:08d}", partition_by=["_range"])
+        # The batch is read twice (touched ranges, then the fold); keep it
+        # for this call so the source files are read once.
+        batch = batch.persist()
+        try:
+            touched = sorted(r[0] for r in batch.select(self.key_range().alias("_r")).distinct().collect())
+            stored = self._read_parts(current, touched)
+            columns = [f.name for f in self.schema.fields]
+            result = fold(stored, batch).select(*columns).withColumn("_range", self.key_range())
+            version = current.version + 1
+            write_parquet(result, f"{self.root}/data/v{version:08d}", partition_by=["_range"])
+        finally:
+            batch.unpersist()
         produced = {
             int(n.split("=", 1)[1])
             for n in fs.list_names(self.spark, f"{self.root}/data/v{version:08d}")
