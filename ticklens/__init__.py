@@ -11,6 +11,8 @@ Layout:
     operators/  DataFrame -> DataFrame building blocks
     plans/      whole queries and batch jobs over a folder of tables
     streaming/  Structured Streaming jobs
+
+``python -m ticklens`` runs the hour-of-day job from the command line.
 """
 
 __version__ = "0.1.0"
