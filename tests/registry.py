@@ -1,4 +1,4 @@
-"""Queries that carry a reference SQL statement, with the columns that key their rows."""
+"""Queries that carry a DuckDB statement, with the columns that key their rows."""
 
 from ticklens.plans import bars, hourly, jobs, quality, quotes, scans
 

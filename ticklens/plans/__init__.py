@@ -6,7 +6,7 @@ write (CSV exports, Parquet stores) put their output in a fresh folder under
 the session's checkpoint folder unless a path is given, and return what they
 stored, read back.
 
-Several queries carry a reference SQL statement for DuckDB (module constants
+Several queries carry an equivalent SQL statement for DuckDB (module constants
 ending in ``_SQL``) over views named after the tables; the test suite checks
 the Spark plans against them.
 """

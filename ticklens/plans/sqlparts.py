@@ -1,4 +1,4 @@
-"""Pieces of the DuckDB reference statements, kept in one place.
+"""Pieces of the DuckDB statements the queries are tested against, kept in one place.
 
 Trade times are floored to whole seconds in exact integer arithmetic:
 ``t - pmod(t, 1e9)`` is a multiple of 1e9, so integer division is exact.
