@@ -71,7 +71,8 @@ def pack(docs: DataFrame, path: str, length: int = SEQUENCE, end_id: int = END_I
     # One row per task: small enough for a single running sum.
     ahead = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("task", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("base"))
-    placed = tokens.join(bases, "task").select("doc_id", "ids", (F.col("base") + F.col("before")).alias("at"))
+    # Written first, so that Spark knows how small it is and joins without a shuffle of the tokens.
+    placed = tokens.join(staged(bases, "bases"), "task").select("doc_id", "ids", (F.col("base") + F.col("before")).alias("at"))
     schema = T.StructType([placed.schema["doc_id"], *T.StructType.fromDDL(PIECES).fields])
     types = arrow_types(schema)
 
