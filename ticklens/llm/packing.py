@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklens.llm.batches import arrow_types, read, slices, staged
-from ticklens.llm.tokens import known_words, pieces, vocabulary
+from ticklens.llm.tokens import known_words, vocabulary
 
 SEQUENCE = 4096
 END_ID = 2
@@ -39,13 +39,12 @@ def encoded(docs: DataFrame, path: str, end_id: int = END_ID, text: str = "text"
     types = arrow_types(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before, end = known_words(*sent.value, as_bytes), 0, as_bytes([end_id])
+        known, before, end = known_words(*sent.value, as_bytes, b"".join), 0, as_bytes([end_id])
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, places = [], []
                 for value in part.column("text"):
-                    own = [b"".join(map(known.__getitem__, known.split(p))) for p in pieces(value.as_py() or "")]
-                    ids.append(b"".join([*own, end]))
+                    ids.append(known.tokens(value.as_py() or "") + end)
                     places.append(before)
                     before += len(ids[-1]) // 4
                 columns = [part.column("doc_id"), pa.array(ids, types[1]), pa.array(places, types[2])]

@@ -42,27 +42,44 @@ def pieces(text: str, most: int = PIECE_CHARS, drop_space: bool = False) -> Iter
     yield text[start:]
 
 
+#: Between a letter and a mark, where such vocabularies always start a new token.
+MARK = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\\-`{-~])")
+
+
 class Words(dict):
-    """Tokens of words seen before, for vocabularies that drop white space and so encode each word by itself."""
+    """Tokens of words seen before, for vocabularies that drop white space and so encode each word by itself.
 
-    def __init__(self, encode: Callable, value: Callable):
-        self.encode, self.value = encode, value
+    ``value`` turns a word's ids into what is kept of them, and ``join`` puts
+    the values of a word's parts together.
+    """
+
+    def __init__(self, encode: Callable, value: Callable, join: Callable):
+        self.encode, self.value, self.join = encode, value, join
 
     def split(self, text: str) -> list[str]:
         """The words of a text, with an entry here for each."""
         words = text.replace("\n", " ").split(" ")
+        if len(self) > KNOWN_WORDS:
+            self.clear()
         if new := [w for w in set(words) if w not in self]:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-                new = list(set(words))
-            self.update(zip(new, map(self.value, self.encode(new)), strict=True))
+            # Brackets can belong to special tokens, which stay whole.
+            parts = [[w] if "<" in w or "[" in w else MARK.split(w) for w in new]
+            if unseen := [p for p in {p for own in parts for p in own} if p not in self]:
+                self.update(zip(unseen, map(self.value, self.encode(unseen)), strict=True))
+            for word, own in zip(new, parts, strict=True):
+                if len(own) > 1:
+                    self[word] = self.join(map(self.__getitem__, own))
         return words
 
+    def tokens(self, text: str):
+        """The joined values of all words of a text, long ones taken in pieces."""
+        return self.join(self.join(map(self.__getitem__, self.split(p))) for p in pieces(text))
+
 
 @functools.lru_cache(maxsize=2)
-def known_words(kind: str, content: bytes, value: Callable) -> Words:
+def known_words(kind: str, content: bytes, value: Callable, join: Callable) -> Words:
     """One memory of words for each Python worker, kept over its tasks."""
-    return Words(encoder(kind, content), value)
+    return Words(encoder(kind, content), value, join)
 
 
 def vocabulary(spark: SparkSession, path: str):
@@ -87,16 +104,16 @@ def count_tokens(docs: DataFrame, path: str, words_apart: bool, text: str = "tex
     def prepare():
         kind, content = sent.value
         encode = encoder(kind, content)
-        known = known_words(kind, content, len) if words_apart else None
+        known = known_words(kind, content, len, sum) if words_apart else None
 
         def compute(part):
             texts = [t or "" for t in part.column(text).to_pylist()]
-            parts = [list(pieces(t, drop_space=kind == ".model")) for t in texts]
             if known is None:
+                parts = [list(pieces(t, drop_space=kind == ".model")) for t in texts]
                 lengths = iter([len(ids) for ids in encode([p for own in parts for p in own])])
                 counts = [sum(next(lengths) for _ in own) for own in parts]
             else:
-                counts = [sum(sum(map(known.__getitem__, known.split(p))) for p in own) for own in parts]
+                counts = [known.tokens(t) for t in texts]
             return [len(t.encode()) for t in texts], counts
 
         return compute
