@@ -17,28 +17,24 @@ def test_gaps_across_bucket_boundaries(spark):
     rows = [("A", t, i, 1.0, 1.0, 1.0) for i, t in enumerate(times)] + [("A", times[3], 999, 1.0, 1.0, 1.0)]
     trades = spark.createDataFrame(rows, TICKS)
     instruments = spark.createDataFrame([("A", "America/New_York")], INSTRUMENTS)
-    for bucket, target in ((60, None), (3600, None), (86400, None), (86400, 10)):
-        got = sorted(
-            (r.GapStart, r.GapEnd, r.GapSeconds)
-            for r in trading_gaps(
-                trades, instruments, gap_minutes=20, bucket_seconds=bucket, target_rows_per_bucket=target
-            ).collect()
+    got = sorted(
+        (r.GapStart, r.GapEnd, r.GapSeconds) for r in trading_gaps(trades, instruments, gap_minutes=20).collect()
+    )
+    ny = __import__("zoneinfo").ZoneInfo("America/New_York")
+
+    def day(t):
+        return (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=t // SEC)).astimezone(ny).date()
+
+    expected = sorted(
+        (
+            dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=a // 1000),
+            dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=b // 1000),
+            (b - a) / 1e9,
         )
-        ny = __import__("zoneinfo").ZoneInfo("America/New_York")
-
-        def day(t):
-            return (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=t // SEC)).astimezone(ny).date()
-
-        expected = sorted(
-            (
-                dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=a // 1000),
-                dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=b // 1000),
-                (b - a) / 1e9,
-            )
-            for a, b in zip(times, times[1:])
-            if day(a) == day(b) and b - a > 20 * 60 * SEC
-        )
-        assert got == expected, bucket
+        for a, b in zip(times, times[1:])
+        if day(a) == day(b) and b - a > 20 * 60 * SEC
+    )
+    assert got == expected, bucket
 
 
 def test_ohlc_ties_break_on_trade_id(spark):

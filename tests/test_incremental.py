@@ -3,6 +3,7 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticklens.operators.hourly import group_by_hour
@@ -58,7 +59,7 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     rows = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 1.0)], schema)
     table.apply(["a"], lambda _: rows)
     # A crashed attempt: data written for version 2 but never committed.
-    rows.write.parquet(table.data_path(2))
+    rows.write.parquet(f"{table.root}/data/v00000002-stopped")
     assert table.latest().version == 1
     table.apply(["b"], lambda stored: stored.withColumn("TotalQuantity", F.lit(5.0)))
     assert table.latest().version == 2
@@ -84,72 +85,23 @@ def test_trade_store_rewrites_only_touched_ranges(spark, sf001, scratch):
     assert incremental.merge_batch_into_trade_store(spark, store, "fix", recent, width).version == second.version
 
 
-def test_new_tick_files_are_folded_once(spark, sf001, scratch):
-    import os
-
-    ticks = read_tick_folder(spark, sf001).select("SaleDateTime", "Price", "Quantity", "SaleValue")
-    parts = ticks.randomSplit([1.0, 1.0, 1.0], seed=5)
-    inbox = f"{scratch}/inbox"
-    os.makedirs(inbox)
-    store = f"{scratch}/summary"
-
-    def drop(i):
-        staged = f"{scratch}/staged-{i}"
-        parts[i].coalesce(1).write.parquet(staged)
-        name = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
-        os.rename(f"{staged}/{name}", f"{inbox}/batch-{i}.parquet")
-
-    drop(0)
-    first = incremental.fold_new_tick_files(spark, store, inbox)
-    assert incremental.fold_new_tick_files(spark, store, inbox).version == first.version  # nothing new
-    drop(1)
-    drop(2)
-    last = incremental.fold_new_tick_files(spark, store, inbox)
-    assert last.version == first.version + 1 and len(last.batches) == 3
-    got = {r.HourOfDay: tuple(r)[1:] for r in incremental.read_summary(spark, store).collect()}
-    want = {r.HourOfDay: tuple(r)[1:] for r in group_by_hour(ticks).collect()}
-    assert got.keys() == want.keys() and all(_close(got[h], want[h]) for h in want)
-
-
-def test_new_trade_files_are_merged(spark, sf001, scratch):
-    import os
-
-    trades = read_trades(spark, sf001)
-    parts = trades.randomSplit([1.0, 1.0], seed=8)
-    inbox = f"{scratch}/inbox"
-    os.makedirs(inbox)
-    store = f"{scratch}/trades"
-    for i, part in enumerate(parts):
-        staged = f"{scratch}/staged-{i}"
-        part.coalesce(1).write.parquet(staged)
-        name = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
-        os.rename(f"{staged}/{name}", f"{inbox}/messages-{i}.parquet")
-        incremental.merge_new_tick_files(spark, store, inbox, 5_000)
-    again = incremental.merge_new_tick_files(spark, store, inbox, 5_000)
-    stored = incremental.read_trade_store(spark, store, 5_000)
-    expected = latest_per_trade(trades).select(*stored.columns)
-    assert again.version == 2
-    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
-
-
-def test_ordered_ids_keep_only_the_highest(spark, scratch):
+def test_replacing_a_summary_again_changes_nothing(spark, scratch):
     schema = incremental.SUMMARY_SCHEMA
     table = SnapshotTable(spark, f"{scratch}/t", schema)
     rows = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 1.0)], schema)
-    for n in (0, 1, 2):
-        table.apply([f"batch-{n:020d}"], lambda _: rows, ordered=True)
-    assert table.latest().version == 3 and table.latest().batches == (f"batch-{2:020d}",)
-    # A replay of an earlier or the last id commits nothing.
-    assert table.apply([f"batch-{1:020d}"], lambda _: rows, ordered=True).version == 3
-    assert table.apply([f"batch-{2:020d}"], lambda _: rows, ordered=True).version == 3
+    table.apply(["a"], lambda _: rows)
+    for _ in range(2):
+        table.replace(rows)
+    assert table.latest().batches == ("a",)
+    assert table.read().collect() == rows.collect()
 
 
-def test_ordered_batches_on_the_trade_store(spark, sf001, scratch):
+def test_trade_store_keeps_its_range_width_and_few_files(spark, sf001, scratch):
     trades = read_trades(spark, sf001)
-    parts = trades.randomSplit([1.0, 1.0], seed=4)
     store = f"{scratch}/trades"
-    for n, part in enumerate(parts):
-        incremental.merge_batch_into_trade_store(spark, store, f"batch-{n:020d}", part, 5_000, ordered=True)
-    replay = incremental.merge_batch_into_trade_store(spark, store, f"batch-{0:020d}", parts[0], 5_000, ordered=True)
-    assert replay.version == 2 and replay.last_ordered == f"batch-{1:020d}"
-    assert not os.path.exists(f"{scratch}/trades/batches")  # no per-batch marker files
+    commit = incremental.merge_batch_into_trade_store(spark, store, None, trades.repartition(8), 5_000)
+    for part, folder in commit.parts.items():
+        files = os.listdir(f"{scratch}/trades/data/{folder}/_range={part}")
+        assert len([f for f in files if f.endswith(".parquet")]) == 1
+    with pytest.raises(ValueError, match="ranges of 5000"):
+        incremental.merge_batch_into_trade_store(spark, store, None, trades, 4_000)

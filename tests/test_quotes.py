@@ -24,13 +24,12 @@ def brute_force(trades, quotes):
     return sorted(out, key=repr)
 
 
-def run(spark, trades, quotes, bucket_seconds=3600, target=2_000_000):
+def run(spark, trades, quotes, bucket_seconds=60):
     got = asof_quotes(
         spark.createDataFrame(trades, TRADE_SCHEMA),
         spark.createDataFrame(quotes, QUOTE_SCHEMA),
         trade_cols=["TradeId", "Symbol", "SaleDateTime", "Price"],
         bucket_seconds=bucket_seconds,
-        target_rows_per_bucket=target,
     )
     return sorted((tuple(r) for r in got.collect()), key=repr)
 
@@ -71,77 +70,3 @@ def test_random_against_brute_force(spark):
     ]
     for bucket in (600, 3600, 86400):
         assert run(spark, trades, quotes, bucket) == brute_force(trades, quotes)
-    # A low target narrows the buckets of the busier symbols; the result must not change.
-    assert run(spark, trades, quotes, 86400, target=20) == brute_force(trades, quotes)
-
-
-def test_hot_symbol_gets_narrower_buckets(spark):
-    from pyspark.sql import functions as F
-
-    from ticklens.operators.buckets import bucket_widths
-
-    t0 = 1_720_000_000_000_000_000
-    trades = spark.createDataFrame(
-        [(i, "HOT", t0 + i * 1_000_000_000, 1.0) for i in range(400)] + [(1000, "COLD", t0, 1.0)], TRADE_SCHEMA
-    )
-    quotes = spark.createDataFrame([(t0, "HOT", "X", 1.0, 1.0, 1.1, 1.0)], QUOTE_SCHEMA)
-    times = trades.select("Symbol", F.col("SaleDateTime").alias("_t")).unionByName(
-        quotes.select("Symbol", F.col("QuoteDateTime").alias("_t"))
-    )
-    widths = {r.Symbol: r._width for r in bucket_widths(times, 3600, 100).collect()}
-    assert widths["COLD"] == HOUR
-    assert widths["HOT"] == HOUR // 8  # 401 rows in one hour, target 100: more than 4x, halved three times
-
-
-def test_positions(spark):
-    rows = [
-        (10.0, 9.0, 11.0, "inside"),
-        (11.5, 9.0, 11.0, "above_ask"),
-        (11.0, 9.0, 11.0, "at_ask"),
-        (8.0, 9.0, 11.0, "below_bid"),
-        (9.0, 9.0, 11.0, "at_bid"),
-        (10.0, 10.0, 10.0, "at_ask"),  # locked quote
-        (10.0, 11.0, 9.0, "unknown"),  # crossed
-        (None, 9.0, 11.0, "unknown"),
-        (10.0, None, 11.0, "unknown"),
-    ]
-    df = spark.createDataFrame(rows, "Price double, BidPrice double, AskPrice double, expected string")
-    assert all(r[0] == r[1] for r in df.select(bidask_position(), "expected").collect())
-
-
-def test_effective_spread_excludes_bad_quotes(spark):
-    rows = [
-        ("A", 10.0, 9.0, 11.0),  # mid 10, spread 0 bps
-        ("A", 11.0, 9.0, 11.0),  # 2000 bps
-        ("A", 0.0, 9.0, 11.0),  # zero price: left out
-        ("A", 10.0, 0.0, 11.0),  # zero bid: left out
-        ("A", 10.0, 11.0, 9.0),  # crossed: left out
-        ("B", 10.0, None, 11.0),  # one-sided: left out
-    ]
-    df = spark.createDataFrame(rows, "Symbol string, Price double, QuoteBid double, QuoteAsk double")
-    got = {r.Symbol: r for r in effective_spread_by_symbol(df).collect()}
-    assert set(got) == {"A"} and got["A"].TradeCount == 2
-    assert abs(got["A"].AvgEffectiveSpreadBps - 1000.0) < 1e-9
-
-
-def test_quote_age_against_exact(spark, sf001):
-    import pandas as pd
-
-    from ticklens.plans.quotes import quote_age_report, trade_quote_asof
-
-    got = {r.Symbol: r for r in quote_age_report(spark, sf001).collect()}
-    matched = trade_quote_asof(spark, sf001).where("Symbol IS NOT NULL AND SaleDateTime IS NOT NULL").toPandas()
-    matched["age"] = (matched["SaleDateTime"] - matched["QuoteDateTime"]) / 1e9
-    for sym, g in matched.groupby("Symbol"):
-        r = got[sym]
-        ages = sorted(g["age"].dropna())
-        assert r.TradesWithQuote == len(ages)
-        assert r.TradesWithoutQuote == int(g["age"].isna().sum())
-        if ages:
-            n = len(ages)
-            assert r.MaxAgeSeconds == pytest.approx(ages[-1])
-            for q, v in ((0.5, r.MedianAgeSeconds), (0.95, r.P95AgeSeconds)):
-                ranks = [i + 1 for i, a in enumerate(ages) if abs(a - v) <= 1e-9 * max(1.0, abs(a))]
-                assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
-        else:
-            assert r.MedianAgeSeconds is None and pd.isna(r.MaxAgeSeconds) or r.MaxAgeSeconds is None

@@ -78,6 +78,22 @@ def test_streaming_upsert_equals_batch(spark, deliveries, scratch):
     assert got.exceptAll(want).count() == 0
 
 
+def test_new_checkpoints_on_existing_stores_lose_nothing(spark, deliveries, scratch):
+    trades, parts = deliveries
+    for run, files in enumerate(parts):
+        source = f"{scratch}/source/day-{run}"  # files in subfolders are found too
+        os.makedirs(source)
+        for i, f in enumerate(files):
+            os.link(f, f"{source}/{i}.parquet")
+        upsert.trade_upsert_stream(spark, f"{scratch}/source", f"{scratch}/store", f"{scratch}/a{run}").awaitTermination()
+        hourly.hourly_summary_stream(
+            spark, f"{scratch}/source", f"{scratch}/summary", f"{scratch}/b{run}", state_partitions=2
+        ).awaitTermination()
+    assert upsert.read_upserted(spark, f"{scratch}/store").count() == trades.select("TradeId").distinct().count()
+    got = hourly.read_streamed_summary(spark, f"{scratch}/summary").agg(F.sum("TotalQuantity")).first()[0]
+    assert abs(got - trades.agg(F.sum("Quantity")).first()[0]) < 1e-6 * abs(got)
+
+
 def test_streaming_bars_are_emitted_closed_and_consistent(spark, deliveries, scratch):
     trades, parts = deliveries
     run_twice(

@@ -21,7 +21,6 @@ from ticklens.functions.timeconv import (
     local_date,
     sale_time,
 )
-from ticklens.operators.buckets import with_bucket_widths
 
 
 def _order_key() -> F.Column:
@@ -150,45 +149,24 @@ def trading_gaps(
     trades: DataFrame,
     instruments: DataFrame,
     gap_minutes: float = 30.0,
-    bucket_seconds: int = 3600,
-    target_rows_per_bucket: int | None = 2_000_000,
 ) -> DataFrame:
     """Intraday stretches with no trading in an instrument longer than ``gap_minutes``.
 
-    Consecutive distinct trade times of an instrument on the same local trade
-    date are compared.  To avoid sorting a hot instrument's day in one task,
-    times are grouped by (Symbol, TradeDate, time bucket), with narrower
-    buckets for instruments busier than ``target_rows_per_bucket`` an hour:
-    neighbours inside a bucket come from a window within it, and the pair
-    spanning two buckets from the small per-bucket first/last table.  Repeated times give a zero
-    difference, never a gap, so no de-duplication pass is needed.
+    Consecutive trade times of an instrument on the same local trade date are
+    compared.  No such gap fits into a time bucket as wide as the threshold, so
+    the first and last time of each bucket are enough: they are combined
+    map-side, and only that small table is put in order.
     """
     threshold = int(round(gap_minutes * 60 * NANOS_PER_SECOND))
     ok = F.col("Symbol").isNotNull() & (F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS))
-    rows = trades.where(ok).select("Symbol", "SaleDateTime")
-    (rows,), width = with_bucket_widths(
-        [rows], rows.select("Symbol", F.col("SaleDateTime").alias("_t")), bucket_seconds, target_rows_per_bucket
-    )
-    zoned = with_instrument_zone(rows, instruments)
-    zones = instrument_zones(instruments)
-    times = zoned.select(
-        "Symbol",
-        local_date("SaleDateTime", F.col("TimeZone"), zones).alias("TradeDate"),
-        floor_div("SaleDateTime", width).alias("_bucket"),
-        F.col("SaleDateTime").alias("_t"),
-    )
-    inside = Window.partitionBy("Symbol", "TradeDate", "_bucket").orderBy("_t")
-    within = times.select(
-        "Symbol", "TradeDate", F.lag("_t").over(inside).alias("_start"), F.col("_t").alias("_end")
-    )
-    spans = times.groupBy("Symbol", "TradeDate", "_bucket").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last")
+    zoned = with_instrument_zone(trades.where(ok).select("Symbol", "SaleDateTime"), instruments)
+    day = local_date("SaleDateTime", F.col("TimeZone"), instrument_zones(instruments))
+    bucket = floor_div("SaleDateTime", max(threshold, 1))
+    spans = zoned.groupBy("Symbol", day.alias("TradeDate"), bucket.alias("_bucket")).agg(
+        F.min("SaleDateTime").alias("_end"), F.max("SaleDateTime").alias("_last")
     )
     across = Window.partitionBy("Symbol", "TradeDate").orderBy("_bucket")
-    between = spans.select(
-        "Symbol", "TradeDate", F.lag("_last").over(across).alias("_start"), F.col("_first").alias("_end")
-    )
-    pairs = within.unionByName(between).where(F.col("_end") - F.col("_start") > F.lit(threshold))
+    pairs = spans.withColumn("_start", F.lag("_last").over(across)).where(F.col("_end") - F.col("_start") > threshold)
     return pairs.select(
         "Symbol",
         "TradeDate",

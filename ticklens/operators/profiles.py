@@ -13,12 +13,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklens.functions.timeconv import ZoneArg, hour_of_day, local_date
+from ticklens.functions.timeconv import VALID_TIME_FLOOR_NANOS, ZoneArg, hour_of_day, local_date
 from ticklens.sources.fs import new_work_folder
 
 HOURS = list(range(24))
 
 
+def valid_time() -> F.Column:
+    """True for real trade times; placeholders such as 0 or -1 lie before 2000."""
+    return F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS)
+
+
 def hourly_value_shares(trades: DataFrame, zone: ZoneArg = "UTC", zones: list[str] | None = None) -> DataFrame:
     """Per instrument: total traded value and its share in each hour of day (24 columns).
 
@@ -26,7 +31,7 @@ def hourly_value_shares(trades: DataFrame, zone: ZoneArg = "UTC", zones: list[st
     then pivoted into columns h00..h23 (0 for hours without trades).
     Instruments whose total value is null or 0 have no shape and are left out.
     """
-    ok = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull() & F.col("SaleValue").isNotNull()
+    ok = F.col("Symbol").isNotNull() & valid_time() & F.col("SaleValue").isNotNull()
     hours = (
         trades.where(ok)
         .withColumn("HourOfDay", hour_of_day("SaleDateTime", zone, zones))
@@ -89,7 +94,7 @@ def forecast_hourly_value(ticks: DataFrame, zone: ZoneArg = "UTC", alpha: float
     Output: HourOfDay, ForecastDate, ForecastSaleValue, HistoryDays, LastDayValue.
     """
     cells = (
-        ticks.where(F.col("SaleDateTime").isNotNull())
+        ticks.where(valid_time())
         .select(
             local_date("SaleDateTime", zone).alias("TradeDate"),
             hour_of_day("SaleDateTime", zone).alias("HourOfDay"),

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklens.functions.timeconv import ZoneArg, floor_div, hour_of_day
-from ticklens.operators.buckets import with_bucket_widths
+from ticklens.functions.timeconv import NANOS_PER_SECOND, ZoneArg, floor_div, hour_of_day
 
 _QUOTE_TYPE = T.StructType(
     [
@@ -33,8 +32,7 @@ def asof_quotes(
     trades: DataFrame,
     quotes: DataFrame,
     trade_cols: Sequence[str] | None = None,
-    bucket_seconds: int = 3600,
-    target_rows_per_bucket: int | None = 2_000_000,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Attach to each trade the latest quote of its Symbol at or before its time.
 
@@ -45,23 +43,13 @@ def asof_quotes(
     share the matching time, any one of them is used.
 
     ``bucket_seconds`` bounds the group one task sorts: one instrument's trades
-    and quotes within one bucket.  With ``target_rows_per_bucket`` an
-    instrument whose busiest bucket holds more rows than that gets narrower
-    buckets (see :mod:`ticklens.operators.buckets`), so even a hot instrument is spread
-    over many tasks.  Plan: one shuffle of trades plus quotes on (Symbol,
-    bucket) for the window, map-side-combined aggregates for the bucket
-    widths and the carry-in, and joins of those small tables.
+    and quotes within one bucket.  Plan: one shuffle of trades plus quotes on
+    (Symbol, bucket) for the window, and a join of a small table with the last
+    quote before each bucket, which is combined map-side.
     """
     trade_cols = list(trade_cols or trades.columns)
     trade_type = trades.select(F.struct(*trade_cols).alias("_trade")).schema["_trade"].dataType
-    times = quotes.where(F.col("QuoteDateTime").isNotNull() & F.col("Symbol").isNotNull()).select(
-        "Symbol", F.col("QuoteDateTime").alias("_t")
-    ).unionByName(
-        trades.where(F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()).select(
-            "Symbol", F.col("SaleDateTime").alias("_t")
-        )
-    )
-    (quotes, trades), bucket_nanos = with_bucket_widths([quotes, trades], times, bucket_seconds, target_rows_per_bucket)
+    bucket_nanos = bucket_seconds * NANOS_PER_SECOND
 
     usable = F.col("Symbol").isNotNull() & F.col("SaleDateTime").isNotNull()
     # Trades that cannot match (no symbol or time) travel in the same stream

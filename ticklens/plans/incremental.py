@@ -25,8 +25,7 @@ from ticklens.operators.hourly import group_by_hour
 from ticklens.operators.quality import latest_per_trade
 from ticklens.plans.jobs import SUMMARY_SCHEMA
 from ticklens.sources.snapshots import Commit, RangeCommit, RangeSnapshotTable, SnapshotTable
-from ticklens.sources import fs
-from ticklens.sources.ticks import TICK_SCHEMA, read_ticks
+from ticklens.sources.ticks import TICK_SCHEMA
 
 # The trade table keyed by TradeId, TradeId first.
 TRADE_STORE_SCHEMA = T.StructType(
@@ -93,60 +92,19 @@ def merge_trades(stored: DataFrame, messages: DataFrame) -> DataFrame:
 def merge_batch_into_trade_store(
     spark: SparkSession,
     store_root: str,
-    batch_id: str,
+    batch_id: str | None,
     messages: DataFrame,
     range_width: int = TRADE_ID_RANGE,
-    ordered: bool = False,
 ) -> RangeCommit:
     """Merge one batch of trade messages into the trade table by TradeId.
 
     Only the TradeId ranges the batch touches are read and rewritten; a batch
-    id already recorded is skipped.  ``ordered`` marks increasing sequence
-    ids, such as a stream's micro-batch numbers (see
-    :meth:`ticklens.sources.snapshots.RangeSnapshotTable.apply`).
+    id already recorded is skipped.  Without an id the batch is always merged,
+    which changes nothing if it was merged before.
     """
-    return trade_store(spark, store_root, range_width).apply(batch_id, messages, merge_trades, ordered=ordered)
+    return trade_store(spark, store_root, range_width).apply(batch_id, messages, merge_trades)
 
 
 def read_trade_store(spark: SparkSession, store_root: str, range_width: int = TRADE_ID_RANGE) -> DataFrame:
     """The latest stored trade table: one row per TradeId."""
     return trade_store(spark, store_root, range_width).read()
-
-
-def fold_new_tick_files(spark: SparkSession, store_root: str, input_folder: str, zone: str = "UTC") -> Commit:
-    """Fold every tick file in ``input_folder`` that the summary does not contain yet.
-
-    Files are Parquet files of any layout (merged schema).  Each file's name
-    is recorded as a batch id in the same commit as the new summary, so a
-    file is folded exactly once however often this runs, and a run stopped
-    before its commit is simply repeated.  Returns the committed version.
-    """
-    store = summary_store(spark, store_root)
-    folder = fs.qualify(spark, input_folder)
-    names = [n for n in fs.list_names(spark, folder) if n.endswith(".parquet") and not n.startswith((".", "_"))]
-    done = set(store.latest().batches)
-    fresh = [n for n in names if n not in done]
-    if not fresh:
-        return store.latest()
-    ticks = read_ticks(spark, *[f"{folder}/{n}" for n in fresh])
-    update = group_by_hour(ticks, zone).select(*[f.name for f in SUMMARY_SCHEMA.fields])
-    return store.apply(fresh, lambda stored: combine_summaries(stored, update))
-
-
-def merge_new_tick_files(
-    spark: SparkSession, store_root: str, input_folder: str, range_width: int = TRADE_ID_RANGE
-) -> RangeCommit:
-    """Merge every trade file in ``input_folder`` not merged before into the trade table.
-
-    Each file's name is recorded as a batch id after the commit; the merge
-    keeps the latest message per trade id, so a file merged again after a
-    stop between commit and record changes nothing.
-    """
-    store = trade_store(spark, store_root, range_width)
-    folder = fs.qualify(spark, input_folder)
-    names = [n for n in fs.list_names(spark, folder) if n.endswith(".parquet") and not n.startswith((".", "_"))]
-    fresh = [n for n in names if not store.applied(n)]
-    if not fresh:
-        return store.latest()
-    messages = read_ticks(spark, *[f"{folder}/{n}" for n in fresh], schema=TICK_SCHEMA)
-    return store.apply(fresh, messages, merge_trades)

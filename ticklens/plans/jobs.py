@@ -132,24 +132,28 @@ def tick_normalize_parquet(spark: SparkSession, folder: str, output: str | None
 def store_by_trade_date(
     ticks: DataFrame, output: str, zone: str = "UTC", dates: Sequence[str] | None = None
 ) -> DataFrame:
-    """Store normalised ticks partitioned by local TradeDate, replacing only the dates written.
-
-    Rows with a null time go to the null-date partition.  With ``dates``, only
-    ticks of those dates are written and only their partitions are replaced
-    (dynamic partition overwrite); other dates stay as they were.  Spark
-    stages the new partitions and swaps them in at commit, so a stopped run
-    leaves earlier partitions intact and a rerun replaces them whole.
-    Returns the whole stored table.
+    """Store normalised ticks partitioned by local TradeDate.
+
+    Rows with a null time go to the null-date partition.  Without ``dates`` the
+    whole table is replaced.  With ``dates``, which can include None for the
+    null date, only their partitions are replaced, and emptied where no ticks
+    are left; other dates stay as they were.  Rows are gathered by date before
+    they are written, so a date gets few files.  Returns the whole stored table.
     """
     rows = with_trade_date(normalize_ticks(ticks), zone)
     if dates is not None:
-        rows = rows.where(F.col("TradeDate").isin([date.fromisoformat(str(d)) for d in dates]))
+        wanted = {None if d is None else date.fromisoformat(str(d)) for d in dates}
+        chosen = F.col("TradeDate").isin([d for d in wanted if d is not None])
+        rows = rows.where(chosen | F.col("TradeDate").isNull() if None in wanted else chosen)
     # The writer sorts each task's rows by TradeDate anyway; extending that
     # local sort to Symbol and time keeps row-group statistics selective.
-    rows = rows.select(*[f.name for f in STORE_SCHEMA.fields]).sortWithinPartitions(
-        "TradeDate", "Symbol", "SaleDateTime"
-    )
-    write_parquet(rows, output, partition_by=["TradeDate"], replace_partitions_only=True)
+    rows = rows.select(*[f.name for f in STORE_SCHEMA.fields])
+    ordered = rows.hint("rebalance", "TradeDate").sortWithinPartitions("TradeDate", "Symbol", "SaleDateTime")
+    write_parquet(ordered, output, partition_by=["TradeDate"], replace_partitions_only=dates is not None)
+    if dates is not None:
+        for day in wanted - {r[0] for r in rows.select("TradeDate").distinct().collect()}:
+            name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+            write_parquet(rows.limit(0).drop("TradeDate"), f"{output}/TradeDate={name}")
     stored = ticks.sparkSession.read.schema(STORE_SCHEMA).parquet(output)
     return stored.select(*[f.name for f in STORE_SCHEMA.fields])
 

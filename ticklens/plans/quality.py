@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklens.operators.quality import (
     condition_code_summary as summarise_conditions,
@@ -17,7 +18,7 @@ from ticklens.operators.quality import (
 )
 from ticklens.sources import fs
 from ticklens.sources.sinks import write_parquet
-from ticklens.sources.ticks import read_instruments, read_table, read_trades
+from ticklens.sources.ticks import TICK_SCHEMA, read_instruments, read_table, read_trades
 
 TICK_DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM tick_sales"
 
@@ -27,6 +28,8 @@ def tick_dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
     return drop_exact_repeats(read_trades(spark, folder))
 
 
+VALIDATED_SCHEMA = T.StructType(TICK_SCHEMA.fields).add("Reason", "string").add("IsValid", "boolean")
+
 VALIDATION_COLUMNS = ["TradeId", "SaleDateTime", "Symbol", "Price", "Quantity", "SaleValue", "ReceivedAt"]
 
 TICK_VALIDATION_QUARANTINE_SQL = """
@@ -54,8 +57,12 @@ def validate_and_store(trades: DataFrame, output: str) -> DataFrame:
     """
     checked = validate_ticks(trades)
     write_parquet(checked, output, partition_by=["IsValid"])
-    spark = trades.sparkSession
-    return spark.read.parquet(output).withColumn("IsValid", F.col("IsValid").cast("boolean"))
+    return read_validated_ticks(trades.sparkSession, output)
+
+
+def read_validated_ticks(spark: SparkSession, output: str) -> DataFrame:
+    """All rows written by :func:`validate_and_store`, with IsValid and Reason."""
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(fs.qualify(spark, output))
 
 
 def tick_validation_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -137,9 +144,9 @@ def condition_code_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_clean_ticks(spark: SparkSession, output: str) -> DataFrame:
     """The clean tick table written by :func:`validate_and_store` (rows that passed every rule)."""
-    return spark.read.parquet(f"{fs.qualify(spark, output)}/IsValid=true").drop("Reason")
+    return read_validated_ticks(spark, output).where("IsValid").drop("Reason", "IsValid")
 
 
 def read_quarantined_ticks(spark: SparkSession, output: str) -> DataFrame:
     """The quarantine table written by :func:`validate_and_store`: failed rows with their Reason."""
-    return spark.read.parquet(f"{fs.qualify(spark, output)}/IsValid=false")
+    return read_validated_ticks(spark, output).where("NOT IsValid").drop("IsValid")

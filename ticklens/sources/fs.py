@@ -9,7 +9,9 @@ few bytes, and work the same on a laptop and on an object store.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,7 +66,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``, replacing a file already at ``dst`` in one step."""
+    """Move ``src`` to ``dst``, replacing a file already at ``dst``."""
     jvm = _jvm(spark)
     s = jvm.org.apache.hadoop.fs.Path(qualify(spark, src))
     d = jvm.org.apache.hadoop.fs.Path(qualify(spark, dst))
@@ -84,6 +86,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Set a file's modification time to now."""
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, int(time.time() * 1000), -1)
+
+
 def delete_created(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the calling code created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
@@ -127,12 +135,15 @@ def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, where jobs keep working tables.
 
     A cluster names it in ``spark.checkpoint.dir``; when a local session has
-    none, a fresh temporary folder is made and registered.
+    none, a fresh temporary folder is made and registered.  On a cluster such a
+    folder would differ between machines, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
     return root

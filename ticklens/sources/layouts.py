@@ -27,9 +27,9 @@ class SchemaConflictError(ValueError):
 
 
 def footer_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of a Parquet file or folder, taken from footers only."""
+    """Columns of a Parquet file or of all files in a folder, taken from footers only."""
     enable_nanos_as_long(spark)
-    return spark.read.parquet(path).schema
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
 def compare_layouts(current: T.StructType, legacy: T.StructType) -> list[tuple]:

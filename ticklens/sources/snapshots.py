@@ -6,14 +6,14 @@ even when a run is stopped half way and started again.  A snapshot table
 keeps every version of the result in its own folder and a commit log of
 small JSON entries::
 
-    <root>/data/v00000003/   Parquet written by Spark
+    <root>/data/v00000003-5f1c.../   Parquet written by Spark
     <root>/log/00000003.json {"version": 3, "batches": ["b1", "b2", "b3"]}
     <root>/log/_last         a hint naming a recent version, to skip listing the log
 
 A version exists once its log entry does.  The entry is created with an
-exclusive create-and-rename after the data folder is complete, so a crash
-before it leaves only an unreferenced folder that the retry overwrites, and a
-batch already named in the latest entry is skipped.  Older versions stay in
+exclusive create-and-rename after the data folder is complete.  Every attempt
+writes a folder of its own, so a crash before the entry leaves only an
+unreferenced folder, and a batch already named in the latest entry is skipped.  Older versions stay in
 place for readers still using them; removing them is an operator's decision.
 """
 
@@ -56,10 +56,16 @@ def _record_latest(spark: SparkSession, log_dir: str, version: int) -> None:
         fs.rename_replacing(spark, tmp, f"{log_dir}/_last")
 
 
+def _attempt(version: int) -> str:
+    """Name of a new data folder for an attempt to write a version."""
+    return f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
     batches: tuple[str, ...]
+    folder: str = ""
 
 
 class SnapshotTable:
@@ -73,16 +79,13 @@ class SnapshotTable:
     def _log_path(self, version: int) -> str:
         return f"{self.root}/log/{version:08d}.json"
 
-    def data_path(self, version: int) -> str:
-        return f"{self.root}/data/v{version:08d}"
-
     def latest(self) -> Commit:
         """The newest committed version (version 0, with no batches, before the first)."""
         version = _latest_log_version(self.spark, f"{self.root}/log")
         if version == 0:
             return Commit(0, ())
         entry = json.loads(fs.read_text(self.spark, self._log_path(version)))
-        return Commit(int(entry["version"]), tuple(entry["batches"]))
+        return Commit(int(entry["version"]), tuple(entry["batches"]), entry["folder"])
 
     def applied(self, batch_id: str) -> bool:
         return batch_id in self.latest().batches
@@ -92,43 +95,43 @@ class SnapshotTable:
         commit = commit or self.latest()
         if commit.version == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data_path(commit.version))
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/{commit.folder}")
 
     def apply(
         self,
         batch_ids: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-        ordered: bool = False,
     ) -> Commit:
         """Fold one or more new batches into the table as a new version, exactly once.
 
         ``fold`` receives the current rows and returns the new rows.  When all
-        ``batch_ids`` are already committed nothing is written.  The new rows
-        are written in full before the commit entry appears.
-
-        With ``ordered`` the ids are increasing sequence ids (such as a
-        stream's micro-batch numbers, zero-padded): only the highest one is
-        kept in the entry, and an id at or below it counts as applied, so
-        entries stay small however long the stream runs.
+        ``batch_ids`` are already committed nothing is written.
         """
         current = self.latest()
-        if ordered:
-            last = current.batches[-1] if current.batches else None
-            fresh = [b for b in batch_ids if last is None or b > last]
-        else:
-            fresh = [b for b in batch_ids if b not in current.batches]
+        fresh = [b for b in batch_ids if b not in current.batches]
         if not fresh:
             return current
-        result = fold(self.read(current)).select(*[f.name for f in self.schema.fields])
+        return self._commit(fold(self.read(current)), current, [*current.batches, *fresh], partition_by)
+
+    def replace(self, rows: DataFrame) -> Commit:
+        """Commit ``rows`` as the whole table; doing it again with the same rows changes nothing."""
+        current = self.latest()
+        return self._commit(rows, current, current.batches)
+
+    def _commit(
+        self, rows: DataFrame, current: Commit, batches: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> Commit:
+        """Write the rows in full, then create the entry that makes them the next version."""
         version = current.version + 1
-        write_parquet(result, self.data_path(version), partition_by=partition_by)
-        recorded = [max(fresh)] if ordered else [*current.batches, *fresh]
-        entry = {"version": version, "batches": recorded}
+        folder = _attempt(version)
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        write_parquet(rows, f"{self.root}/data/{folder}", partition_by=partition_by)
+        entry = {"version": version, "batches": list(batches), "folder": folder}
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         _record_latest(self.spark, f"{self.root}/log", version)
-        return Commit(version, tuple(entry["batches"]))
+        return Commit(version, tuple(batches), folder)
 
 
 # Range number holding rows whose key is null (no real key floors to it).
@@ -138,17 +141,17 @@ NULL_KEY_RANGE = -(2**63)
 @dataclass(frozen=True)
 class RangeCommit:
     version: int
-    parts: dict[int, int]  # key range -> version whose folder holds it
-    last_ordered: str | None = None  # highest ordered batch id folded in
+    parts: dict[int, str]  # key range -> data folder that holds it
 
 
 class RangeSnapshotTable:
     """A snapshot table split into ranges of a long key, rewritten one range at a time.
 
-    Rows live under ``<root>/data/v<version>/_range=<r>``; each committed
-    version lists, per key range, the version whose folder holds that range::
+    Rows live under ``<root>/data/<folder>/_range=<r>``; each committed version
+    lists, per key range, the folder that holds that range, and the width of
+    the ranges, which can't change over the life of the table::
 
-        <root>/log/00000007.json  {"version": 7, "parts": {"500": 7, "501": 4}}
+        <root>/log/00000007.json  {"version": 7, "range_width": 1000, "parts": {"500": "v00000007-5f1c"}}
 
     Applying a batch reads and rewrites only the ranges the batch touches, and
     the new version points at the untouched ranges' existing folders, so the
@@ -176,16 +179,17 @@ class RangeSnapshotTable:
     def _log_path(self, version: int) -> str:
         return f"{self.root}/log/{version:08d}.json"
 
-    def _part_path(self, version: int, part: int) -> str:
-        return f"{self.root}/data/v{version:08d}/_range={part}"
+    def _part_path(self, folder: str, part: int) -> str:
+        return f"{self.root}/data/{folder}/_range={part}"
 
     def latest(self) -> RangeCommit:
         version = _latest_log_version(self.spark, f"{self.root}/log")
         if version == 0:
             return RangeCommit(0, {})
         entry = json.loads(fs.read_text(self.spark, self._log_path(version)))
-        parts = {int(k): int(v) for k, v in entry["parts"].items()}
-        return RangeCommit(int(entry["version"]), parts, entry.get("last_ordered"))
+        if entry["range_width"] != self.range_width:
+            raise ValueError(f"{self.root} has ranges of {entry['range_width']}, not {self.range_width}")
+        return RangeCommit(int(entry["version"]), {int(k): v for k, v in entry["parts"].items()})
 
     def applied(self, batch_id: str) -> bool:
         return fs.exists(self.spark, f"{self.root}/batches/{batch_id}")
@@ -203,28 +207,23 @@ class RangeSnapshotTable:
 
     def apply(
         self,
-        batch_id: str | Sequence[str],
+        batch_id: str | None,
         batch: DataFrame,
         fold: Callable[[DataFrame, DataFrame], DataFrame],
-        ordered: bool = False,
     ) -> RangeCommit:
         """Fold a batch into the ranges it touches and commit a new version.
 
         ``fold(stored_rows_of_touched_ranges, batch)`` returns the new rows of
-        those ranges.  ``batch_id`` may list several ids (for example one per
-        input file); each is recorded after the commit.  With ``ordered`` the
-        id is an increasing sequence id (a stream's zero-padded micro-batch
-        number): it is kept in the commit entry instead, and an id at or below
-        the last one counts as applied.  The list of touched ranges (one
-        integer per range) is the only thing brought to the driver.
+        those ranges.  ``batch_id`` is recorded after the commit, and a batch
+        recorded before is skipped; without an id the batch is always folded
+        in.  The list of touched ranges (one integer per range) is the only
+        thing brought to the driver.
         """
-        batch_ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
         current = self.latest()
-        if ordered:
-            if current.last_ordered is not None and max(batch_ids) <= current.last_ordered:
-                return current
-        elif all(self.applied(b) for b in batch_ids):
+        if batch_id is not None and self.applied(batch_id):
             return current
+        version = current.version + 1
+        folder = _attempt(version)
         # The batch is read twice (touched ranges, then the fold); keep it
         # for this call so the source files are read once.
         batch = batch.persist()
@@ -233,27 +232,21 @@ class RangeSnapshotTable:
             stored = self._read_parts(current, touched)
             columns = [f.name for f in self.schema.fields]
             result = fold(stored, batch).select(*columns).withColumn("_range", self.key_range())
-            version = current.version + 1
-            write_parquet(result, f"{self.root}/data/v{version:08d}", partition_by=["_range"])
+            # Rows of a range meet in one task, or a few where they are many, so it gets few files.
+            write_parquet(result.hint("rebalance", "_range"), f"{self.root}/data/{folder}", partition_by=["_range"])
         finally:
             batch.unpersist()
-        produced = {
-            int(n.split("=", 1)[1])
-            for n in fs.list_names(self.spark, f"{self.root}/data/v{version:08d}")
-            if n.startswith("_range=")
-        }
-        parts = {p: v for p, v in current.parts.items() if p not in touched}
-        parts.update({p: version for p in produced})
-        last_ordered = max(batch_ids) if ordered else current.last_ordered
+        names = fs.list_names(self.spark, f"{self.root}/data/{folder}")
+        parts = {p: f for p, f in current.parts.items() if p not in touched}
+        parts |= {int(n.split("=", 1)[1]): folder for n in names if n.startswith("_range=")}
         entry = {
             "version": version,
-            "parts": {str(p): v for p, v in sorted(parts.items())},
-            "last_ordered": last_ordered,
+            "range_width": self.range_width,
+            "parts": {str(p): f for p, f in sorted(parts.items())},
         }
         if not fs.write_text(self.spark, self._log_path(version), json.dumps(entry)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         _record_latest(self.spark, f"{self.root}/log", version)
-        if not ordered:
-            for b in batch_ids:
-                fs.write_text(self.spark, f"{self.root}/batches/{b}", str(version))
-        return RangeCommit(version, parts, last_ordered)
+        if batch_id is not None:
+            fs.write_text(self.spark, f"{self.root}/batches/{batch_id}", str(version))
+        return RangeCommit(version, parts)

@@ -48,6 +48,9 @@ QUOTE_SCHEMA = T.StructType(
     ]
 )
 
+# Declared columns of the feed's tables.
+TABLE_SCHEMAS = {"tick_sales": TICK_SCHEMA, "tick_sales_legacy": LEGACY_TICK_SCHEMA, "bidask_quotes": QUOTE_SCHEMA}
+
 TICK_COLUMNS = [f.name for f in TICK_SCHEMA.fields]
 
 # Table names of a tick data folder.
@@ -100,9 +103,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
+    """Read one Parquet table of a data folder.
+
+    Tables of the feed are read with their declared columns, which are null
+    where a file lacks them; others with the columns of all their files.
+    """
     enable_nanos_as_long(spark)
-    return spark.read.parquet(table_path(folder, name))
+    declared = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(declared) if declared else spark.read.option("mergeSchema", "true")
+    return reader.parquet(table_path(folder, name))
 
 
 def read_tick_folder(

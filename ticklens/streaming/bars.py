@@ -10,8 +10,11 @@ from ticklens.functions.timeconv import VALID_TIME_FLOOR_NANOS, sale_time
 from ticklens.sources import fs
 from ticklens.streaming.common import read_tick_stream, start
 
+# The feed delivers trades up to three days late.
+LATENESS = "4 days"
 
-def hourly_bars(trades: DataFrame, lateness: str = "2 hours", bar: str = "1 hour") -> DataFrame:
+
+def hourly_bars(trades: DataFrame, lateness: str = LATENESS, bar: str = "1 hour") -> DataFrame:
     """Event-time bars per Symbol over SaleTime with a watermark of ``lateness``.
 
     A bar is emitted once the watermark (latest trade time seen minus
@@ -57,7 +60,7 @@ def hourly_bars_stream(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    lateness: str = "2 hours",
+    lateness: str = LATENESS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,

@@ -19,10 +19,10 @@ def read_tick_stream(
 ) -> DataFrame:
     """Tick files arriving in ``source_dir`` as a stream, with the declared tick schema.
 
-    Files are taken in order of arrival; ``max_files_per_trigger`` bounds how
+    Files are taken in order of arrival, from subfolders too; ``max_files_per_trigger`` bounds how
     many one micro-batch reads.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(fs.qualify(spark, source_dir))

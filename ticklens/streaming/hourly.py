@@ -25,16 +25,15 @@ def hourly_summary_stream(
 
     Every row counts however late it arrives (the aggregate has no
     watermark; its state is at most 25 groups).  After each micro-batch the
-    complete summary is published as a new version of the table at
-    ``store_root``, keyed by the batch id; only the highest id is kept, and
-    a batch replayed after a restart is not published twice.
+    complete summary replaces the table at ``store_root`` as a new version, so
+    a batch replayed after a restart, or a new checkpoint that starts over with
+    all files, leads to the same summary.
     """
     summary = group_by_hour(read_tick_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), zone)
     columns = [f.name for f in SUMMARY_SCHEMA.fields]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, store_root, SUMMARY_SCHEMA)
-        table.apply([f"batch-{batch_id:020d}"], lambda _stored: batch.select(*columns), ordered=True)
+        SnapshotTable(batch.sparkSession, store_root, SUMMARY_SCHEMA).replace(batch.select(*columns))
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, spark, checkpoint_dir, available_now, state_partitions)

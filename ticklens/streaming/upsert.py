@@ -20,14 +20,14 @@ def trade_upsert_stream(
     """Merge every micro-batch of trade messages into the trade table by TradeId.
 
     Per trade id the message received last wins, whatever the arrival order;
-    a message received before the stored one does not replace it.  Each
-    micro-batch is committed with its batch number, and a replay after a
-    restart (the same or an earlier number) changes nothing.
+    a message received before the stored one does not replace it.  Merging a
+    micro-batch again changes nothing, so neither a replay after a restart nor a
+    new checkpoint on an existing table loses or doubles messages.
     """
     messages = read_tick_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into_trade_store(batch.sparkSession, store_root, f"batch-{batch_id:020d}", batch, ordered=True)
+        merge_batch_into_trade_store(batch.sparkSession, store_root, None, batch)
 
     writer = messages.writeStream.foreachBatch(merge)
     return start(writer, spark, checkpoint_dir, available_now)
