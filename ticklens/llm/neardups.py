@@ -57,7 +57,7 @@ def bag_minhash(bags: list[tuple[np.ndarray, np.ndarray]], size: int = VALUES) -
     elements, weights = np.concatenate([b[0] for b in bags]), np.concatenate([b[1] for b in bags]).astype(np.uint64)
     parts, low, length = [], 0, 1
     while (heavy := np.flatnonzero(weights > low)).size:
-        key = mixed(elements[heavy] + np.uint64(low))
+        key = mixed(mixed(elements[heavy]) + np.uint64(low))
         parts.append((owners[heavy], weights[heavy], key, np.full(heavy.size, low, np.uint64), np.full(heavy.size, length, np.uint64)))
         low += length
         length = low
@@ -167,7 +167,8 @@ def group_near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     classes = components(verified(promising, docs, text))
     members = texts.select("copy", "id").join(classes, "id", "left")
     members = members.select("copy", F.coalesce("class_id", "id").alias("class_id"))
-    return rows.join(members, "copy", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
+    return rows.join(members, "copy", "left").select("doc_id", own.alias("class_id"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticklens.llm.batches import add_columns, read
 
 PIECE_CHARS = 1 << 20
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 TOKEN_LIMIT = 2048
 
 
