@@ -28,7 +28,7 @@ def tick_dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
     return drop_exact_repeats(read_trades(spark, folder))
 
 
-VALIDATED_SCHEMA = T.StructType(TICK_SCHEMA.fields).add("Reason", "string").add("IsValid", "boolean")
+VALIDATED_SCHEMA = T.StructType([*TICK_SCHEMA.fields]).add("Reason", "string").add("IsValid", "boolean")
 
 VALIDATION_COLUMNS = ["TradeId", "SaleDateTime", "Symbol", "Price", "Quantity", "SaleValue", "ReceivedAt"]
 
