@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["tick_sales", "tick_sales_legacy", "bidask_quotes", "instruments"]
+TABLES = ["tick_sales", "tick_sales_legacy", "bidask_quotes", "instruments", "exchange_sessions"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

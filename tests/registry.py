@@ -1,6 +1,6 @@
 """Queries that carry a DuckDB statement, with the columns that key their rows."""
 
-from ticklens.plans import bars, hourly, jobs, quality, quotes, scans
+from ticklens.plans import bars, hourly, jobs, markets, quality, quotes, scans
 
 CASES = [
     ("hourly_summary", hourly.hourly_summary, hourly.HOURLY_SUMMARY_SQL, ["HourOfDay"]),
@@ -40,9 +40,14 @@ CASES = [
     ("venue_value_share", bars.venue_value_share, bars.VENUE_VALUE_SHARE_SQL, ["Symbol", "Venue"]),
     ("realized_volatility_by_symbol", bars.realized_volatility_by_symbol, bars.REALIZED_VOLATILITY_BY_SYMBOL_SQL, ["Symbol", "TradeDate"]),
     ("trade_size_distribution", bars.trade_size_distribution, bars.TRADE_SIZE_DISTRIBUTION_SQL, ["Symbol", "HourOfDay", "SizeBucket"]),
+    ("auction_burst_report", markets.auction_burst_report, markets.AUCTION_BURST_REPORT_SQL, ["Exchange", "TradeDate"]),
+    ("consolidated_best_quotes", markets.consolidated_best_quotes, markets.CONSOLIDATED_BEST_QUOTES_SQL, ["Symbol", "QuoteDateTime"]),
+    ("price_impact_by_symbol", markets.price_impact_by_symbol, markets.PRICE_IMPACT_BY_SYMBOL_SQL, ["Symbol"]),
+    ("momentum_backtest", markets.momentum_backtest, markets.MOMENTUM_BACKTEST_SQL, ["Exchange", "TradeDate"]),
+    ("return_correlation_pairs", markets.return_correlation_pairs, markets.RETURN_CORRELATION_PAIRS_SQL, ["SymbolA", "SymbolB"]),
 ]
 
 # Results left open by ties in the data: several rows of one trade id share the
 # latest receive time, or several quotes share one nanosecond.  The odd tables
 # contain such ties, so these are checked there by their invariants instead.
-OPEN_ON_TIES = {"hourly_summary_latest_trades", "trade_quote_asof", "effective_spread_by_symbol"}
+OPEN_ON_TIES = {"hourly_summary_latest_trades", "trade_quote_asof", "effective_spread_by_symbol", "consolidated_best_quotes", "price_impact_by_symbol"}

@@ -34,7 +34,7 @@ def test_gaps_across_bucket_boundaries(spark):
         for a, b in zip(times, times[1:])
         if day(a) == day(b) and b - a > 20 * 60 * SEC
     )
-    assert got == expected, bucket
+    assert got == expected
 
 
 def test_ohlc_ties_break_on_trade_id(spark):
