@@ -59,7 +59,7 @@ def run_hourly_job(
     schema; missing columns are null and nanosecond times stay exact longs.
     The summary is written ordered by hour with the header HourOfDay,
     TotalSaleValue, TotalQuantity, MaxPrice, MinPrice: as exactly one file at
-    ``output_path`` (parents created, earlier output replaced in one step) or,
+    ``output_path`` (parents created, earlier output replaced) or,
     with ``as_folder``, as a folder holding one part file.  Empty input writes
     a header only.  Errors propagate to the caller.  With ``schema`` the
     files are read with those columns instead of merging their footers.

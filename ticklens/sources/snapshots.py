@@ -13,8 +13,9 @@ small JSON entries::
 A version exists once its log entry does.  The entry is created with an
 exclusive create-and-rename after the data folder is complete.  Every attempt
 writes a folder of its own, so a crash before the entry leaves only an
-unreferenced folder, and a batch already named in the latest entry is skipped.  Older versions stay in
-place for readers still using them; removing them is an operator's decision.
+unreferenced folder, and a batch already named in the latest entry is skipped.
+Older versions stay in place for readers still using them; removing them is an
+operator's decision.
 """
 
 from __future__ import annotations
