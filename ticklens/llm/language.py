@@ -107,18 +107,19 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = EPOCHS, seed: int =
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Network | None:
     """Fit a network to at most ``sample_rows`` labelled texts with letters; None if there are none.
 
-    Rows are chosen by a hash of their text, and of each one window at a place
-    given by that hash is used, so the driver holds a few megabytes at most.
+    Rows are chosen by a hash of their text, copies counting once, and of each one
+    window at a place given by that hash is used, so the driver holds a few
+    megabytes at most.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     order = F.xxhash64(text)
     room = F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1
     cut = F.substring(F.col(text), (F.pmod(F.shiftright(order, 8), room) + 1).cast("int"), F.lit(WINDOW))
-    # Well over the rows wanted pass this filter, so that no task returns more than its share.
-    share = min(1.0, 4 * sample_rows / max(1, docs.count()))
+    # About twice the texts wanted pass this filter, so that no task returns more than its share.
+    share = min(1.0, 2 * sample_rows / max(1, known.agg(F.approx_count_distinct(order)).first()[0]))
     likely = known.where(F.pmod(order, F.lit(1 << 20)) <= int(share * (1 << 20)))
-    rows = likely.select(order.alias("order"), F.col(lang).alias("lang"), cut.alias("cut")).orderBy("order", "lang")
-    sample = rows.limit(sample_rows).collect()
+    rows = likely.select(order.alias("order"), F.col(lang).alias("lang"), cut.alias("cut")).distinct()
+    sample = rows.orderBy("order", "lang").limit(sample_rows).collect()
     return fit([r.cut.encode() for r in sample], [r.lang for r in sample]) if sample else None
 
 
