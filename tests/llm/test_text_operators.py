@@ -174,6 +174,12 @@ def test_languages_are_told_apart(spark):
     assert language.train(table.limit(0)) is None
 
 
+def test_copies_do_not_crowd_others_out_of_the_training(spark):
+    rows = [("kuta moru sil", "aa")] * 500 + [(f"weth grind {i}", "bb") for i in range(30)] + [(f"ñalé {i}", "cc") for i in range(30)]
+    network = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_rows=61)
+    assert network.languages == ["aa", "bb", "cc"]
+
+
 def test_personal_data_matches_the_plain_patterns():
     rng = random.Random(4)
     parts = ["a.b@c.de", "x@y", "@", "1.2.3.4", "999.1.1.1", "4111 1111 1111 1111", "+49 (30) 123-4567", "+", ".", "-", " ", "12", "007.0.0.1", "é", "\n"]
@@ -265,6 +271,14 @@ def test_archives_give_back_every_page(spark, scratch):
     assert records.where("record_id = 'urn:page:2'").first().payload.decode() == html
 
 
+def test_archives_stay_near_the_wanted_size(spark, scratch):
+    table = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "concat(id, repeat('x', 5000)) AS html").coalesce(1)
+    warc.write_archives(table, f"{scratch}/archives", archive_bytes=100_000)
+    records = warc.read_archives(spark, f"{scratch}/archives")
+    sizes = [r[1] for r in records.groupBy("archive").agg(F.sum("length")).collect()]
+    assert records.count() == 200 and len(sizes) > 9 and max(sizes) < 120_000
+
+
 def test_damaged_archives_lose_only_the_damaged_records():
     plain = [warc.record(str(i), "u", f"text {i}", None).encode() + b"\r\n\r\n" for i in range(5)]
     packed = [gzip.compress(p) for p in plain]

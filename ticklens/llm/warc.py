@@ -21,6 +21,9 @@ VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
 STARTS = re.compile(VERSION.pattern + b"|" + re.escape(GZIP))
 CHUNK = 1 << 20
+ARCHIVE_BYTES = 64 << 20
+#: About as many bytes as a record has besides its payload.
+HEADERS = 600
 RECORD_ID = "urn:page:"
 RECORDS = (
     "archive string, offset long, length long, problem string, type string, record_id string, uri string, "
@@ -51,13 +54,15 @@ def record(page: str | None, url: str | None, html: str | None, original: str |
     return "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None) + "\r\n" + body
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to archives in a new folder.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest id holds the payload and the others refer to it.  A null payload is
     empty, a null URL is left out, and rows without an id never refer to others.
-    Other columns of ``pages`` are ignored.
+    Other columns of ``pages`` are ignored.  A task starts a new archive after as
+    many pages as take ``archive_bytes`` on average, so that each can be read as
+    a whole.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"))
@@ -74,7 +79,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         return [[record(*(value.as_py() for value in row)) for row in zip(*columns, strict=True)]]
 
     leave_out = ("page_id", "url", "html", "original")
-    add_columns(texts, "html", "value string", lambda: compute, leave_out).write.text(folder, lineSep=END)
+    records = add_columns(texts, "html", "value string", lambda: compute, leave_out)
+    average = pages.agg(F.avg(F.octet_length(html))).first()[0] or 0
+    most = max(1, int(archive_bytes / (average + HEADERS)))
+    records.write.option("maxRecordsPerFile", most).text(folder, lineSep=END)
 
 
 @dataclass
