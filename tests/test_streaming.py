@@ -164,12 +164,13 @@ def test_bars_stream_counts_trades_too_late_for_their_bar(spark, scratch):
     start = int(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp()) * 10**9
     minute = 60 * 10**9
 
-    def trade(i, t):  # made-up trades
-        return (t, 10.0, 1.0, 10.0, "AAA", i, "X", None, None, [], None, None)
+    def trade(i, t, received=None):  # made-up trades
+        received = dt.datetime.fromtimestamp((received or t) // 10**9, dt.timezone.utc)
+        return (t, 10.0, 1.0, 10.0, "AAA", i, "X", None, None, [], received, None)
 
     source = f"{scratch}/source"
     on_time = [trade(i, start + i * 10 * minute) for i in range(30)]  # five hours
-    late = [trade(100 + i, start + i * minute) for i in range(5)]  # first hour, long closed
+    late = [trade(100 + i, start + i * minute, start + 300 * minute) for i in range(5)]  # first hour, long closed
     spark.createDataFrame(on_time, TICK_SCHEMA).coalesce(1).write.mode("append").parquet(source)
     args = (spark, source, f"{scratch}/bars", f"{scratch}/ck")
     bars.hourly_bars_stream(*args, lateness="10 minutes", state_partitions=2).awaitTermination()
@@ -180,3 +181,6 @@ def test_bars_stream_counts_trades_too_late_for_their_bar(spark, scratch):
     assert bars.rows_dropped_by_watermark(query) == 1
     first_bar = bars.read_bars(spark, f"{scratch}/bars").where("TradeCount > 0").orderBy("BarStart").first()
     assert first_bar.TradeCount == 6  # the late trades did not change the emitted bar
+    beside = (spark, source, f"{scratch}/late", f"{scratch}/late-ck")
+    bars.too_late_trades_stream(*beside, lateness="10 minutes").awaitTermination()
+    assert sorted(r.TradeId for r in spark.read.parquet(f"{scratch}/late").collect()) == [100, 101, 102, 103, 104]

@@ -75,6 +75,30 @@ def read_bars(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(fs.qualify(spark, output_dir))
 
 
+def too_late_trades_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    lateness: str = LATENESS,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append every trade received more than ``lateness`` after it was made to a Parquet table.
+
+    Run it beside the bar stream with the same lateness.  If files arrive in
+    order of receipt, the table holds all trades that the bar stream drops, and
+    may hold some that still reached an open bar.
+    """
+    trades = read_tick_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    too_late = trades.where(
+        (F.col("SaleDateTime") >= F.lit(VALID_TIME_FLOOR_NANOS))
+        & (F.col("ReceivedAt") > sale_time("SaleDateTime") + F.expr(f"INTERVAL {lateness}"))
+    )
+    writer = too_late.writeStream.outputMode("append").format("parquet").option("path", fs.qualify(spark, output_dir))
+    return start(writer, spark, checkpoint_dir, available_now)
+
+
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Late input the bar stream discarded, over the progress it still reports.
 
