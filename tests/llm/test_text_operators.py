@@ -125,6 +125,24 @@ def test_near_copies_share_a_class(docs, spark):
     ]
 
 
+def test_near_copies_are_found_among_texts_with_a_common_template(spark):
+    """Most texts share only the template; a few have a near copy, which comes after all of them."""
+    rng = random.Random(7)
+
+    def own(n):
+        return [f"{rng.getrandbits(40):x}" for _ in range(n)]
+
+    template = own(300)
+    texts = [template + own(50) for _ in range(120)]
+    planted = [template + own(50) for _ in range(30)]
+    texts += planted + [text[:-35] + own(35) for text in planted]
+    bags = [neardups.shingles(" ".join(text).encode()) for text in texts]
+    assert neardups.overlap(bags[0], bags[1]) < neardups.SIMILARITY < neardups.overlap(bags[120], bags[150])
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    classes = {doc: own for doc, (own,) in by_id(neardups.group_near_copies(table), "class_id").items()}
+    assert classes == {i: i - 30 if i >= 150 else i for i in range(180)}
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(1)
     a = (np.arange(1, 150, dtype=np.uint64), rng.integers(1, 9, 149))

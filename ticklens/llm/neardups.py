@@ -4,6 +4,8 @@ A document is the multiset of its runs of five words.  BagMinHash signatures
 agree in a share of their values that estimates how much two multisets overlap.
 Documents that agree in a band of values are compared with the first document
 of that band, and a link stands only if the multisets themselves overlap enough.
+Documents that share a first document but are still in different groups are then
+compared with each other, wherever they have one of their rarest runs in common.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ BAND = 5
 LONGER_BANDS = (8, 12)
 #: A pair is compared in full if its signatures agree this much; chance keeps similar pairs well above.
 PROMISING = 0.6
+#: Runs are counted by hash in so many buckets, to tell rare ones from common ones.
+BUCKETS = 1 << 20
 
 
 def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +108,14 @@ def candidates(texts: DataFrame, length: int) -> DataFrame:
     return bands.join(shared.where("leader < last"), "band").where("leader < id").select("id", "leader").distinct()
 
 
+def promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree enough."""
+    signatures = texts.select("id", "signature")
+    alike = F.aggregate(F.zip_with("signature", "leading", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    both = pairs.join(signatures, "id").join(signatures.toDF("leader", "leading"), "leader")
+    return staged(both.where(alike >= PROMISING * VALUES).select("id", "leader"), "pairs")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """The pairs whose texts' multisets overlap enough."""
     texts = docs.select(F.col("doc_id").alias("id"), F.col(text).alias("text"))
@@ -123,6 +135,75 @@ def verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     return both.select("id", "leader", "text", "leading").mapInArrow(run, "id long, leader long")
 
 
+def crowded(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts (``id``, ``class_id``) that share a leader with texts of another class."""
+    own = F.coalesce("class_id", "id").alias("class_id")
+    members = pairs.join(classes, "id", "left").select("id", "leader", own)
+    mixed_up = members.groupBy("leader").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    return members.join(mixed_up.where("least < most"), "leader", "left_semi").select("id", "class_id").distinct()
+
+
+def occurrences(text: bytes) -> np.ndarray:
+    """A hash for each run of five words; if a run is repeated, each time has a hash of its own."""
+    hashes, counts = shingles(text)
+    earlier = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mixed(np.repeat(hashes, counts) + earlier.astype(np.uint64))
+
+
+def rarest_runs(texts: DataFrame) -> DataFrame:
+    """The rarest runs of each text with their places, as many as it takes for near copies to have one in common.
+
+    All texts order their runs alike, rare ones first.  Near copies share at
+    least SIMILARITY of the larger text's runs, so the first run they share is
+    among its first 1 - SIMILARITY.
+    """
+
+    def count(batches):
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for value in batch.column("text"):
+                np.add.at(counts, occurrences((value.as_py() or "").encode()) % np.uint64(BUCKETS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = counted.toArrow()
+    common = np.zeros(BUCKETS, np.int64)
+    common[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def choose(part):
+        sizes, runs = [], []
+        for value in part.column("text"):
+            found = occurrences((value.as_py() or "").encode())
+            found = found[np.lexsort((found, shared.value[found % np.uint64(BUCKETS)]))]
+            sizes.append(len(found))
+            runs.append(found[: int((1 - SIMILARITY) * len(found) + 1e-6) + 1].view(np.int64))
+        return sizes, runs
+
+    chosen = add_columns(texts, "text", "size long, runs array<long>", lambda: choose, ("text",))
+    return chosen.select("id", "class_id", "size", F.posexplode("runs").alias("place", "run"))
+
+
+def possible_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that can be near copies, by their sizes and rarest runs.
+
+    From the first run that two near copies share, each must have as many runs
+    left as they need in common.  The smaller text has fewer to spare, so only
+    its very first runs are looked up.
+    """
+    runs = staged(rarest_runs(texts), "runs")
+    between = runs.groupBy("run").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    runs = runs.join(between.where("least < most"), "run", "left_semi")
+    share = SIMILARITY / (1 + SIMILARITY)
+    smaller = runs.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6)
+    smaller = smaller.select("run", *(F.col(c).alias(f"other_{c}") for c in ("id", "class_id", "size", "place")))
+    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = left >= share * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = runs.join(smaller, "run").where(enough & F.expr("other_size <= size AND class_id != other_class_id"))
+    return pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("leader")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id (``class_id``) that each linked ``id`` can reach over links (``id``, ``leader``).
 
@@ -156,15 +237,17 @@ def group_near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = staged(signed(docs, text), "signatures")
     known = rows.where("copy IS NOT NULL AND doc_id IS NOT NULL")
     texts = staged(known.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "texts")
-    pairs = staged(candidates(texts, BAND), "pairs")
-    crowded = texts.join(pairs.select("id").union(pairs.select("leader")).distinct(), "id", "left_semi")
+    first = staged(candidates(texts, BAND), "pairs")
+    paired = texts.join(first.select("id").union(first.select("leader")).distinct(), "id", "left_semi")
+    pairs = first
     for length in LONGER_BANDS:
-        pairs = pairs.union(candidates(crowded, length))
-    signatures = texts.select("id", "signature")
-    alike = F.aggregate(F.zip_with("signature", "leading", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    promising = pairs.distinct().join(signatures, "id").join(signatures.toDF("leader", "leading"), "leader")
-    promising = staged(promising.where(alike >= PROMISING * VALUES).select("id", "leader"), "pairs")
-    classes = components(verified(promising, docs, text))
+        pairs = pairs.union(candidates(paired, length))
+    links = verified(promising(pairs.distinct(), texts), docs, text)
+    classes = components(links)
+    bodies = docs.select(F.col("doc_id").alias("id"), F.col(text).alias("text"))
+    crowd = staged(bodies.join(crowded(first, classes), "id"), "crowd")
+    links = verified(promising(possible_pairs(crowd), texts), docs, text)
+    classes = components(classes.toDF("id", "leader").union(links))
     members = texts.select("copy", "id").join(classes, "id", "left")
     members = members.select("copy", F.coalesce("class_id", "id").alias("class_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
