@@ -215,6 +215,11 @@ def test_personal_data_matches_the_plain_patterns():
         assert [s for s in personal.find_spans(text) if s[0] in plain] == want, text
 
 
+def test_logins_of_any_length_are_found():
+    login = "svc:" + "k3y" * 40  # made up for this test
+    assert personal.masked(f"postgres://{login}@db:5432 and ftp://{login}") == f"postgres://[login]@db:5432 and ftp://{login}"
+
+
 def test_masking_leaves_other_text_alone(spark):
     rows = [(1, "Mail jo@mail.example.com or token = 'abcdef0123456789'."), (2, "nothing here"), (3, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")

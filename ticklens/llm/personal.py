@@ -61,7 +61,7 @@ NUMBERS: dict[str, tuple[frozenset, re.Pattern, Callable[[str], bool]]] = {
 
 #: Kinds named by what stands before them: the cues, and what may follow; its first group is the data.
 CUED: dict[str, tuple[tuple[str, ...], re.Pattern]] = {
-    "login": (("://",), re.compile(r"([^\s/@:]{1,64}:[^\s/@]{1,64})@")),
+    "login": (("://",), re.compile(r"([^\s/@:]++:[^\s/@]++)@")),
     "secret": (
         ("token", "secret", "password", "api_key", "apikey"),
         re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_+/=-]{12,})"""),
