@@ -160,9 +160,24 @@ def test_components_of_a_chain_and_a_star(spark):
 def test_token_counts_match_the_library(docs, texts):
     own = Tokenizer.from_file(VOCABULARY)
     want = {d: (len((t or "").encode()), len(own.encode(t or "", add_special_tokens=False).ids)) for d, t in texts}
-    for words_apart in (True, False):
-        assert by_id(tokens.count_tokens(docs, VOCABULARY, words_apart), "n_bytes", "n_tokens") == want
-    assert "".join(tokens.pieces("one two three", 4)) == "one two three"
+    assert by_id(tokens.count_tokens(docs, VOCABULARY), "n_bytes", "n_tokens") == want
+
+
+def test_words_and_pieces_have_the_tokens_of_whole_texts(monkeypatch):
+    """Letters that leave accents behind, lone accents, scripts without spaces, and special tokens."""
+    rng = random.Random(9)
+    odd = ["\u0130", "\u0958", "\ufb2a", "e\u0301", "\u0301", "\u0338", "\u0131", "ß", "½", "\u212a", "Σ", "\u11a8", "\u3000", "\U0002ebf0"]
+    parts = [*odd, *"aBé一がガ가7.!,'。<[ \n\t", "<|endoftext|>", "'s", "la la", " la"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(20_000)]
+    with open(VOCABULARY, "rb") as file:
+        encode = tokens.encoder(".json", file.read())
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 10_000)
+    known = tokens.Words(encode, tuple, lambda parts: sum(parts, ()))
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert known.tokens(text) == tuple(ids), text
+        cut = list(tokens.pieces(text, most=1))
+        assert "".join(cut) == text and sum(encode(cut), []) == ids, text
+    assert len(list(tokens.pieces("一が。" * 100, most=10))) > 20
 
 
 def test_packed_pieces_rebuild_every_document(docs, texts):

@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,19 @@ from pyspark.sql import functions as F
 from ticklens.llm.batches import add_columns, read
 
 PIECE_CHARS = 1 << 20
-KNOWN_WORDS = 700_000
+KNOWN_BYTES = 160 << 20
 TOKEN_LIMIT = 2048
 
+#: Letters that Unicode normalisation and lower-casing turn into letters alone.  Others can leave an accent behind,
+#: such as the capital dotted I, and an accent forms a token with a mark after it.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿぁ-ゖァ-ヺ一-鿿가-힣"
+#: Between such a letter and a mark, where vocabularies of the ``tokenizers`` library start a new token.
+MARK = re.compile(rf"(?<=[{LETTERS}])(?=[!-/:-@\\-`{{-~、。，！？：；])")
+#: As MARK, but not within special tokens such as <|endoftext|>.
+STOP = re.compile(rf"(?<=[{LETTERS}])(?=[.,;:!?、。，！？：；])")
+#: Before a single space between a visible character and a letter, where no vocabulary has a token across.
+SPACE = re.compile(r"(?<=\S) (?=[^\W\d_])")
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(kind: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
@@ -33,19 +44,15 @@ def encoder(kind: str, content: bytes) -> Callable[[list[str]], list[list[int]]]
     return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def pieces(text: str, most: int = PIECE_CHARS, drop_space: bool = False) -> Iterator[str]:
-    """Cut a long text before single spaces between a visible character and a letter, where no token crosses."""
-    start, safe = 0, re.compile(r"(?<=\S) (?=[^\W\d_])")
+def pieces(text: str, kind: str = ".json", most: int = PIECE_CHARS) -> Iterator[str]:
+    """Cut a long text where no token of a vocabulary of this kind crosses; ``sentencepiece`` adds the spaces itself."""
+    start, safe = 0, SPACE if kind == ".model" else re.compile(f"{SPACE.pattern}|{STOP.pattern}")
     while len(text) - start > most and (cut := safe.search(text, start + most)):
         yield text[start : cut.start()]
-        start = cut.end() if drop_space else cut.start()
+        start = cut.end() if kind == ".model" else cut.start()
     yield text[start:]
 
 
-#: Between a letter and a mark, where such vocabularies always start a new token.
-MARK = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\\-`{-~])")
-
-
 class Words(dict):
     """Tokens of words seen before, for vocabularies that drop white space and so encode each word by itself.
 
@@ -55,20 +62,26 @@ class Words(dict):
 
     def __init__(self, encode: Callable, value: Callable, join: Callable):
         self.encode, self.value, self.join = encode, value, join
+        self.bytes = 0
+
+    def learn(self, words: list[str], values: Iterable) -> None:
+        for word, value in zip(words, values, strict=True):
+            self[word] = value
+            self.bytes += sys.getsizeof(word) + sys.getsizeof(value) + 100
 
     def split(self, text: str) -> list[str]:
         """The words of a text, with an entry here for each."""
         words = text.replace("\n", " ").split(" ")
-        if len(self) > KNOWN_WORDS:
+        if self.bytes > KNOWN_BYTES:
             self.clear()
+            self.bytes = 0
         if new := [w for w in set(words) if w not in self]:
             # Brackets can belong to special tokens, which stay whole.
             parts = [[w] if "<" in w or "[" in w else MARK.split(w) for w in new]
             if unseen := [p for p in {p for own in parts for p in own} if p not in self]:
-                self.update(zip(unseen, map(self.value, self.encode(unseen)), strict=True))
-            for word, own in zip(new, parts, strict=True):
-                if len(own) > 1:
-                    self[word] = self.join(map(self.__getitem__, own))
+                self.learn(unseen, map(self.value, self.encode(unseen)))
+            cut = [(word, own) for word, own in zip(new, parts, strict=True) if len(own) > 1]
+            self.learn([word for word, _ in cut], (self.join(map(self.__getitem__, own)) for _, own in cut))
         return words
 
     def tokens(self, text: str):
@@ -88,33 +101,41 @@ def vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast((os.path.splitext(path)[1], file.read()))
 
 
-def count_tokens(docs: DataFrame, path: str, words_apart: bool, text: str = "text") -> DataFrame:
+def lengths(encode: Callable, texts: Iterable[str], kind: str) -> list[int]:
+    """The number of tokens of each text; texts are encoded in batches of about a million characters."""
+    batch, owners, size, counts = [], [], 0, []
+    for i, text in enumerate(texts):
+        counts.append(0)
+        for piece in pieces(text, kind):
+            batch.append(piece)
+            owners.append(i)
+            size += len(piece)
+            if size >= PIECE_CHARS:
+                for owner, ids in zip(owners, encode(batch), strict=True):
+                    counts[owner] += len(ids)
+                batch, owners, size = [], [], 0
+    for owner, ids in zip(owners, encode(batch), strict=True):
+        counts[owner] += len(ids)
+    return counts
+
+
+def count_tokens(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Documents with the size of their text: ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    ``path`` is a ``tokenizers`` JSON file or a ``sentencepiece`` model.  Set
-    ``words_apart`` only for a vocabulary that drops white space: then a word's
-    tokens don't depend on its neighbours and each distinct word is encoded
-    once.  Otherwise texts are encoded in batches balanced by bytes, long ones
-    in pieces cut where no token can cross.  Only lengths leave the Python
-    workers.  A null text counts as empty.  Columns of ``docs`` stay, except
-    any named like a result.
+    ``path`` is a ``tokenizers`` JSON file or a ``sentencepiece`` model.  Texts
+    are encoded in batches balanced by size, long ones in pieces cut where no
+    token can cross, and only lengths leave the Python workers.  A null text
+    counts as empty.  Columns of ``docs`` stay, except any named like a result.
     """
     sent = vocabulary(docs.sparkSession, path)
 
     def prepare():
         kind, content = sent.value
         encode = encoder(kind, content)
-        known = known_words(kind, content, len, sum) if words_apart else None
 
         def compute(part):
             texts = [t or "" for t in part.column(text).to_pylist()]
-            if known is None:
-                parts = [list(pieces(t, drop_space=kind == ".model")) for t in texts]
-                lengths = iter([len(ids) for ids in encode([p for own in parts for p in own])])
-                counts = [sum(next(lengths) for _ in own) for own in parts]
-            else:
-                counts = [known.tokens(t) for t in texts]
-            return [len(t.encode()) for t in texts], counts
+            return [len(t.encode()) for t in texts], lengths(encode, texts, kind)
 
         return compute
 
@@ -129,5 +150,5 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    counted = count_tokens(docs, path, words_apart=True)
+    counted = count_tokens(docs, path)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
