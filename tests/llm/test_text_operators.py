@@ -143,6 +143,21 @@ def test_near_copies_are_found_among_texts_with_a_common_template(spark):
     assert classes == {i: i - 30 if i >= 150 else i for i in range(180)}
 
 
+def test_possible_pairs_hold_all_near_copies_of_different_classes(spark):
+    """One large class shares its rarest runs with members of others."""
+    rng = random.Random(11)
+    shared = [f"{rng.getrandbits(40):x}" for _ in range(100)]
+    texts = [[*shared[: 100 - i % 30], *(f"{rng.getrandbits(40):x}" for _ in range(i % 30))] for i in range(90)]
+    classes = [0 if i < 50 else rng.randrange(1, 5) for i in range(90)]
+    crowd = [(i, " ".join(text), own) for i, (text, own) in enumerate(zip(texts, classes, strict=True))]
+    found = neardups.possible_pairs(spark.createDataFrame(crowd, "id long, text string, class_id long"))
+    pairs = {(r.leader, r.id) for r in found.collect()}
+    bags = [neardups.shingles(text.encode()) for _, text, _ in crowd]
+    near = {(i, j) for j in range(90) for i in range(j) if neardups.overlap(bags[i], bags[j]) >= neardups.SIMILARITY}
+    assert {(i, j) for i, j in near if classes[i] != classes[j]} <= pairs
+    assert all(classes[i] != classes[j] for i, j in pairs)
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(1)
     a = (np.arange(1, 150, dtype=np.uint64), rng.integers(1, 9, 149))

@@ -193,14 +193,18 @@ def possible_pairs(texts: DataFrame) -> DataFrame:
     its very first runs are looked up.
     """
     runs = staged(rarest_runs(texts), "runs")
-    between = runs.groupBy("run").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-    runs = runs.join(between.where("least < most"), "run", "left_semi")
+    # No pair lies within a class, so of each run's largest class only pairs with other classes are formed.
+    classes = runs.groupBy("run", "class_id").agg(F.count("*").alias("n")).groupBy("run")
+    largest = classes.agg(F.max(F.struct("n", "class_id")).alias("most"), F.count("*").alias("classes"))
+    runs = runs.join(largest.where("classes > 1").select("run", F.col("most.class_id").alias("largest")), "run")
     share = SIMILARITY / (1 + SIMILARITY)
     smaller = runs.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6)
-    smaller = smaller.select("run", *(F.col(c).alias(f"other_{c}") for c in ("id", "class_id", "size", "place")))
+    smaller = smaller.select("run", *(F.col(c).alias(f"other_{c}") for c in ("id", "class_id", "size", "place", "largest")))
     left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     enough = left >= share * (F.col("size") + F.col("other_size")) - 1e-6
-    pairs = runs.join(smaller, "run").where(enough & F.expr("other_size <= size AND class_id != other_class_id"))
+    outside = runs.join(smaller.where("other_class_id != other_largest"), "run")
+    inside = runs.where("class_id != largest").join(smaller.where("other_class_id = other_largest"), "run")
+    pairs = outside.union(inside).where(enough & F.expr("other_size <= size AND class_id != other_class_id"))
     return pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("leader")).distinct()
 
 
