@@ -1,6 +1,5 @@
-"""Snapshot stores: batches apply once, in any order, across restarts."""
+"""Tables kept current by batches: batches count once, in any order, however often they run."""
 
-import os
 import random
 
 import pytest
@@ -9,99 +8,41 @@ from pyspark.sql import functions as F
 from ticklens.operators.hourly import group_by_hour
 from ticklens.operators.quality import latest_per_trade
 from ticklens.plans import incremental
-from ticklens.sources.snapshots import SnapshotTable
 from ticklens.sources.ticks import read_tick_folder, read_trades
 
 
-def _close(a, b):
-    return all(
-        (x is None and y is None) or (x is not None and y is not None and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
-        for x, y in zip(a, b)
-    )
+def totals(df):
+    return {r.HourOfDay: pytest.approx(tuple(r)[1:]) for r in df.collect()}
 
 
-def test_summary_folds_each_batch_once(spark, sf001, scratch):
+def test_summary_counts_each_batch_once(spark, sf001, scratch):
     ticks = read_tick_folder(spark, sf001).select("SaleDateTime", "Price", "Quantity", "SaleValue")
     parts = ticks.randomSplit([1.0, 1.0, 1.0], seed=3)
-    store = f"{scratch}/summary"
-    incremental.fold_ticks_into_summary(spark, store, "b0", parts[0])
-    incremental.fold_ticks_into_summary(spark, store, "b0", parts[0])  # replay
-    # A new handle on the same folder, as after a restart.
-    assert SnapshotTable(spark, store, incremental.SUMMARY_SCHEMA).latest().batches == ("b0",)
-    for i in (1, 2):
-        incremental.fold_ticks_into_summary(spark, store, f"b{i}", parts[i])
-    got = {r.HourOfDay: tuple(r)[1:] for r in incremental.read_summary(spark, store).collect()}
-    want = {r.HourOfDay: tuple(r)[1:] for r in group_by_hour(ticks).collect()}
-    assert got.keys() == want.keys()
-    assert all(_close(got[h], want[h]) for h in want)
+    assert incremental.read_summary(spark, f"{scratch}/summary").count() == 0
+    for i in (0, 0, 1, 2, 1):  # two batches run again
+        incremental.add_ticks_to_summary(spark, f"{scratch}/summary", f"b{i}", parts[i])
+    want = totals(group_by_hour(ticks))
+    assert {r.HourOfDay: tuple(r)[1:] for r in incremental.read_summary(spark, f"{scratch}/summary").collect()} == want
+    # The summary is also written out after each batch.
+    assert {r.HourOfDay: tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/summary/summary").collect()} == want
 
 
-def test_trade_store_is_independent_of_batch_order(spark, sf001, scratch):
+def test_trades_do_not_depend_on_the_order_of_batches(spark, sf001, scratch):
     trades = read_trades(spark, sf001)
     parts = trades.randomSplit([1.0] * 4, seed=9)
-    order = list(range(4))
+    order = [*range(4), 2]
     random.Random(2).shuffle(order)
-    store = f"{scratch}/trades"
-    width = 2_000  # small ranges, so batches touch and skip several of them
     for i in order:
-        incremental.merge_batch_into_trade_store(spark, store, f"b{i}", parts[i], width)
-    incremental.merge_batch_into_trade_store(spark, store, f"b{order[0]}", parts[order[0]], width)
-    stored = incremental.read_trade_store(spark, store, width)
-    assert len(incremental.trade_store(spark, store, width).latest().parts) > 3
-    expected = latest_per_trade(trades).select(*stored.columns)
+        incremental.add_trades(f"{scratch}/trades", f"b{i}", parts[i])
+    stored = incremental.read_trades_stored(spark, f"{scratch}/trades")
+    expected = latest_per_trade(trades).select(stored.columns)
     assert stored.count() == expected.count() == trades.select("TradeId").distinct().count()
     assert stored.exceptAll(expected).count() == 0
 
 
-def test_uncommitted_version_is_ignored(spark, scratch):
-    schema = incremental.SUMMARY_SCHEMA
-    table = SnapshotTable(spark, f"{scratch}/t", schema)
-    rows = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 1.0)], schema)
-    table.apply(["a"], lambda _: rows)
-    # A crashed attempt: data written for version 2 but never committed.
-    rows.write.parquet(f"{table.root}/data/v00000002-stopped")
-    assert table.latest().version == 1
-    table.apply(["b"], lambda stored: stored.withColumn("TotalQuantity", F.lit(5.0)))
-    assert table.latest().version == 2
-    assert table.read().first().TotalQuantity == 5.0
-
-
-def test_trade_store_rewrites_only_touched_ranges(spark, sf001, scratch):
-    trades = read_trades(spark, sf001)
-    store = f"{scratch}/ranges"
-    width = 5_000
-    first = incremental.merge_batch_into_trade_store(spark, store, "all", trades, width)
-    # A later batch of corrections for a handful of recent trades (made-up quantities).
-    recent = trades.orderBy(F.col("TradeId").desc()).limit(3).withColumn(
-        "ReceivedAt", F.col("ReceivedAt") + F.expr("INTERVAL 1 DAY")
-    ).withColumn("Quantity", F.lit(12345.0))
-    second = incremental.merge_batch_into_trade_store(spark, store, "fix", recent, width)
-    changed = {p for p, v in second.parts.items() if v != first.parts.get(p)}
-    assert len(changed) == 1 and set(second.parts) == set(first.parts)
-    stored = incremental.read_trade_store(spark, store, width)
-    assert stored.count() == trades.select("TradeId").distinct().count()
-    assert stored.where(F.col("Quantity") == 12345.0).count() == 3
-    # Replaying the batch is skipped.
-    assert incremental.merge_batch_into_trade_store(spark, store, "fix", recent, width).version == second.version
-
-
-def test_replacing_a_summary_again_changes_nothing(spark, scratch):
-    schema = incremental.SUMMARY_SCHEMA
-    table = SnapshotTable(spark, f"{scratch}/t", schema)
-    rows = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 1.0)], schema)
-    table.apply(["a"], lambda _: rows)
-    for _ in range(2):
-        table.replace(rows)
-    assert table.latest().batches == ("a",)
-    assert table.read().collect() == rows.collect()
-
-
-def test_trade_store_keeps_its_range_width_and_few_files(spark, sf001, scratch):
-    trades = read_trades(spark, sf001)
-    store = f"{scratch}/trades"
-    commit = incremental.merge_batch_into_trade_store(spark, store, None, trades.repartition(8), 5_000)
-    for part, folder in commit.parts.items():
-        files = os.listdir(f"{scratch}/trades/data/{folder}/_range={part}")
-        assert len([f for f in files if f.endswith(".parquet")]) == 1
-    with pytest.raises(ValueError, match="ranges of 5000"):
-        incremental.merge_batch_into_trade_store(spark, store, None, trades, 4_000)
+def test_an_earlier_message_does_not_replace_a_later_one(spark, sf0001, scratch):
+    trades = read_trades(spark, sf0001).where("TradeId IS NOT NULL").limit(5).cache()
+    later = trades.withColumn("ReceivedAt", F.expr("ReceivedAt + INTERVAL 1 DAY")).withColumn("Quantity", F.lit(12345.0))
+    incremental.add_trades(f"{scratch}/trades", "late", later)
+    incremental.add_trades(f"{scratch}/trades", "early", trades)
+    assert {r.Quantity for r in incremental.read_trades_stored(spark, f"{scratch}/trades").collect()} == {12345.0}

@@ -1,31 +0,0 @@
-"""Column expressions shared by the operators."""
-
-from ticklens.functions.timeconv import (
-    NANOS_PER_SECOND,
-    VALID_TIME_FLOOR_NANOS,
-    bar_start,
-    epoch_seconds,
-    floor_div,
-    hour_from_datetime_string,
-    hour_of_day,
-    local_date,
-    local_datetime_string,
-    local_wall_time,
-    sale_time,
-    utc_wall_time,
-)
-
-__all__ = [
-    "NANOS_PER_SECOND",
-    "VALID_TIME_FLOOR_NANOS",
-    "bar_start",
-    "epoch_seconds",
-    "floor_div",
-    "hour_from_datetime_string",
-    "hour_of_day",
-    "local_date",
-    "local_datetime_string",
-    "local_wall_time",
-    "sale_time",
-    "utc_wall_time",
-]

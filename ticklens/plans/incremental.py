@@ -1,18 +1,15 @@
-"""Stored results kept current by folding in new batches of tick files exactly once.
+"""Stored results kept current by adding new batches of tick files exactly once.
 
-Two stores are maintained this way:
+Two tables are maintained this way:
 
-* an hour-of-day summary: each batch is summarised on its own (map-side
-  partial aggregation over the batch only) and the at most 25 new rows are
-  combined with the stored ones, so the cost of a batch does not grow with
-  the history;
-* a trade table keyed by trade id: each batch's messages are merged with the
-  stored trades of the TradeId ranges the batch touches and, per trade id,
-  the message received last is kept.
+* an hour-of-day summary: each batch is summarised on its own, so its cost
+  does not grow with the history, and the sums of all batches (at most 25 rows
+  each) are combined on reading;
+* a table of trades: each batch keeps the latest message of each of its trades,
+  and reading takes the latest over all batches.
 
-Both commit versions through snapshot tables (:mod:`ticklens.sources.snapshots`),
-so a replayed batch changes nothing and a restarted run neither loses nor
-doubles a batch.
+A batch is a partition of its table.  Running it again, also after a stop half
+way, replaces that partition and nothing else.
 """
 
 from __future__ import annotations
@@ -24,87 +21,34 @@ from pyspark.sql import types as T
 from ticklens.operators.hourly import group_by_hour
 from ticklens.operators.quality import latest_per_trade
 from ticklens.plans.jobs import SUMMARY_SCHEMA
-from ticklens.sources.snapshots import Commit, RangeCommit, RangeSnapshotTable, SnapshotTable
+from ticklens.sources.batches import read_batches, write_batch
+from ticklens.sources.sinks import write_parquet
 from ticklens.sources.ticks import TICK_SCHEMA
 
-# The trade table keyed by TradeId, TradeId first.
+# The trade table, TradeId first.
 TRADE_STORE_SCHEMA = T.StructType(
     [TICK_SCHEMA["TradeId"], *[f for f in TICK_SCHEMA.fields if f.name != "TradeId"]]
 )
 
 
-def combine_summaries(stored: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge two hour-of-day summaries: sums add, extremes combine, nulls skipped."""
-    return (
-        stored.unionByName(update)
-        .groupBy("HourOfDay")
-        .agg(
-            F.sum("TotalSaleValue").alias("TotalSaleValue"),
-            F.sum("TotalQuantity").alias("TotalQuantity"),
-            F.max("MaxPrice").alias("MaxPrice"),
-            F.min("MinPrice").alias("MinPrice"),
-        )
-    )
+def add_ticks_to_summary(spark: SparkSession, store: str, batch: str, ticks: DataFrame, zone: str = "UTC") -> None:
+    """Add one batch of ticks to the stored hour-of-day summary, and write the new summary to ``<store>/summary``."""
+    write_batch(group_by_hour(ticks, zone).select(SUMMARY_SCHEMA.names), f"{store}/batches", batch)
+    write_parquet(read_summary(spark, store).repartition(1), f"{store}/summary")
 
 
-def summary_store(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, SUMMARY_SCHEMA)
+def read_summary(spark: SparkSession, store: str) -> DataFrame:
+    """The hour-of-day summary of all batches: sums add up, extremes combine, nulls are skipped."""
+    sums = [F.sum(c).alias(c) for c in ("TotalSaleValue", "TotalQuantity")]
+    extremes = [F.max("MaxPrice").alias("MaxPrice"), F.min("MinPrice").alias("MinPrice")]
+    return read_batches(spark, f"{store}/batches", SUMMARY_SCHEMA).groupBy("HourOfDay").agg(*sums, *extremes)
 
 
-def fold_ticks_into_summary(
-    spark: SparkSession, store_root: str, batch_id: str, ticks: DataFrame, zone: str = "UTC"
-) -> Commit:
-    """Fold one batch of ticks into the stored hour-of-day summary, exactly once.
+def add_trades(store: str, batch: str, messages: DataFrame) -> None:
+    """Add one batch of trade messages to the table of trades."""
+    write_batch(latest_per_trade(messages).select(TRADE_STORE_SCHEMA.names), store, batch)
 
-    The new summary version is written after each batch; applying a batch id
-    that is already recorded changes nothing.
-    """
-    store = summary_store(spark, store_root)
-    update = group_by_hour(ticks, zone).select(*[f.name for f in SUMMARY_SCHEMA.fields])
-    return store.apply([batch_id], lambda stored: combine_summaries(stored, update))
 
-
-def read_summary(spark: SparkSession, store_root: str) -> DataFrame:
-    """The latest stored hour-of-day summary."""
-    return summary_store(spark, store_root).read()
-
-
-# Width of the TradeId ranges the trade table is split into.  Trade ids rise
-# with trade time, so a batch of new messages touches a few recent ranges.
-TRADE_ID_RANGE = 10_000_000
-
-
-def trade_store(spark: SparkSession, root: str, range_width: int = TRADE_ID_RANGE) -> RangeSnapshotTable:
-    return RangeSnapshotTable(spark, root, TRADE_STORE_SCHEMA, "TradeId", range_width)
-
-
-def merge_trades(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per trade id, the message received last among the stored row and the new messages.
-
-    The result does not depend on how messages are split into batches or on
-    their order, since it is a maximum by ReceivedAt over all of them, and
-    merging the same messages again changes nothing.
-    """
-    cols = [f.name for f in TRADE_STORE_SCHEMA.fields]
-    return latest_per_trade(stored.select(*cols).unionByName(messages.select(*cols))).select(*cols)
-
-
-def merge_batch_into_trade_store(
-    spark: SparkSession,
-    store_root: str,
-    batch_id: str | None,
-    messages: DataFrame,
-    range_width: int = TRADE_ID_RANGE,
-) -> RangeCommit:
-    """Merge one batch of trade messages into the trade table by TradeId.
-
-    Only the TradeId ranges the batch touches are read and rewritten; a batch
-    id already recorded is skipped.  Without an id the batch is always merged,
-    which changes nothing if it was merged before.
-    """
-    return trade_store(spark, store_root, range_width).apply(batch_id, messages, merge_trades)
-
-
-def read_trade_store(spark: SparkSession, store_root: str, range_width: int = TRADE_ID_RANGE) -> DataFrame:
-    """The latest stored trade table: one row per TradeId."""
-    return trade_store(spark, store_root, range_width).read()
+def read_trades_stored(spark: SparkSession, store: str) -> DataFrame:
+    """One row per TradeId: the message received last, in whatever order and batches messages came."""
+    return latest_per_trade(read_batches(spark, store, TRADE_STORE_SCHEMA)).select(TRADE_STORE_SCHEMA.names)

@@ -1,9 +1,9 @@
 """Small file-system steps on any Hadoop-supported scheme (file, hdfs, s3a, gs).
 
-Spark writes folders of part files; a few outputs need a named single file,
-an atomic replace or a small commit marker.  These steps run on the driver
-through the session's Hadoop file system classes, touch only metadata or a
-few bytes, and work the same on a laptop and on an object store.
+Spark writes folders of part files; a few outputs need a named single file or
+a rename.  These steps run on the driver through the session's Hadoop file
+system classes, touch only metadata, and work the same on a laptop and on an
+object store.
 """
 
 from __future__ import annotations
@@ -99,38 +99,6 @@ def delete_created(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file only if none exists; false when it already did.
-
-    The file is written beside its target under a unique name and then renamed,
-    so a reader never sees it half written.
-    """
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        return False
-    tmp = f"{parent(qualify(spark, path))}/.{basename(path)}.{uuid.uuid4().hex}.tmp"
-    _, tp = _fs_and_path(spark, tmp)
-    out = fs.create(tp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    done = rename(spark, tmp, path)
-    if not done:
-        delete_created(spark, tmp)
-    return done
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Contents of a small text file."""
-    fs, p = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        return _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, where jobs keep working tables.
 

@@ -2,8 +2,7 @@
 
 Summaries are small (at most 25 rows for an hour-of-day summary), so they are
 gathered into one partition only after aggregating; the big input never
-passes through a single task.  Every output is first complete in a staging
-place and then swapped in, so an interrupted run never leaves a partial file.
+passes through a single task.
 """
 
 from __future__ import annotations
@@ -58,8 +57,9 @@ def write_csv_file(df: DataFrame, path: str, order_by: Sequence[str | Column] =
 
     Missing parent folders are created and a bare file name lands in the
     working folder.  The file is written into a staging folder beside the
-    target and then renamed over it, replacing any earlier output in one step:
-    after a crash the target holds either the old or the new complete file.
+    target and then renamed over it.  Where the file system renames in one step,
+    as HDFS and local disks do, the target always holds the old or the new file
+    as a whole; an object store may have neither for a moment.
     """
     spark = df.sparkSession
     target = fs.qualify(spark, path)

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklens.plans.incremental import merge_batch_into_trade_store, read_trade_store
+from ticklens.plans.incremental import add_trades, read_trades_stored
 from ticklens.streaming.common import read_tick_stream, start
 
 
 def trade_upsert_stream(
     spark: SparkSession,
     source_dir: str,
-    store_root: str,
+    store: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge every micro-batch of trade messages into the trade table by TradeId.
+    """Add every micro-batch of trade messages to the table of trades.
 
-    Per trade id the message received last wins, whatever the arrival order;
-    a message received before the stored one does not replace it.  Merging a
-    micro-batch again changes nothing, so neither a replay after a restart nor a
-    new checkpoint on an existing table loses or doubles messages.
+    Per trade id the message received last wins, whatever the order of arrival.
+    A micro-batch is stored under the stream's id, which its checkpoint keeps,
+    and its own number: after a restart it replaces itself, and a new checkpoint
+    on an existing table only adds messages that change nothing.
     """
     messages = read_tick_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into_trade_store(batch.sparkSession, store_root, None, batch)
+    def add(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_trades(store, f"{stream}-{number}", batch)
 
-    writer = messages.writeStream.foreachBatch(merge)
-    return start(writer, spark, checkpoint_dir, available_now)
+    return start(messages.writeStream.foreachBatch(add), spark, checkpoint_dir, available_now)
 
 
-def read_upserted(spark: SparkSession, store_root: str) -> DataFrame:
-    return read_trade_store(spark, store_root)
+def read_upserted(spark: SparkSession, store: str) -> DataFrame:
+    return read_trades_stored(spark, store)
