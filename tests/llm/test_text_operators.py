@@ -185,11 +185,11 @@ def test_words_and_pieces_have_the_tokens_of_whole_texts(monkeypatch):
     parts = [*odd, *"aBé一がガ가7.!,'。<[ \n\t", "<|endoftext|>", "'s", "la la", " la"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(20_000)]
     with open(VOCABULARY, "rb") as file:
-        encode = tokens.encoder(".json", file.read())
+        known = tokens.Words(file.read())
+    encode = known.encode
     monkeypatch.setattr(tokens, "KNOWN_BYTES", 10_000)
-    known = tokens.Words(encode, tuple, lambda parts: sum(parts, ()))
     for text, ids in zip(texts, encode(texts), strict=True):
-        assert known.tokens(text) == tuple(ids), text
+        assert known.tokens(text) == tokens.as_bytes(ids), text
         cut = list(tokens.pieces(text, most=1))
         assert "".join(cut) == text and sum(encode(cut), []) == ids, text
     assert len(list(tokens.pieces("一が。" * 100, most=10))) > 20

@@ -10,28 +10,23 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklens.llm.batches import arrow_types, read, slices, staged
-from ticklens.llm.tokens import known_words, vocabulary
+from ticklens.llm.tokens import as_bytes, known_words, vocabulary
 
 SEQUENCE = 4096
 END_ID = 2
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
 def encoded(docs: DataFrame, path: str, end_id: int = END_ID, text: str = "text") -> DataFrame:
     """Each row's id and tokens, with its task and the number of tokens before it in that task.
 
-    The vocabulary must drop white space, so that words are encoded by themselves.
+    The vocabulary must drop white space and mark the ends of words, so that words are encoded by themselves.
     """
     sent = vocabulary(docs.sparkSession, path)
     chosen = docs.select(F.col("doc_id"), F.col(text).alias("text"))
@@ -39,7 +34,7 @@ def encoded(docs: DataFrame, path: str, end_id: int = END_ID, text: str = "text"
     types = arrow_types(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before, end = known_words(*sent.value, as_bytes, b"".join), 0, as_bytes([end_id])
+        known, before, end = known_words(sent.value[1]), 0, as_bytes([end_id])
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, places = [], []

@@ -8,6 +8,7 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from ticklens.llm.batches import add_columns, read
 
 PIECE_CHARS = 1 << 20
 KNOWN_BYTES = 160 << 20
+#: Unknown words that are encoded as one text.
+AT_ONCE = 100
 TOKEN_LIMIT = 2048
 
 #: Letters that Unicode normalisation and lower-casing turn into letters alone.  Others can leave an accent behind,
@@ -22,6 +25,7 @@ TOKEN_LIMIT = 2048
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿぁ-ゖァ-ヺ一-鿿가-힣"
 #: Between such a letter and a mark, where vocabularies of the ``tokenizers`` library start a new token.
 MARK = re.compile(rf"(?<=[{LETTERS}])(?=[!-/:-@\\-`{{-~、。，！？：；])")
+PLAIN = re.compile(f"[{LETTERS}]+")
 #: As MARK, but not within special tokens such as <|endoftext|>.
 STOP = re.compile(rf"(?<=[{LETTERS}])(?=[.,;:!?、。，！？：；])")
 #: Before a single space between a visible character and a letter, where no vocabulary has a token across.
@@ -53,21 +57,32 @@ def pieces(text: str, kind: str = ".json", most: int = PIECE_CHARS) -> Iterator[
     yield text[start:]
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    return np.array(ids, "<u4").tobytes()
+
+
 class Words(dict):
-    """Tokens of words seen before, for vocabularies that drop white space and so encode each word by itself.
+    """Tokens, as bytes, of words seen before, for a vocabulary that drops white space and marks the ends of words."""
 
-    ``value`` turns a word's ids into what is kept of them, and ``join`` puts
-    the values of a word's parts together.
-    """
+    def __init__(self, content: bytes):
+        from tokenizers import Tokenizer
+
+        self.encode, self.bytes = encoder(".json", content), 0
+        vocabulary = Tokenizer.from_str(content.decode()).get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __init__(self, encode: Callable, value: Callable, join: Callable):
-        self.encode, self.value, self.join = encode, value, join
-        self.bytes = 0
+    def learn(self, words: list[str], values: list[bytes]) -> None:
+        self.update(zip(words, values, strict=True))
+        self.bytes += sum(map(sys.getsizeof, words)) + sum(map(sys.getsizeof, values)) + 100 * len(words)
 
-    def learn(self, words: list[str], values: Iterable) -> None:
-        for word, value in zip(words, values, strict=True):
-            self[word] = value
-            self.bytes += sys.getsizeof(word) + sys.getsizeof(value) + 100
+    def learn_plain(self, words: list[str]) -> None:
+        """Words of LETTERS alone end exactly once, so many can be encoded as one text."""
+        texts = [" ".join(words[i : i + AT_ONCE]) for i in range(0, len(words), AT_ONCE)]
+        ids = np.array([i for own in self.encode(texts) for i in own], "<u4")
+        stops, data = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
+        self.learn(words, [data[i:j] for i, j in zip([0, *stops], stops)])
 
     def split(self, text: str) -> list[str]:
         """The words of a text, with an entry here for each."""
@@ -78,21 +93,24 @@ class Words(dict):
         if new := [w for w in set(words) if w not in self]:
             # Brackets can belong to special tokens, which stay whole.
             parts = [[w] if "<" in w or "[" in w else MARK.split(w) for w in new]
-            if unseen := [p for p in {p for own in parts for p in own} if p not in self]:
-                self.learn(unseen, map(self.value, self.encode(unseen)))
+            unseen = [p for p in {p for own in parts for p in own} if p not in self]
+            plain = set(filter(PLAIN.fullmatch, unseen))
+            self.learn_plain(list(plain))
+            others = [p for p in unseen if p not in plain]
+            self.learn(others, list(map(as_bytes, self.encode(others))))
             cut = [(word, own) for word, own in zip(new, parts, strict=True) if len(own) > 1]
-            self.learn([word for word, _ in cut], (self.join(map(self.__getitem__, own)) for _, own in cut))
+            self.learn([word for word, _ in cut], [b"".join(map(self.__getitem__, own)) for _, own in cut])
         return words
 
-    def tokens(self, text: str):
-        """The joined values of all words of a text, long ones taken in pieces."""
-        return self.join(self.join(map(self.__getitem__, self.split(p))) for p in pieces(text))
+    def tokens(self, text: str) -> bytes:
+        """The tokens of a whole text, long ones taken in pieces."""
+        return b"".join(b"".join(map(self.__getitem__, self.split(p))) for p in pieces(text))
 
 
 @functools.lru_cache(maxsize=2)
-def known_words(kind: str, content: bytes, value: Callable, join: Callable) -> Words:
+def known_words(content: bytes) -> Words:
     """One memory of words for each Python worker, kept over its tasks."""
-    return Words(encoder(kind, content), value, join)
+    return Words(content)
 
 
 def vocabulary(spark: SparkSession, path: str):
