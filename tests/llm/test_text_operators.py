@@ -279,15 +279,40 @@ def test_url_rules(spark):
     }
 
 
-def test_cascade_is_exact_where_one_filter_is_not(spark, monkeypatch):
-    monkeypatch.setattr(urls, "BITS_PER_KEY", 2)
+@pytest.mark.parametrize("limits", [{"BITS_PER_KEY": 2}, {"MOST_BYTES": 100}])
+def test_cascade_is_exact_where_one_filter_is_not(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(urls, name, value)
     listed = spark.range(400).select(F.concat(F.lit("k"), "id").alias("key"))
     corpus = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key"))
     cascade = urls.build_cascade(listed, corpus)
-    assert len(cascade.levels) > 2
+    assert len(cascade.levels) > 2 and all(len(level.bits) <= urls.MOST_BYTES + 8 for level in cascade.levels)
     assert all((f"k{i}" in cascade) == (i < 400) for i in range(3000))
 
 
+def test_random_urls_match_a_loop_over_the_rules(spark):
+    rng = random.Random(12)
+    host = lambda: ".".join(rng.choices(["a", "b", "com", "net"], k=rng.randrange(1, 4)))
+    path = lambda: "".join(rng.choices(["/", "/x", "y/"], k=rng.randrange(3)))
+    listed = {host() + rng.choice(["/", "/x", "/x/y/", ""]): rng.choice(["allow", "block"]) for _ in range(25)}
+    pages = [(i, host(), path()) for i in range(400)]
+    pages = [(i, h, p if p.startswith("/") or not p else f"/{p}") for i, h, p in pages]
+    want = {}
+    for i, h, p in pages:
+        fits = []
+        for key in listed:
+            top, slash, rest = key.partition("/")
+            if f".{h}".endswith(f".{top}") and p.startswith(slash + rest):
+                fits.append(key)
+        rule = max(fits, key=len, default=None)
+        want[i] = (rule, listed.get(rule, "allow"), len(fits) > 1 and sorted(map(len, fits))[-2] == len(rule))
+    table = spark.createDataFrame([(i, f"http://{h}{p}?q") for i, h, p in pages], "doc_id long, url string")
+    rules = spark.createDataFrame(list(listed.items()), "key string, action string")
+    found = by_id(urls.judge_urls(table, rules), "rule", "verdict")
+    # Of two fitting rules of one length, either may count.
+    assert all(found[i] == (rule, verdict) for i, (rule, verdict, tie) in want.items() if not tie)
+
+
 def test_winnowing_keeps_a_hash_of_every_long_match():
     rng = random.Random(6)
     shared = "".join(rng.choices("abcdefgh ", k=fingerprints.GRAM + fingerprints.WINDOW - 1))
@@ -324,12 +349,31 @@ def test_archives_give_back_every_page(spark, scratch):
     assert records.where("record_id = 'urn:page:2'").first().payload.decode() == html
 
 
-def test_archives_stay_near_the_wanted_size(spark, scratch):
-    table = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "concat(id, repeat('x', 5000)) AS html").coalesce(1)
+def test_archives_stay_below_the_wanted_size(spark, scratch):
+    """Many small pages, then large ones, and one that is larger than an archive."""
+    size = "CASE WHEN id < 2000 THEN 5 WHEN id = 2050 THEN 300000 ELSE 20000 END"
+    table = spark.range(2100).selectExpr("id AS page_id", "'u' AS url", f"concat(id, repeat('x', {size})) AS html").coalesce(1)
     warc.write_archives(table, f"{scratch}/archives", archive_bytes=100_000)
     records = warc.read_archives(spark, f"{scratch}/archives")
-    sizes = [r[1] for r in records.groupBy("archive").agg(F.sum("length")).collect()]
-    assert records.count() == 200 and len(sizes) > 9 and max(sizes) < 120_000
+    sizes = sorted(r[1] for r in records.groupBy("archive").agg(F.sum("length")).collect())
+    assert records.where("problem IS NULL").count() == 2100 and sizes[-1] > 300_000 and sizes[-2] <= 100_100
+
+
+def test_archived_pages_match_plain_counts(spark, scratch):
+    rng = random.Random(13)
+    pages = [(i, f"http://h/{i}", rng.choice([None, "", "a", "é", "long " * 9, str(i)])) for i in rng.sample(range(1000), 200)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    warc.write_archives(table, f"{scratch}/archives")
+    found = warc.archived_pages(warc.read_archives(spark, f"{scratch}/archives"))
+    last = {}
+    for page, _, html in pages:
+        last[html or ""] = max(page, last.get(html or "", 0))
+    got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in found.collect()}
+    assert got == {
+        page: (len(t.encode()), "response" if last[t] == page else "revisit", None if last[t] == page else last[t])
+        for page, _, html in pages
+        for t in [html or ""]
+    }
 
 
 def test_damaged_archives_lose_only_the_damaged_records():

@@ -22,6 +22,9 @@ WINDOW = 256
 WINDOWS_AT_ONCE = 256
 SAMPLE_ROWS = 6000
 EPOCHS = 8
+BATCH = 64
+#: Small samples are gone through more often, until the network has made so many steps.
+LEAST_STEPS = 400
 UNKNOWN = "und"
 
 
@@ -81,8 +84,9 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = EPOCHS, seed: int =
     weights = [rng.normal(0, 0.3, s).astype(np.float32) if len(s) > 1 else np.zeros(s, np.float32) for s in shapes]
     weights[1] *= sees
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 64)):
+    batches = max(1, len(windows) // BATCH)
+    for _ in range(max(epochs, -(-LEAST_STEPS // batches))):
+        for rows in np.array_split(rng.permutation(len(windows)), batches):
             net = Network(languages, *weights)
             patches = net.patches(windows[rows])
             pooled, answers = net.pooled(patches)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.batches import add_columns, read, staged
+from ticklens.llm.bits import bit_array
 
 BITS_PER_KEY = 8
-HASHES = 5
+#: Filters never take more.  Very long lists get fewer bits a key: their cascades have more levels, not more mistakes.
 MOST_BYTES = 256 << 20
 
 #: Keys and what becomes of pages under them.
@@ -35,43 +36,48 @@ RULES = {
 }
 
 
+@dataclass
+class Bloom:
+    """A bit array in which each key sets some bits, at places that depend on the filter's depth in its cascade."""
+
+    depth: int
+    hashes: int
+    size: int
+    bits: np.ndarray | None = None
+
+    def places(self, key: str) -> Iterator[int]:
+        both = xxhash.xxh3_64_intdigest(key.encode(), seed=self.depth)
+        return ((both + i * ((both >> 32) | 1)) % self.size for i in range(self.hashes))
+
+    def __contains__(self, key: str) -> bool:
+        return all(self.bits[p >> 3] >> (p & 7) & 1 for p in self.places(key))
+
+
 @dataclass
 class Cascade:
-    """Bloom filters, each as a bit array; membership holds for the keys the cascade was built over."""
+    """Bloom filters of which each corrects the one before; right for all keys that the cascade was built over."""
 
-    levels: list[np.ndarray] = field(default_factory=list)
+    levels: list[Bloom] = field(default_factory=list)
 
     def __contains__(self, key: str) -> bool:
-        for depth, bits in enumerate(self.levels):
-            if not all(bits[p >> 3] >> (p & 7) & 1 for p in places(key, depth, 8 * len(bits))):
+        for depth, level in enumerate(self.levels):
+            if key not in level:
                 return depth % 2 == 1
         return len(self.levels) % 2 == 1
 
 
-def places(key: str, depth: int, size: int) -> Iterator[int]:
-    """The bits that a key sets in the filter at some depth."""
-    both = xxhash.xxh3_64_intdigest(key.encode(), seed=depth)
-    return ((both + i * ((both >> 32) | 1)) % size for i in range(HASHES))
-
-
-def bloom_filter(keys: DataFrame, depth: int) -> np.ndarray:
-    """Bits of all keys: each task sets its own, and their union is formed task by task."""
-    size = max(64, math.ceil(keys.count() * BITS_PER_KEY / 8))
-    if size > MOST_BYTES:
-        raise ValueError(f"A filter over these keys takes {size} bytes, over {MOST_BYTES}; split the list by host.")
+def bloom_filter(keys: DataFrame, depth: int) -> Bloom:
+    """A filter with all values of ``key``."""
+    n = max(1, keys.count())
+    size = min(8 * MOST_BYTES, max(512, n * BITS_PER_KEY))
+    made = Bloom(depth, max(1, round(math.log(2) * min(BITS_PER_KEY, size / n))), size)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(size, np.uint8)
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key in batch.column("key"):
-                for p in places(key.as_py(), depth, 8 * size):
-                    bits[p >> 3] |= 1 << (p & 7)
-        yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], names=["bits"])
+            found = [p for key in batch.column("key").to_pylist() for p in made.places(key)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["position"])
 
-    union = np.zeros(size, np.uint8)
-    for row in keys.mapInArrow(fill, "bits binary").toLocalIterator():
-        union |= np.frombuffer(row.bits, np.uint8)
-    return union
+    return replace(made, bits=bit_array(keys.mapInArrow(positions, "position long"), size))
 
 
 def build_cascade(listed: DataFrame, corpus: DataFrame) -> Cascade:
@@ -79,17 +85,12 @@ def build_cascade(listed: DataFrame, corpus: DataFrame) -> Cascade:
     cascade = Cascade()
     inside, outside = listed, corpus.join(listed, "key", "left_anti")
     while not cascade.levels or not inside.isEmpty():
-        depth = len(cascade.levels)
-        cascade.levels.append(bloom_filter(inside, depth))
-        bits = cascade.levels[-1]
+        level = bloom_filter(inside, len(cascade.levels))
+        cascade.levels.append(level)
 
-        def passes(batches, depth=depth, bits=bits):
+        def passes(batches, level=level):
             for batch in batches:
-                hit = [
-                    all(bits[p >> 3] >> (p & 7) & 1 for p in places(key.as_py(), depth, 8 * len(bits)))
-                    for key in batch.column("key")
-                ]
-                yield batch.filter(pa.array(hit, pa.bool_()))
+                yield batch.filter(pa.array([key in level for key in batch.column("key").to_pylist()], pa.bool_()))
 
         inside, outside = staged(outside.mapInArrow(passes, "key string"), "keys"), inside
     return cascade

@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklens.llm.batches import add_columns, arrow_types, staged
+from ticklens.llm.batches import arrow_types, staged
 
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
 STARTS = re.compile(VERSION.pattern + b"|" + re.escape(GZIP))
 CHUNK = 1 << 20
-ARCHIVE_BYTES = 64 << 20
-#: About as many bytes as a record has besides its payload.
-HEADERS = 600
+ARCHIVE_BYTES = 32 << 20
 RECORD_ID = "urn:page:"
 RECORDS = (
     "archive string, offset long, length long, problem string, type string, record_id string, uri string, "
@@ -60,9 +58,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest id holds the payload and the others refer to it.  A null payload is
     empty, a null URL is left out, and rows without an id never refer to others.
-    Other columns of ``pages`` are ignored.  A task starts a new archive after as
-    many pages as take ``archive_bytes`` on average, so that each can be read as
-    a whole.
+    Other columns of ``pages`` are ignored.  An archive has at most
+    ``archive_bytes``, or a single larger record, so that each can be read as a
+    whole.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"))
@@ -74,15 +72,23 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
     known = pages.join(staged(revisits, "revisits"), ["page_id", "sha1"], "left")
     texts = known.select(F.col("page_id").cast("string"), "url", "html", F.col("original").cast("string"))
 
-    def compute(part):
-        columns = (part.column(c) for c in ("page_id", "url", "html", "original"))
-        return [[record(*(value.as_py() for value in row)) for row in zip(*columns, strict=True)]]
-
-    leave_out = ("page_id", "url", "html", "original")
-    records = add_columns(texts, "html", "value string", lambda: compute, leave_out)
-    average = pages.agg(F.avg(F.octet_length(html))).first()[0] or 0
-    most = max(1, int(archive_bytes / (average + HEADERS)))
-    records.write.option("maxRecordsPerFile", most).text(folder, lineSep=END)
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        whole = lambda: pa.RecordBatch.from_arrays([pa.array([END.encode().join(held)]).cast(pa.string())], names=["value"])
+        for batch in batches:
+            columns = (batch.column(c) for c in ("page_id", "url", "html", "original"))
+            for row in zip(*columns, strict=True):
+                data = record(*(value.as_py() for value in row)).encode()
+                if held and size + len(data) > archive_bytes:
+                    yield whole()
+                    held, size = [], 0
+                held.append(data)
+                size += len(data) + len(END)
+        if held:
+            yield whole()
+
+    # A row is an archive, and goes to a file of its own.
+    texts.mapInArrow(archives, "value string").write.option("maxRecordsPerFile", 1).text(folder, lineSep=END)
 
 
 @dataclass
