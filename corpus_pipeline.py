@@ -16,17 +16,34 @@ from ticklens.llm import decontaminate, language, neardups, packing, personal
 from ticklens.llm.batches import read, staged
 
 
+#: The language stage asks for half the score that all but one in a thousand labelled documents reach.
+USUAL, SHARE = 0.001, 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without letters go."""
-    found = language.identify_languages(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Documents in one of the languages that the table's labels name.
+
+    Null texts and texts without letters go, and so do those that the network is
+    much less sure of than of labelled texts that it hasn't seen.
+    """
+    unseen = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
+    network = language.train(docs.where(~unseen))
+    labelled = language.identify_languages(docs.where(unseen & F.col("lang").isNotNull()).select("lang", "text"), network)
+    right = labelled.where("lang_pred = lang")
+    least = SHARE * (right.agg(F.percentile_approx("score", USUAL, 10_000)).first()[0] or 0.0)
+    found = language.identify_languages(docs, network)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of copies and near copies."""
-    groups = neardups.group_near_copies(docs)
+    """The document with the smallest id of each group of copies and near copies; one row, if several have that id."""
+    groups = staged(neardups.group_near_copies(docs), "groups")
     surplus = staged(groups.where("doc_id > class_id").select("doc_id").distinct(), "surplus")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    again = groups.where("doc_id = class_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    again = staged(again.select("doc_id"), "repeated")
+    kept = docs.join(surplus, "doc_id", "left_anti")
+    once = kept.join(again, "doc_id", "left_anti").select(docs.columns)
+    return once.union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
