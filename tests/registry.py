@@ -1,6 +1,6 @@
 """Queries that carry a DuckDB statement, with the columns that key their rows."""
 
-from ticklens.plans import bars, hourly, jobs, markets, quality, quotes, scans
+from ticklens.plans import activity, bars, hourly, jobs, markets, quality, quotes, scans
 
 CASES = [
     ("hourly_summary", hourly.hourly_summary, hourly.HOURLY_SUMMARY_SQL, ["HourOfDay"]),
@@ -44,6 +44,9 @@ CASES = [
     ("consolidated_best_quotes", markets.consolidated_best_quotes, markets.CONSOLIDATED_BEST_QUOTES_SQL, ["Symbol", "QuoteDateTime"]),
     ("price_impact_by_symbol", markets.price_impact_by_symbol, markets.PRICE_IMPACT_BY_SYMBOL_SQL, ["Symbol"]),
     ("momentum_backtest", markets.momentum_backtest, markets.MOMENTUM_BACKTEST_SQL, ["Exchange", "TradeDate"]),
+    ("dollar_bars", activity.dollar_bars, activity.DOLLAR_BARS_SQL, ["Symbol", "BarNo"]),
+    ("trading_bursts", activity.trading_bursts, activity.TRADING_BURSTS_SQL, ["Symbol", "BurstStart"]),
+    ("outlier_trades", activity.outlier_trades, activity.OUTLIER_TRADES_SQL, ["TradeId"]),
     ("return_correlation_pairs", markets.return_correlation_pairs, markets.RETURN_CORRELATION_PAIRS_SQL, ["SymbolA", "SymbolB"]),
 ]
 
