@@ -1,11 +1,12 @@
 """Remove passages that an earlier document, or an earlier part of the same one, already has.
 
-All text is cut into reference blocks.  A window of twenty words belongs to the
-block named by the smallest hash among its runs of eight words, so equal windows
-fall into blocks of the same name wherever they stand.  A document is then
-parsed into factors: greedily, all neighbouring blocks that are copies of earlier
-ones form one.  Blocks at a factor's boundary, which agree with an earlier block
-only in part, are compared window by window to find where the factor ends.
+Repeats are found by the hashes of blocks and windows, not by a Lempel-Ziv parse
+of each document against all others, whose work would grow with the square of
+the corpus.  A window of twenty words belongs to the block named by the smallest
+hash among its runs of eight words, so equal windows fall into blocks of the same
+name wherever they stand.  Blocks that are copies of earlier ones are taken as a
+whole; those that agree with an earlier block only in part are compared window by
+window to find where the repeat ends.
 """
 
 from __future__ import annotations
