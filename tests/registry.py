@@ -1,6 +1,6 @@
 """Queries that carry a DuckDB statement, with the columns that key their rows."""
 
-from ticklens.plans import activity, bars, hourly, jobs, markets, quality, quotes, scans
+from ticklens.plans import activity, bars, closing, hourly, jobs, links, markets, quality, quotes, scans
 
 CASES = [
     ("hourly_summary", hourly.hourly_summary, hourly.HOURLY_SUMMARY_SQL, ["HourOfDay"]),
@@ -48,6 +48,10 @@ CASES = [
     ("trading_bursts", activity.trading_bursts, activity.TRADING_BURSTS_SQL, ["Symbol", "BurstStart"]),
     ("outlier_trades", activity.outlier_trades, activity.OUTLIER_TRADES_SQL, ["TradeId"]),
     ("return_correlation_pairs", markets.return_correlation_pairs, markets.RETURN_CORRELATION_PAIRS_SQL, ["SymbolA", "SymbolB"]),
+    ("end_of_day_prices", closing.end_of_day_prices, closing.END_OF_DAY_PRICES_SQL, ["Symbol", "TradeDate"]),
+    ("restated_daily_totals", closing.restated_daily_totals, closing.RESTATED_DAILY_TOTALS_SQL, ["Exchange", "TradeDate", "DaysAfter"]),
+    ("order_execution_backtest", closing.order_execution_backtest, closing.ORDER_EXECUTION_BACKTEST_SQL, ["Symbol", "TradeDate"]),
+    ("lead_lag_pairs", links.lead_lag_pairs, links.LEAD_LAG_PAIRS_SQL, ["SymbolA", "SymbolB"]),
 ]
 
 # Results left open by ties in the data: several rows of one trade id share the
