@@ -1,14 +1,16 @@
 """Streaming jobs over tick files delivered in two parts, with a restart between."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklens.operators.hourly import group_by_hour
 from ticklens.operators.quality import late_ticks, latest_per_trade
-from ticklens.sources.ticks import read_trades
-from ticklens.streaming import alerts, bars, hourly, upsert
+from ticklens.sources.ticks import QUOTE_SCHEMA, TICK_SCHEMA, read_trades
+from ticklens.streaming import alerts, bars, hourly, matches, upsert
 
 
 @pytest.fixture(scope="module")
@@ -184,3 +186,26 @@ def test_bars_stream_counts_trades_too_late_for_their_bar(spark, scratch):
     beside = (spark, source, f"{scratch}/late", f"{scratch}/late-ck")
     bars.too_late_trades_stream(*beside, lateness="10 minutes").awaitTermination()
     assert sorted(r.TradeId for r in spark.read.parquet(f"{scratch}/late").collect()) == [100, 101, 102, 103, 104]
+
+
+def test_matches_of_two_feeds_equal_the_join_of_whole_tables(spark, scratch):
+    """Made-up trades and quotes arrive in turns; the stream stops and starts again between them."""
+    second, start = 10**9, 1_720_000_000_000_000_000
+    rng = random.Random(6)
+    trades = [(start + rng.randrange(200) * second // 2, 1.0, 1.0, 1.0, rng.choice("AB"), i) for i in range(300)]
+    trades += [trades[0], (None, 1.0, 1.0, 1.0, "A", 900), (0, 1.0, 1.0, 1.0, "A", 901), (start, 1.0, 1.0, 1.0, None, 902)]
+    quotes = [(start + rng.randrange(200) * second // 2, rng.choice("AB"), "V", None, 1.0, 2.0, 1.0) for _ in range(150)]
+    quotes += [quotes[0], (start, None, "V", 1.0, 1.0, 2.0, 1.0), (None, "A", "V", 1.0, 1.0, 2.0, 1.0), (0, "A", "V", 1.0, 1.0, 2.0, 1.0)]
+    trade_type = T.StructType(TICK_SCHEMA.fields[:6])
+    for part in range(2):
+        spark.createDataFrame(trades[part::2], trade_type).write.mode("append").parquet(f"{scratch}/trades")
+        spark.createDataFrame(quotes[part::2], QUOTE_SCHEMA).write.mode("append").parquet(f"{scratch}/quotes")
+        folders = [f"{scratch}/{name}" for name in ("trades", "quotes", "matches", "checkpoint")]
+        matches.trade_quote_stream(spark, *folders, state_partitions=2).awaitTermination()
+    want = sorted(
+        (t[5], t[0], q[0])
+        for t in trades for q in quotes
+        if t[0] and q[0] and t[4] and t[4] == q[1] and 0 <= t[0] - q[0] <= 10 * second
+    )
+    found = matches.read_matches(spark, f"{scratch}/matches").select("TradeId", "SaleDateTime", "QuoteDateTime")
+    assert sorted(map(tuple, found.collect())) == want and len(want) > 500

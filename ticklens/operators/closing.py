@@ -21,13 +21,17 @@ def trades_in_hours(trades: DataFrame, instruments: DataFrame, sessions: DataFra
     hours = instruments.select("Symbol", "Exchange").join(sessions, "Exchange")
     local = local_seconds("SaleDateTime", F.col("TimeZone"), instrument_zones(sessions))
     placed = final_trades(trades).join(hours, "Symbol").withColumn("_local", local)
-    clock = F.pmod("_local", F.lit(86_400))
-    auction = (clock >= F.col("AuctionOpen")) & (clock < F.col("AuctionClose"))
-    session = (clock >= F.col("SessionOpen")) & (clock < F.col("SessionClose"))
+
+    def in_auction(clock: F.Column) -> F.Column:
+        auction = (clock >= F.col("AuctionOpen")) & (clock < F.col("AuctionClose"))
+        session = (clock >= F.col("SessionOpen")) & (clock < F.col("SessionClose"))
+        return F.when(auction, True).when(session, False)
+
     return placed.select(
         "Symbol", "Exchange", "TradeId", "SaleDateTime", "Price", "Quantity", "SaleValue",
         F.date_from_unix_date(floor_div("_local", 86_400).cast("int")).alias("TradeDate"),
-        F.when(auction, True).when(session, False).alias("InAuction"),
+        # Through an array, the long expression for local time is compiled once instead of once per comparison.
+        F.transform(F.array(F.pmod("_local", F.lit(86_400))), in_auction)[0].alias("InAuction"),
     ).where("InAuction IS NOT NULL")
 
 

@@ -97,7 +97,10 @@ def lead_lag(trades: DataFrame, instruments: DataFrame, least_overlaps: int = 20
         return found
 
     columns = ", ".join(f"c{k} double" for k in range(len(lags)))
-    parts = steps.withColumn("_block", F.explode(touched)).groupBy("Sector", "_block").applyInPandas(
+    # A fixed number of tasks: the work grows with pairs, so Spark shouldn't merge tasks for having little data.
+    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = steps.withColumn("_block", F.explode(touched)).repartition(tasks, "Sector", "_block")
+    parts = placed.groupBy("Sector", "_block").applyInPandas(
         compare, f"Sector string, SymbolA string, SymbolB string, Overlaps long, {columns}"
     )
     pairs = parts.groupBy("SymbolA", "SymbolB", "Sector").agg(
