@@ -14,7 +14,7 @@ def message(trade, symbol, day, clock, price, quantity=10.0, received=None):
     """A message of a trade at ``clock`` (hours) on a day of July 2024, received then unless told otherwise."""
     at = dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc) + dt.timedelta(hours=clock)
     got = at if received is None else dt.datetime(2024, 7, received, 12, tzinfo=dt.timezone.utc)
-    return (trade, symbol, int(at.timestamp()) * 10**9, price, quantity, price * (quantity or 0), got)
+    return (trade, symbol, int(at.timestamp()) * 10**9, price, quantity, (price or 0) * quantity, got)
 
 
 @pytest.fixture(scope="module")
