@@ -209,3 +209,17 @@ def test_matches_of_two_feeds_equal_the_join_of_whole_tables(spark, scratch):
     )
     found = matches.read_matches(spark, f"{scratch}/matches").select("TradeId", "SaleDateTime", "QuoteDateTime")
     assert sorted(map(tuple, found.collect())) == want and len(want) > 500
+
+
+def test_matching_keeps_every_trade_once_and_every_quote_twice(spark, scratch):
+    """Made-up feeds with more trades than quotes, none of them old enough to be forgotten."""
+    start = 1_720_000_000_000_000_000
+    trades = [(start + i * 10**9, 1.0, 1.0, 1.0, "A", i) for i in range(60)]
+    quotes = [(start + i * 10**10, "A", "V", 1.0, 1.0, 2.0, 1.0) for i in range(6)]
+    spark.createDataFrame(trades, T.StructType(TICK_SCHEMA.fields[:6])).write.parquet(f"{scratch}/trades")
+    spark.createDataFrame(quotes, QUOTE_SCHEMA).write.parquet(f"{scratch}/quotes")
+    folders = [f"{scratch}/{name}" for name in ("trades", "quotes", "matches", "checkpoint")]
+    query = matches.trade_quote_stream(spark, *folders, state_partitions=2)
+    query.awaitTermination()
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 60 + 2 * 6
+    assert matches.read_matches(spark, f"{scratch}/matches").count() == 60 + 5  # a trade exactly 10 seconds later counts too

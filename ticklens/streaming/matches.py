@@ -15,17 +15,23 @@ from ticklens.streaming.common import read_tick_stream, start
 def match_quotes(trades: DataFrame, quotes: DataFrame, seconds: int = 10, late_days: int = 7) -> DataFrame:
     """Every pair of a trade and a quote of its instrument at most ``seconds`` older.  Works on streams and on tables.
 
-    Time is cut into pieces of ``seconds``.  A quote belongs to one piece, and a
-    trade looks in its own and the one before.  So rows meet by instrument and
-    piece, and a busy instrument's rows are spread over all tasks.  A stream
+    Time is cut into pieces of ``seconds``.  A trade belongs to one piece, and a
+    quote to its own and the next.  So rows meet by instrument and piece, and a
+    busy instrument's rows are spread over all tasks.  Quotes are the smaller
+    feed, so a stream keeps fewer rows than if trades looked in two pieces.  It
     forgets rows once both feeds are ``late_days`` past the time at which they
     could match.
     """
     width = seconds * NANOS_PER_SECOND
-    piece = floor_div("SaleDateTime", width)
     traded = trades.where((F.col("SaleDateTime") >= VALID_TIME_FLOOR_NANOS) & F.col("Symbol").isNotNull())
-    traded = traded.select("TradeId", "Symbol", "SaleDateTime", "Price", sale_time("SaleDateTime").alias("_traded"), piece.alias("_own"))
-    traded = traded.withWatermark("_traded", f"{late_days} days").withColumn("_piece", F.explode(F.array("_own", F.col("_own") - 1)))
+    traded = traded.select(
+        "TradeId",
+        "Symbol",
+        "SaleDateTime",
+        "Price",
+        sale_time("SaleDateTime").alias("_traded"),
+        floor_div("SaleDateTime", width).alias("_piece"),
+    ).withWatermark("_traded", f"{late_days} days")
     # No trade can match a quote from before the first valid time and its reach.
     quoted = quotes.where(F.col("QuoteDateTime") >= VALID_TIME_FLOOR_NANOS - width).select(
         F.col("Symbol").alias("_symbol"),
@@ -34,9 +40,10 @@ def match_quotes(trades: DataFrame, quotes: DataFrame, seconds: int = 10, late_d
         F.col("BidPrice").alias("QuoteBid"),
         F.col("AskPrice").alias("QuoteAsk"),
         sale_time("QuoteDateTime").alias("_quoted"),
-        floor_div("QuoteDateTime", width).alias("_quote_piece"),
+        floor_div("QuoteDateTime", width).alias("_own"),
     )
     quoted = quoted.withWatermark("_quoted", f"{late_days} days")
+    quoted = quoted.withColumn("_quote_piece", F.explode(F.array("_own", F.col("_own") + 1))).drop("_own")
     same = F.expr("Symbol = _symbol AND _piece = _quote_piece")
     exact = F.expr(f"SaleDateTime >= QuoteDateTime AND SaleDateTime - QuoteDateTime <= {width}")
     # The same condition on the watermarked times tells Spark which rows it can forget.
