@@ -195,6 +195,18 @@ def test_words_and_pieces_have_the_tokens_of_whole_texts(monkeypatch):
     assert len(list(tokens.pieces("一が。" * 100, most=10))) > 20
 
 
+def test_new_words_of_many_texts_are_encoded_together():
+    """Texts made up for the test, each with words of its own."""
+    texts = [f"word{i} {'abcdefghij'[i % 10] * (i + 1)}, <{i}>\n" for i in range(50)]
+    with open(VOCABULARY, "rb") as file:
+        known = tokens.Words(file.read())
+    encode, calls = known.encode, []
+    known.encode = lambda batch: calls.append(len(batch)) or encode(batch)
+    found = known.tokens_of_all(texts)
+    assert found == [tokens.as_bytes(ids) for ids in encode(texts)]
+    assert len(calls) <= 2
+
+
 def test_packed_pieces_rebuild_every_document(docs, texts):
     own = Tokenizer.from_file(VOCABULARY)
     pieces = packing.pack(docs, VOCABULARY, length=512).orderBy("sequence_id", "offset").collect()

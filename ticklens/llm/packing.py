@@ -37,11 +37,11 @@ def encoded(docs: DataFrame, path: str, end_id: int = END_ID, text: str = "text"
         known, before, end = known_words(sent.value[1]), 0, as_bytes([end_id])
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, places = [], []
-                for value in part.column("text"):
-                    ids.append(known.tokens(value.as_py() or "") + end)
+                ids = [own + end for own in known.tokens_of_all([text or "" for text in part.column("text").to_pylist()])]
+                places = []
+                for own in ids:
                     places.append(before)
-                    before += len(ids[-1]) // 4
+                    before += len(own) // 4
                 columns = [part.column("doc_id"), pa.array(ids, types[1]), pa.array(places, types[2])]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

@@ -7,6 +7,7 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +85,13 @@ class Words(dict):
         stops, data = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
         self.learn(words, [data[i:j] for i, j in zip([0, *stops], stops)])
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text, with an entry here for each."""
-        words = text.replace("\n", " ").split(" ")
+    def split(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, with an entry here for each."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
         if self.bytes > KNOWN_BYTES:
             self.clear()
             self.bytes = 0
-        if new := [w for w in set(words) if w not in self]:
+        if new := list(set(filterfalse(self.__contains__, chain.from_iterable(words)))):
             # Brackets can belong to special tokens, which stay whole.
             parts = [[w] if "<" in w or "[" in w else MARK.split(w) for w in new]
             unseen = [p for p in {p for own in parts for p in own} if p not in self]
@@ -103,8 +104,31 @@ class Words(dict):
         return words
 
     def tokens(self, text: str) -> bytes:
-        """The tokens of a whole text, long ones taken in pieces."""
-        return b"".join(b"".join(map(self.__getitem__, self.split(p))) for p in pieces(text))
+        """The tokens of a whole text."""
+        return self.tokens_of_all([text])[0]
+
+    def tokens_of_all(self, texts: list[str]) -> list[bytes]:
+        """The tokens of whole texts, long ones taken in pieces.
+
+        New words are learned for about a million characters at once: most texts have a few, and encoding a few takes
+        nearly as long as encoding many.
+        """
+        found, batch, owners, size = [[] for _ in texts], [], [], 0
+
+        def look_up() -> None:
+            for owner, words in zip(owners, self.split(batch), strict=True):
+                found[owner].append(b"".join(map(self.__getitem__, words)))
+
+        for i, text in enumerate(texts):
+            for piece in pieces(text):
+                batch.append(piece)
+                owners.append(i)
+                size += len(piece)
+                if size >= PIECE_CHARS:
+                    look_up()
+                    batch, owners, size = [], [], 0
+        look_up()
+        return list(map(b"".join, found))
 
 
 @functools.lru_cache(maxsize=2)
