@@ -207,6 +207,23 @@ def test_new_words_of_many_texts_are_encoded_together():
     assert len(calls) <= 2
 
 
+def test_repeated_words_are_looked_up_once():
+    """Texts made up for the test, of few words with and without marks."""
+
+    class Counted(tokens.Words):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    texts = ["Some words, then more words.\nSome (more), words! " * 50, "", "more words: then some; " * 70]
+    with open(VOCABULARY, "rb") as file:
+        known = Counted(file.read())
+    assert known.tokens_of_all(texts) == [tokens.as_bytes(ids) for ids in known.encode(texts)]
+    assert known.looked_up < 50
+
+
 def test_packed_pieces_rebuild_every_document(docs, texts):
     own = Tokenizer.from_file(VOCABULARY)
     pieces = packing.pack(docs, VOCABULARY, length=512).orderBy("sequence_id", "offset").collect()

@@ -7,15 +7,18 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.batches import add_columns, read
 
 PIECE_CHARS = 1 << 20
+LOOK_UP_CHARS = 4 << 20
 KNOWN_BYTES = 160 << 20
 #: Unknown words that are encoded as one text.
 AT_ONCE = 100
@@ -29,6 +32,8 @@ MARK = re.compile(rf"(?<=[{LETTERS}])(?=[!-/:-@\\-`{{-~、。，！？：；])")
 PLAIN = re.compile(f"[{LETTERS}]+")
 #: As MARK, but not within special tokens such as <|endoftext|>.
 STOP = re.compile(rf"(?<=[{LETTERS}])(?=[.,;:!?、。，！？：；])")
+#: A mark that ends a word.  Cut off, it leaves a word that was often seen before.
+LAST_MARK = f"([{LETTERS}])([.,;:!?、。，！？：；]) "
 #: Before a single space between a visible character and a letter, where no vocabulary has a token across.
 SPACE = re.compile(r"(?<=\S) (?=[^\W\d_])")
 
@@ -85,23 +90,32 @@ class Words(dict):
         stops, data = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
         self.learn(words, [data[i:j] for i, j in zip([0, *stops], stops)])
 
-    def split(self, texts: list[str]) -> list[list[str]]:
-        """The words of each text, with an entry here for each."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+    def learn_new(self, new: list[str]) -> None:
+        """Words without an entry, cut before their marks where they have any."""
+        plain = set(filter(PLAIN.fullmatch, new))
+        # Brackets can belong to special tokens, which stay whole.
+        parts = {w: [w] if "<" in w or "[" in w else MARK.split(w) for w in new if w not in plain}
+        unseen = {p for own in parts.values() for p in own if p not in self} - plain
+        letters = set(filter(PLAIN.fullmatch, unseen))
+        self.learn_plain([*plain, *letters])
+        others = list(unseen - letters)
+        self.learn(others, list(map(as_bytes, self.encode(others))))
+        cut = [word for word, own in parts.items() if len(own) > 1]
+        self.learn(cut, [b"".join(map(self.__getitem__, parts[word])) for word in cut])
+
+    def look_up(self, texts: list[str]) -> list[bytes]:
+        """The tokens of texts, a few million characters together; each distinct word is looked up once."""
         if self.bytes > KNOWN_BYTES:
             self.clear()
             self.bytes = 0
-        if new := list(set(filterfalse(self.__contains__, chain.from_iterable(words)))):
-            # Brackets can belong to special tokens, which stay whole.
-            parts = [[w] if "<" in w or "[" in w else MARK.split(w) for w in new]
-            unseen = [p for p in {p for own in parts for p in own} if p not in self]
-            plain = set(filter(PLAIN.fullmatch, unseen))
-            self.learn_plain(list(plain))
-            others = [p for p in unseen if p not in plain]
-            self.learn(others, list(map(as_bytes, self.encode(others))))
-            cut = [(word, own) for word, own in zip(new, parts, strict=True) if len(own) > 1]
-            self.learn([word for word, _ in cut], [b"".join(map(self.__getitem__, own)) for _, own in cut])
-        return words
+        spaced = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(spaced, LAST_MARK, r"\1 \2 "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := list(filterfalse(self.__contains__, distinct)):
+            self.learn_new(new)
+        found = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, found), b"").to_pylist()
 
     def tokens(self, text: str) -> bytes:
         """The tokens of a whole text."""
@@ -110,24 +124,24 @@ class Words(dict):
     def tokens_of_all(self, texts: list[str]) -> list[bytes]:
         """The tokens of whole texts, long ones taken in pieces.
 
-        New words are learned for about a million characters at once: most texts have a few, and encoding a few takes
-        nearly as long as encoding many.
+        Words are looked up for a few million characters at once: they repeat, so there are far fewer distinct ones,
+        and encoding a few new ones takes nearly as long as encoding many.
         """
         found, batch, owners, size = [[] for _ in texts], [], [], 0
 
-        def look_up() -> None:
-            for owner, words in zip(owners, self.split(batch), strict=True):
-                found[owner].append(b"".join(map(self.__getitem__, words)))
+        def add_tokens() -> None:
+            for owner, ids in zip(owners, self.look_up(batch), strict=True):
+                found[owner].append(ids)
 
         for i, text in enumerate(texts):
             for piece in pieces(text):
                 batch.append(piece)
                 owners.append(i)
                 size += len(piece)
-                if size >= PIECE_CHARS:
-                    look_up()
+                if size >= LOOK_UP_CHARS:
+                    add_tokens()
                     batch, owners, size = [], [], 0
-        look_up()
+        add_tokens()
         return list(map(b"".join, found))
 
 
