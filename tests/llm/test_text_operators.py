@@ -7,6 +7,9 @@ import gzip
 import os
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -224,6 +227,25 @@ def test_repeated_words_are_looked_up_once():
     assert known.looked_up < 50
 
 
+def test_workers_keep_little_memory_after_looking_up_words():
+    """In a process of its own, since others hold memory already.  The text is made up for the test."""
+    code = f"""
+from ticklens.llm import tokens
+def held():
+    with open("/proc/self/status") as file:
+        return next(int(line.split()[1]) for line in file if line.startswith("RssAnon")) / 1024
+known = tokens.Words(open({VOCABULARY!r}, "rb").read())
+known.tokens("Some words.")
+before = held()
+for _ in range(3):
+    known.tokens_of_all(["Some words, then more words. " * 1000] * 140)
+print(held() - before)
+"""
+    root = Path(tokens.__file__).parents[2]
+    run = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True)
+    assert float(run.stdout) < 20  # MB
+
+
 def test_packed_pieces_rebuild_every_document(docs, texts):
     own = Tokenizer.from_file(VOCABULARY)
     pieces = packing.pack(docs, VOCABULARY, length=512).orderBy("sequence_id", "offset").collect()

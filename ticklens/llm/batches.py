@@ -40,6 +40,12 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         start = stop
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system; Arrow and the C library keep it otherwise, for as long as a worker runs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_types(schema: T.StructType) -> list[pa.DataType]:
     return [field.type for field in to_arrow_schema(schema)]
 

@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.llm.batches import add_columns, read
+from ticklens.llm.batches import add_columns, read, return_memory
 
 PIECE_CHARS = 1 << 20
 LOOK_UP_CHARS = 4 << 20
-KNOWN_BYTES = 160 << 20
+KNOWN_BYTES = 128 << 20
 #: Unknown words that are encoded as one text.
 AT_ONCE = 100
 TOKEN_LIMIT = 2048
@@ -132,6 +132,7 @@ class Words(dict):
         def add_tokens() -> None:
             for owner, ids in zip(owners, self.look_up(batch), strict=True):
                 found[owner].append(ids)
+            return_memory()
 
         for i, text in enumerate(texts):
             for piece in pieces(text):
