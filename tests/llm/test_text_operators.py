@@ -9,6 +9,7 @@ import random
 import re
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import numpy as np
@@ -198,6 +199,37 @@ def test_words_and_pieces_have_the_tokens_of_whole_texts(monkeypatch):
     assert len(list(tokens.pieces("一が。" * 100, most=10))) > 20
 
 
+def test_counts_leave_out_only_steps_that_change_nothing():
+    """Texts made up for the test: plain, accented, decomposed, with control characters, odd spaces and special tokens."""
+    rng = random.Random(11)
+    plain = ["Word", "it's", "'Soft", "A", "7", "12", "!'s", "--", " ", "\n", "\t", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+    composed = ["É", "ñu", "\u0130", "Σ", "一が", "\xa0", "\u3000", "\u2028", "\x85", "½", "。", "\U0001f600"]
+    odd = ["e\u0301", "\u0301", "\u212a", "\x00", "\x0b", "\x1c", "\x7f", "\u11a8", "가"]
+    kinds = [plain, plain + composed, plain + composed + odd, plain + odd]
+    texts = ["", *("".join(rng.choices(kinds[i % 4], k=rng.randrange(1, 14))) for i in range(40_000))]
+    with open(VOCABULARY, "rb") as file:
+        content = file.read()
+    counts = tokens.lengths(tokens.counter(".json", content), texts, ".json")
+    for text, ids, count in zip(texts, tokens.encoder(".json", content)(texts), counts, strict=True):
+        assert count == len(ids), text
+
+
+def test_counting_plain_texts_takes_less_than_encoding_them():
+    """The best of several turns each, in processor time of this process.  The text is made up for the test."""
+    with open(VOCABULARY, "rb") as file:
+        content = file.read()
+    texts = ["Some words, then more words. " * 100] * 30
+
+    def seconds(work):
+        start = time.process_time()
+        work(texts)
+        return time.process_time() - start
+
+    ways = tokens.encoder(".json", content), tokens.counter(".json", content)
+    encoding, counting = map(min, zip(*(map(seconds, ways) for _ in range(15)), strict=True))
+    assert counting < 0.8 * encoding, (counting, encoding)
+
+
 def test_new_words_of_many_texts_are_encoded_together():
     """Texts made up for the test, each with words of its own."""
     texts = [f"word{i} {'abcdefghij'[i % 10] * (i + 1)}, <{i}>\n" for i in range(50)]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,36 @@ LAST_MARK = f"([{LETTERS}])([.,;:!?、。，！？：；]) "
 #: Before a single space between a visible character and a letter, where no vocabulary has a token across.
 SPACE = re.compile(r"(?<=\S) (?=[^\W\d_])")
 
+LOWER = {"type": "Lowercase"}
+#: Compose accents, turn white space into single spaces, and lower-case.
+NORMALISE = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, LOWER],
+}
+#: Keep words, digits and marks, but no white space.
+FIND = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+#: Then write every byte as a visible character.
+SPELL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+FIND_AND_SPELL = {"type": "Sequence", "pretokenizers": [FIND, SPELL]}
+#: Text that SPELL leaves as it is, once white space is gone.
+ASCII = re.compile("[\t\n\r -~]*")
+
+
+def tokenizer(content: str):
+    """The ``tokenizers`` library with a vocabulary file's settings, without padding or truncation."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    from tokenizers import Tokenizer
+
+    made = Tokenizer.from_str(content)
+    made.no_padding()
+    made.no_truncation()
+    return made
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(kind: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
@@ -45,13 +77,41 @@ def encoder(kind: str, content: bytes) -> Callable[[list[str]], list[list[int]]]
         import sentencepiece
 
         return sentencepiece.SentencePieceProcessor(model_proto=content).encode
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    from tokenizers import Tokenizer
+    library = tokenizer(content.decode())
+    return lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    tokenizer = Tokenizer.from_str(content.decode())
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+@functools.lru_cache(maxsize=2)
+def counter(kind: str, content: bytes) -> Callable[[list[str]], list[int]]:
+    """Batch encoding as by ``encoder``, for the numbers of tokens alone.
+
+    Normalising and spelling take the library much of its time, but leave most
+    texts as they are.  Where a vocabulary has these steps, texts are encoded
+    without those that would change nothing.
+    """
+    if kind == ".model":
+        encode = encoder(kind, content)
+        return lambda texts: list(map(len, encode(texts)))
+    settings = json.loads(content)
+    steps = settings.get("normalizer"), settings.get("pre_tokenizer")
+    # Some added tokens are looked for in normalised text, so they need every step.
+    late = any(token["normalized"] for token in settings.get("added_tokens", []))
+    whole = composed = plain = tokenizer(content.decode())
+    if steps == (NORMALISE, FIND_AND_SPELL) and not late:
+        composed = tokenizer(json.dumps(settings | {"normalizer": LOWER}))
+        plain = tokenizer(json.dumps(settings | {"normalizer": LOWER, "pre_tokenizer": FIND}))
+
+    def count(texts: list[str]) -> list[int]:
+        forms = [2 if ASCII.fullmatch(text) else int(is_normalized("NFC", text)) for text in texts]
+        counts = [0] * len(texts)
+        for form, library in enumerate((whole, composed, plain)):
+            places = [i for i, own in enumerate(forms) if own == form]
+            found = library.encode_batch_fast([texts[i] for i in places], add_special_tokens=False)
+            for i, tokens in zip(places, found, strict=True):
+                counts[i] = len(tokens)
+        return counts
+
+    return count
 
 
 def pieces(text: str, kind: str = ".json", most: int = PIECE_CHARS) -> Iterator[str]:
@@ -158,7 +218,7 @@ def vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast((os.path.splitext(path)[1], file.read()))
 
 
-def lengths(encode: Callable, texts: Iterable[str], kind: str) -> list[int]:
+def lengths(count: Callable, texts: Iterable[str], kind: str) -> list[int]:
     """The number of tokens of each text; texts are encoded in batches of about a million characters."""
     batch, owners, size, counts = [], [], 0, []
     for i, text in enumerate(texts):
@@ -168,11 +228,11 @@ def lengths(encode: Callable, texts: Iterable[str], kind: str) -> list[int]:
             owners.append(i)
             size += len(piece)
             if size >= PIECE_CHARS:
-                for owner, ids in zip(owners, encode(batch), strict=True):
-                    counts[owner] += len(ids)
+                for owner, own in zip(owners, count(batch), strict=True):
+                    counts[owner] += own
                 batch, owners, size = [], [], 0
-    for owner, ids in zip(owners, encode(batch), strict=True):
-        counts[owner] += len(ids)
+    for owner, own in zip(owners, count(batch), strict=True):
+        counts[owner] += own
     return counts
 
 
@@ -188,11 +248,11 @@ def count_tokens(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
 
     def prepare():
         kind, content = sent.value
-        encode = encoder(kind, content)
+        count = counter(kind, content)
 
         def compute(part):
             texts = [t or "" for t in part.column(text).to_pylist()]
-            return [len(t.encode()) for t in texts], lengths(encode, texts, kind)
+            return [len(t.encode()) for t in texts], lengths(count, texts, kind)
 
         return compute
 
